@@ -42,7 +42,7 @@ def parse_day_month_year(c) -> Column:
     """``d/M/yyyy`` text to DATE when it names a real calendar day, else NULL."""
     t = _col(c)
     ok = t.rlike(DAY_MONTH_YEAR)
-    return F.when(ok, F.try_to_date(t, F.lit("d/M/yyyy")))
+    return F.when(ok, F.try_to_date(t, "d/M/yyyy"))
 
 
 def date_at_midnight(c) -> Column:
@@ -69,4 +69,4 @@ def timestamp_from_parts(date_col, time_col) -> Column:
 
 def drop_date_text(c) -> Column:
     """A delivery folder name (``yyyy-MM-dd``) read as a DATE, NULL if not one."""
-    return F.try_to_date(_col(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_col(c), "yyyy-MM-dd")
