@@ -160,3 +160,14 @@ WITH batch AS (
 latest AS (SELECT raceId, max(file_date) AS file_date FROM batch GROUP BY raceId)
 SELECT b.resultId AS result_id, b.raceId AS race_id, b.driverId AS driver_id, b.position, b.points, b.file_date
 FROM batch b JOIN latest l ON b.raceId = l.raceId AND b.file_date = l.file_date"""
+
+ADOPT_PARQUET_SQL = "SELECT * FROM races"
+
+_RESULT_COLS = "resultId AS result_id, raceId AS race_id, driverId AS driver_id, position"
+
+RESCORE_TOP_TEN_SQL = "WITH " + PROCESSED_RESULTS_CTE + f"""
+SELECT {_RESULT_COLS}, CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points
+FROM processed"""
+
+DELETE_LOW_FINISHERS_SQL = "WITH " + PROCESSED_RESULTS_CTE + f"""
+SELECT {_RESULT_COLS}, points FROM processed WHERE position IS NULL OR position <= 10"""

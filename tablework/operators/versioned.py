@@ -1,0 +1,174 @@
+"""Versioned tables on plain Parquet: every save is a new readable state.
+
+Layout under the table folder:
+
+* ``data/version=<n>/``: the rows of state ``n``, as Parquet;
+* ``history/``: one row per state (version, saved_at, operation, rows, and the
+  time it was discarded, if it was).
+
+Reading a state is a partition-pruned scan of one ``version`` folder. Saves
+write the whole new state, so versioning suits dimension-sized tables and
+table-level rewrites; large facts are kept current with partition-level upserts
+(``operators.tables``) instead.
+
+Expiring states past a retention period marks them discarded in the history,
+after which they cannot be read; folders this table object wrote in the same
+run are removed as well, and older ones are left to the storage's clean-up.
+"""
+
+from __future__ import annotations
+
+import json
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
+
+from tablework.session import path_exists, remove_own_folder
+
+HISTORY_DDL = "version INT, saved_at TIMESTAMP, operation STRING, rows BIGINT, discarded_at TIMESTAMP"
+VERSION = "version"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._schema = schema
+        self._written: set[int] = set()
+
+    # ------------------------------------------------------------ locations
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
+
+    @property
+    def history_path(self) -> str:
+        return f"{self.root}/history"
+
+    def _schema_path(self) -> str:
+        return f"{self.root}/schema"
+
+    def schema(self) -> StructType:
+        if self._schema is None:
+            text = self.spark.read.text(self._schema_path()).first()[0]
+            self._schema = StructType.fromJson(json.loads(text))
+        return self._schema
+
+    # ---------------------------------------------------------------- reads
+    def history(self) -> DataFrame:
+        """Every state with its save time, operation and row count."""
+        if not path_exists(self.spark, self.history_path):
+            return self.spark.createDataFrame([], HISTORY_DDL)
+        return self.spark.read.schema(HISTORY_DDL).parquet(self.history_path)
+
+    def _entries(self) -> list:
+        return sorted(self.history().collect(), key=lambda r: r["version"])
+
+    def latest_version(self) -> int | None:
+        entries = self._entries()
+        return entries[-1]["version"] if entries else None
+
+    def _rows_of(self, version: int) -> DataFrame:
+        schema = self.schema()
+        full = StructType(list(schema.fields)).add(VERSION, IntegerType())
+        if not path_exists(self.spark, self.data_path):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(full).parquet(self.data_path)
+        return df.filter(F.col(VERSION) == F.lit(version)).drop(VERSION)
+
+    def as_of_version(self, version: int) -> DataFrame:
+        """The rows of state ``version``; an unknown or discarded state is an error."""
+        entry = {r["version"]: r for r in self._entries()}.get(version)
+        if entry is None:
+            raise ValueError(f"version {version} does not exist")
+        if entry["discarded_at"] is not None:
+            raise ValueError(f"version {version} was discarded")
+        return self._rows_of(version)
+
+    def version_at(self, ts: datetime) -> int:
+        """The latest state saved at or before ``ts``."""
+        saved = [r for r in self._entries() if r["saved_at"] <= ts]
+        if not saved:
+            raise ValueError(f"no version saved at or before {ts}")
+        return saved[-1]["version"]
+
+    def as_of_timestamp(self, ts: datetime) -> DataFrame:
+        return self.as_of_version(self.version_at(ts))
+
+    def current(self) -> DataFrame:
+        v = self.latest_version()
+        if v is None:
+            raise ValueError("the table has no version yet")
+        return self._rows_of(v)
+
+    def readable_versions(self) -> DataFrame:
+        return self.history().filter(F.col("discarded_at").isNull()).select(VERSION)
+
+    # --------------------------------------------------------------- writes
+    def save(self, rows: DataFrame, operation: str, saved_at: datetime) -> int:
+        """Write ``rows`` as the next state and record it in the history."""
+        if self._schema is None and not path_exists(self.spark, self._schema_path()):
+            self._schema = rows.schema
+            self.spark.createDataFrame([(rows.schema.json(),)], "schema string").coalesce(1).write.mode(
+                "overwrite"
+            ).text(self._schema_path())
+        schema = self.schema()
+        conformed = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        last = self.latest_version()
+        version = 0 if last is None else last + 1
+        (
+            conformed.withColumn(VERSION, F.lit(version))
+            .write.mode("append")
+            .partitionBy(VERSION)
+            .parquet(self.data_path)
+        )
+        self._written.add(version)
+        count = self._rows_of(version).count()
+        entry = self.spark.createDataFrame([(version, saved_at, operation, count, None)], HISTORY_DDL)
+        entry.coalesce(1).write.mode("append").parquet(self.history_path)
+        return version
+
+    def expire(self, retain_hours: float, now: datetime) -> DataFrame:
+        """Discard superseded states older than the retention; the latest always stays.
+
+        State v is superseded when v+1 is saved; it is discarded when that save
+        happened before ``now - retain_hours``. Returns the readable versions.
+        """
+        if retain_hours < 0:
+            raise ValueError("retain_hours must be at least 0")
+        cutoff = now - timedelta(hours=retain_hours)
+        entries = self._entries()
+        saved = {r["version"]: r["saved_at"] for r in entries}
+        doomed = [
+            r["version"]
+            for r in entries
+            if r["discarded_at"] is None and r["version"] + 1 in saved and saved[r["version"] + 1] < cutoff
+        ]
+        if doomed:
+            marks = self.spark.createDataFrame(
+                [(r["version"], r["saved_at"], r["operation"], r["rows"], now if r["version"] in doomed else
+                  r["discarded_at"]) for r in entries],
+                HISTORY_DDL,
+            )
+            stage = f"{self.history_path}__next"
+            marks.coalesce(1).write.mode("overwrite").parquet(stage)
+            self.spark.read.parquet(stage).coalesce(1).write.mode("overwrite").parquet(self.history_path)
+            remove_own_folder(self.spark, stage)
+            for v in doomed:
+                if v in self._written:
+                    remove_own_folder(self.spark, f"{self.data_path}/{VERSION}={v}")
+        return self.readable_versions()
+
+
+def adopt_parquet(spark: SparkSession, source: str | DataFrame, root: str, saved_at: datetime) -> VersionedTable:
+    """Make existing Parquet data a versioned table: its rows become version 0.
+
+    The rows are copied unchanged (repeats included) and the history records a
+    'CONVERT'.
+    """
+    rows = spark.read.parquet(source) if isinstance(source, str) else source
+    table = VersionedTable(spark, root)
+    table.save(rows, "CONVERT", saved_at)
+    return table
