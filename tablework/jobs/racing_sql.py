@@ -171,3 +171,8 @@ FROM processed"""
 
 DELETE_LOW_FINISHERS_SQL = "WITH " + PROCESSED_RESULTS_CTE + f"""
 SELECT {_RESULT_COLS}, points FROM processed WHERE position IS NULL OR position <= 10"""
+
+REGISTER_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
+)
