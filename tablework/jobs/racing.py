@@ -131,12 +131,24 @@ def replay_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- presentation
 
 
+def load_dimensions_and_results(spark: SparkSession, source, store: RacingStore, drop: str, first: bool) -> None:
+    """Load one drop's feeds needed by the presentation layer.
+
+    Dimension feeds stored as tables carry no delivery date, so every drop
+    would read the same rows; they are loaded with the first drop only. Feeds
+    delivered per drop folder are loaded with every drop.
+    """
+    for feed in PRESENTATION_FEEDS:
+        if feed in DIMENSIONS and source.layout == "tables" and not first:
+            continue
+        ingest_feed(spark, source, store, feed, drop, "tables")
+
+
 def _presentation(spark: SparkSession, tables_dir: str, standings=(), calculated: bool = False) -> RacingStore:
     source = feeds(tables_dir)
     store = _store(spark, "presentation")
-    for drop in ordered_drops(spark, source):
-        for feed in PRESENTATION_FEEDS:
-            ingest_feed(spark, source, store, feed, drop, "tables")
+    for i, drop in enumerate(ordered_drops(spark, source)):
+        load_dimensions_and_results(spark, source, store, drop, first=(i == 0))
         now = load_time()
         load_race_results(spark, store, drop, now)
         for t in standings:
@@ -189,9 +201,8 @@ def reconcile_calculated_results(spark: SparkSession, tables_dir: str) -> DataFr
     source = feeds(tables_dir)
     store = _store(spark, "reconcile")
     rows = []
-    for drop in ordered_drops(spark, source):
-        for feed in PRESENTATION_FEEDS:
-            ingest_feed(spark, source, store, feed, drop, "tables")
+    for i, drop in enumerate(ordered_drops(spark, source)):
+        load_dimensions_and_results(spark, source, store, drop, first=(i == 0))
         now = load_time()
         load_calculated(spark, store, drop, now)
         from tablework.plans.racing.presentation import scored_finishes
@@ -302,5 +313,5 @@ def overwrite_result_partitions(spark: SparkSession, tables_dir: str) -> DataFra
     cols = ["result_id", "race_id", "driver_id", "position", "points", "file_date"]
     for drop in ordered_drops(spark, source):
         batch = result_batches(read_feed(spark, source, "results", drop)).select(*cols)
-        overwrite_touched_partitions(spark, batch.repartition("race_id"), path, ["race_id"])
+        overwrite_touched_partitions(batch, path, ["race_id"])
     return spark.read.parquet(path).select(*cols)

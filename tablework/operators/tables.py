@@ -6,9 +6,10 @@ The pattern for every incremental load is the same:
    partition scheme, so the list is small and is checked before use);
 2. read only those partitions of the table (static partition pruning);
 3. merge the batch into them with a DataFrame operator;
-4. stage the merged partitions in a fresh folder, then swap them in with a
-   dynamic partition overwrite, so other partitions are never rewritten and the
-   table is never read and overwritten by the same job.
+4. write the merged partitions with a dynamic partition overwrite: Spark
+   stages the new files and swaps in only the partitions present in the output
+   when the job commits, so other partitions are never rewritten and the job
+   may read the partitions it replaces.
 
 The partition column must be a function of the merge keys, so a key can live in
 one partition only; that is what makes touching only the batch's partitions exact.
@@ -16,7 +17,6 @@ one partition only; that is what makes touching only the batch's partitions exac
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.operators.changes import upsert_all
-from tablework.session import path_exists, remove_own_folder
+from tablework.session import path_exists
 
 # Above this many touched partitions the load rewrites the whole table rather
 # than building a long IN-list; the scheme normally keeps it far below.
@@ -38,8 +38,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition value's rows into few tasks before a partitioned write.
+
+    A rebalance lets adaptive execution split a large partition value over
+    several tasks and merge small ones, so files stay few without one task per
+    hot value.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    w = df.write.mode(mode)
+    w = clustered(df, partition_by).write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -74,18 +84,15 @@ def prune_partitions(df: DataFrame, partition_by: Sequence[str], values: list[tu
     return df.filter(cond)
 
 
-def replace_partitions(spark: SparkSession, merged: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``merged`` through a staging folder and swap its partitions into ``path``."""
-    stage = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:10]}"
-    write_new(merged, stage, partition_by)
-    staged = spark.read.parquet(stage)
+def replace_partitions(merged: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Swap the partitions present in ``merged`` into the table at ``path``."""
     (
-        staged.write.mode("overwrite")
+        clustered(merged, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    remove_own_folder(spark, stage)
 
 
 def merge_partitions(
@@ -106,14 +113,7 @@ def merge_partitions(
         return True
     values = touched_partitions(batch, partition_by)
     part = prune_partitions(current, partition_by, values)
-    merged = merge(part, batch)
-    if values is None:
-        stage = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:10]}"
-        write_new(merged, stage, partition_by)
-        write_new(spark.read.parquet(stage), path, partition_by)
-        remove_own_folder(spark, stage)
-    else:
-        replace_partitions(spark, merged, path, partition_by)
+    replace_partitions(merge(part, batch), path, partition_by)
     return False
 
 
@@ -128,11 +128,6 @@ def upsert_into(
     return merge_partitions(spark, batch, path, partition_by, lambda cur, b: b if cur is None else upsert_all(cur, b, keys))
 
 
-def overwrite_touched_partitions(spark: SparkSession, batch: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_touched_partitions(batch: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace every partition the batch has rows for; keep the others."""
-    (
-        batch.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    replace_partitions(batch, path, partition_by)

@@ -4,9 +4,14 @@ Every table has two builds that give the same rows:
 
 * a *full build*, one declarative plan over the processed tables, and
 * an *incremental load* for one drop that touches only the seasons the drop
-  carries: race results are upserted on (driver_name, race_id), standings are
-  recomputed from all rows of the touched seasons and upserted, and scored
-  finishes get an audited upsert on (driver_id, race_id).
+  carries: race results are upserted on the processed results' key, standings
+  are recomputed from all rows of the touched seasons and replace those
+  seasons, and scored finishes get an audited upsert on (driver_id, race_id).
+
+Race results are keyed by the result they come from (``result_id``, kept as a
+storage column and dropped on read) rather than by driver name: two namesakes
+in one race are two rows, and a later drop correcting one of them must not
+replace the other.
 
 Presentation tables are partitioned by ``race_year``. The upsert keys determine
 the season (a race belongs to one season), so an incremental load rewrites the
@@ -21,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.operators.changes import upsert_all, upsert_audited
-from tablework.operators.tables import merge_partitions, prune_partitions, read_table, touched_partitions
+from tablework.operators.tables import merge_partitions, prune_partitions, read_table, touched_partitions, write_new
 from tablework.plans.racing.ingest import RacingStore, read_processed
 
 SEASON = "race_year"
@@ -44,6 +49,7 @@ def join_results(
     drivers: DataFrame,
     constructors: DataFrame,
     now: Column,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Processed results joined to race, circuit, driver and team; orphans drop out.
 
@@ -64,10 +70,10 @@ def join_results(
     t = constructors.select("constructor_id", F.col("name").alias("team"))
     res = results.select(
         "race_id", "driver_id", "constructor_id", "grid", "fastest_lap", F.col("time").alias("race_time"),
-        "points", "position", "file_date",
+        "points", "position", "file_date", *[k for k in keep if k not in ("race_id", "driver_id")],
     )
     joined = res.join(r, "race_id").join(c, "circuit_id").join(d, "driver_id").join(t, "constructor_id")
-    return joined.withColumn("created_date", now).select(*RACE_RESULT_COLUMNS)
+    return joined.withColumn("created_date", now).select(*RACE_RESULT_COLUMNS, *keep)
 
 
 def standings(race_results: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -145,10 +151,13 @@ def _season_merge(
     merge_partitions(spark, rows, path, [SEASON], lambda cur, b: b if cur is None else upsert_all(cur, b, keys))
 
 
+RESULT_KEY = ["result_id", "race_id"]
+
+
 def load_race_results(
     spark: SparkSession, store: RacingStore, file_date: str | None, now: Column | None = None
 ) -> None:
-    """Upsert one drop's joined results on (driver_name, race_id); None rebuilds all."""
+    """Upsert one drop's joined results on the result key; None rebuilds all."""
     now = F.current_timestamp() if now is None else now
     results = read_processed(spark, store, "results")
     if file_date is not None:
@@ -160,16 +169,17 @@ def load_race_results(
         read_processed(spark, store, "drivers"),
         read_processed(spark, store, "constructors"),
         now,
+        keep=["result_id"],
     )
     path = store.presentation("race_results")
     if file_date is None:
-        rows.write.mode("overwrite").partitionBy(SEASON).parquet(path)
+        write_new(rows, path, [SEASON])
         return
-    _season_merge(spark, path, rows, ["driver_name", "race_id"])
+    _season_merge(spark, path, rows, RESULT_KEY)
 
 
 def load_standings(spark: SparkSession, store: RacingStore, table: str, file_date: str | None) -> None:
-    """Recompute the standings of the seasons a drop touches and upsert them.
+    """Recompute the standings of the seasons a drop touches and replace those seasons.
 
     ``table`` is ``driver_standings``, ``driver_team_standings`` or
     ``constructor_standings``.
@@ -179,12 +189,12 @@ def load_standings(spark: SparkSession, store: RacingStore, table: str, file_dat
     race_results = read_table(spark, store.presentation("race_results"))
     path = store.presentation(table)
     if file_date is None:
-        standings(race_results, keys).write.mode("overwrite").partitionBy(SEASON).parquet(path)
+        write_new(standings(race_results, keys), path, [SEASON])
         return
     touched = race_results.filter(F.col("file_date") == F.lit(file_date)).select(SEASON)
     seasons = touched_partitions(touched, [SEASON])
     season_rows = prune_partitions(race_results, [SEASON], seasons)
-    _season_merge(spark, path, standings(season_rows, keys), keys)
+    merge_partitions(spark, touched, path, [SEASON], lambda _cur, _b: standings(season_rows, keys))
 
 
 def load_calculated(spark: SparkSession, store: RacingStore, file_date: str, now: Column) -> None:
@@ -210,4 +220,5 @@ def load_calculated(spark: SparkSession, store: RacingStore, file_date: str, now
 
 
 def read_presentation(spark: SparkSession, store: RacingStore, table: str, columns: Sequence[str]) -> DataFrame:
+    """A presentation table as users see it (storage-only columns dropped)."""
     return read_table(spark, store.presentation(table)).select(*columns)
