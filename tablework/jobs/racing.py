@@ -246,7 +246,7 @@ def season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def races_without_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
-    return reports.races_without_results(layers.races(), layers.results())
+    return reports.races_without_results(layers.races(), layers.results([]))
 
 
 def _half_of_best(calculated: DataFrame, group: str):

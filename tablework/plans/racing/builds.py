@@ -39,18 +39,34 @@ def last_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFra
 
 
 def _snake(df: DataFrame, renames: dict[str, str]) -> DataFrame:
-    return df.select(*[F.col(s).alias(d) for s, d in renames.items()], "file_date")
+    return df.select(*[F.col(s).alias(d) for s, d in renames.items() if s in df.columns], "file_date")
 
 
-def result_batches(results_feed: DataFrame) -> DataFrame:
-    """Every drop's results batch, in snake case, with its ``file_date``."""
-    batches = first_per_key(results_feed.drop("statusId"), ["file_date", "raceId", "driverId"], ["resultId"])
+RESULT_KEY_COLUMNS = ["result_id", "race_id", "driver_id"]
+
+
+def _result_columns(results_feed: DataFrame, columns) -> DataFrame:
+    """Only the feed columns a build needs, so the scan reads no others."""
+    if columns is None:
+        return results_feed.drop("statusId")
+    wanted = set(RESULT_KEY_COLUMNS) | set(columns)
+    keep = [src for src, dst in RESULT_RENAMES.items() if dst in wanted]
+    return results_feed.select(*keep, "file_date")
+
+
+def result_batches(results_feed: DataFrame, columns=None) -> DataFrame:
+    """Every drop's results batch, in snake case, with its ``file_date``.
+
+    ``columns`` (snake case) limits the output to what the caller needs.
+    """
+    feed = _result_columns(results_feed, columns)
+    batches = first_per_key(feed, ["file_date", "raceId", "driverId"], ["resultId"])
     return _snake(batches, RESULT_RENAMES)
 
 
-def processed_results(results_feed: DataFrame) -> DataFrame:
+def processed_results(results_feed: DataFrame, columns=None) -> DataFrame:
     """The processed results table after loading every drop in date order."""
-    return last_per_key(result_batches(results_feed), ["result_id", "race_id"], ["file_date"])
+    return last_per_key(result_batches(results_feed, columns), ["result_id", "race_id"], ["file_date"])
 
 
 def processed_fact(feed_df: DataFrame, renames: dict[str, str], keys: list[str]) -> DataFrame:
@@ -94,12 +110,13 @@ class RacingLayers:
     def constructors(self) -> DataFrame:
         return prepare_constructors(self.feed("constructors"), "", "", self.now)
 
-    def results(self) -> DataFrame:
-        return processed_results(self.feed("results"))
+    def results(self, columns=None) -> DataFrame:
+        return processed_results(self.feed("results"), columns)
 
     def race_results(self) -> DataFrame:
-        return join_results(self.results(), self.races(), self.circuits(), self.drivers(), self.constructors(),
-                            self.now)
+        needed = ["constructor_id", "grid", "fastest_lap", "time", "points", "position"]
+        return join_results(self.results(needed), self.races(), self.circuits(), self.drivers(),
+                            self.constructors(), self.now)
 
     def calculated(self) -> DataFrame:
         """Scored finishes after all drops: first drop's names, latest drop's scores.
@@ -108,7 +125,8 @@ class RacingLayers:
         updated each row; ``drops`` counts the drops that carried it.
         """
         rows = scored_finishes(
-            result_batches(self.feed("results")), self.races(), self.drivers(), self.constructors()
+            result_batches(self.feed("results"), ["constructor_id", "position", "points"]),
+            self.races(), self.drivers(), self.constructors(),
         )
         keys = ["driver_id", "race_id"]
         first = F.min(F.struct("file_date", "race_year", "team_name", "driver_name"))
