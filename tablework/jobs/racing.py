@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablework.jobs.common import feeds, load_time, ordered_drops, run_root
 from tablework.operators.tables import overwrite_touched_partitions, read_table
 from tablework.plans.racing import reports
-from tablework.plans.racing.builds import RacingLayers, result_batches
+from tablework.plans.racing.builds import RacingLayers, processed_lap_times, processed_pit_stops, result_batches
 from tablework.plans.racing.ingest import RacingStore, ingest_feed, read_processed
 from tablework.plans.racing.presentation import (
     CALCULATED_COLUMNS,
@@ -315,3 +315,17 @@ def overwrite_result_partitions(spark: SparkSession, tables_dir: str) -> DataFra
         batch = result_batches(read_feed(spark, source, "results", drop)).select(*cols)
         overwrite_touched_partitions(batch, path, ["race_id"])
     return spark.read.parquet(path).select(*cols)
+
+
+def fastest_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fastest lap of every race over the processed lap times (all drops applied)."""
+    layers = _layers(spark, tables_dir)
+    laps = processed_lap_times(layers.feed("lap_times").drop("position"))
+    return reports.fastest_laps(laps, layers.races(), layers.drivers())
+
+
+def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pit stops per driver and race over the processed pit stops (all drops applied)."""
+    layers = _layers(spark, tables_dir)
+    stops = processed_pit_stops(layers.feed("pit_stops"))
+    return reports.pit_stop_summary(stops, layers.races(), layers.drivers())

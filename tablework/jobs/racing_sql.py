@@ -176,3 +176,31 @@ REGISTER_RAW_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
     for t in ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
 )
+
+
+def _latest_fact_cte(feed: str, keys: str) -> str:
+    """A fact feed after all drops: exact repeats once, the latest drop per key."""
+    return f"""{feed}_processed AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY file_date DESC) AS rn
+        FROM (SELECT DISTINCT * FROM {feed})) WHERE rn = 1
+)"""
+
+
+FASTEST_LAPS_SQL = "WITH " + _latest_fact_cte("lap_times", "raceId, driverId, lap") + """,
+best AS (
+    SELECT raceId, arg_min(driverId, (milliseconds, driverId, lap)) AS driver_id,
+           arg_min(lap, (milliseconds, driverId, lap)) AS lap,
+           arg_min(time, (milliseconds, driverId, lap)) AS lap_time, min(milliseconds) AS milliseconds
+    FROM lap_times_processed WHERE milliseconds IS NOT NULL GROUP BY raceId
+)
+SELECT b.raceId AS race_id, r.year AS race_year, r.name AS race_name, b.driver_id,
+       d.name.forename || ' ' || d.name.surname AS driver_name, b.lap, b.lap_time, b.milliseconds
+FROM best b JOIN races r ON b.raceId = r.raceId JOIN drivers d ON b.driver_id = d.driverId"""
+
+PIT_STOP_SUMMARY_SQL = "WITH " + _latest_fact_cte("pit_stops", "raceId, driverId, stop") + """
+SELECT p.raceId AS race_id, r.year AS race_year, p.driverId AS driver_id,
+       d.name.forename || ' ' || d.name.surname AS driver_name, count(*) AS stops,
+       sum(p.milliseconds) AS total_ms, avg(p.milliseconds) AS mean_ms, max(p.milliseconds) AS longest_ms
+FROM pit_stops_processed p JOIN races r ON p.raceId = r.raceId JOIN drivers d ON p.driverId = d.driverId
+GROUP BY p.raceId, r.year, p.driverId, d.name.forename, d.name.surname"""

@@ -143,3 +143,35 @@ def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "n") -> Dat
 
 def rows_per_value(df: DataFrame, col: str, count_name: str = "rows") -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def fastest_laps(lap_times: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per race, the fastest lap and who set it (ties: lowest driver id, then lap).
+
+    A grouped ``min`` over (milliseconds, driver, lap) per race, combined
+    map-side, so a driver holding a large share of all laps adds no hot reducer.
+    """
+    best = lap_times.filter(F.col("milliseconds").isNotNull()).groupBy("race_id").agg(
+        F.min(F.struct("milliseconds", "driver_id", "lap", "time")).alias("b")
+    )
+    out = best.select("race_id", "b.driver_id", "b.lap", F.col("b.time").alias("lap_time"), "b.milliseconds")
+    r = races.select("race_id", SEASON, F.col("name").alias("race_name"))
+    d = drivers.select("driver_id", F.col("name").alias("driver_name"))
+    return out.join(r, "race_id").join(d, "driver_id").select(
+        "race_id", SEASON, "race_name", "driver_id", "driver_name", "lap", "lap_time", "milliseconds"
+    )
+
+
+def pit_stop_summary(pit_stops: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Stops per driver and race with total, mean and longest stop in milliseconds."""
+    agg = pit_stops.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.sum("milliseconds").alias("total_ms"),
+        F.avg("milliseconds").alias("mean_ms"),
+        F.max("milliseconds").alias("longest_ms"),
+    )
+    r = races.select("race_id", SEASON)
+    d = drivers.select("driver_id", F.col("name").alias("driver_name"))
+    return agg.join(r, "race_id").join(d, "driver_id").select(
+        "race_id", SEASON, "driver_id", "driver_name", "stops", "total_ms", "mean_ms", "longest_ms"
+    )

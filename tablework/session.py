@@ -74,3 +74,49 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
         if st.isFile():
             out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
     return out
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan settings sized for a job reading ``input_bytes``.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input (at
+    least 200), adaptive execution coalesces small ones and splits skewed joins,
+    and scans cut files into ``partition_bytes`` splits, so each task's share
+    stays well inside executor memory at any input size.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+class scaled_session:
+    """Apply ``scale_settings`` for the duration of a block, then restore the session.
+
+    >>> with scaled_session(spark, input_bytes=100 * 2**40):
+    ...     racing.driver_standings(spark, tables_dir).write.parquet(out)
+    """
+
+    def __init__(self, spark: SparkSession, input_bytes: int, partition_bytes: int = 128 * 1024 * 1024):
+        self.spark = spark
+        self.settings = scale_settings(input_bytes, partition_bytes)
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for key, value in self.settings.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self.spark
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False

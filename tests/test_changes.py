@@ -63,3 +63,13 @@ def test_first_per_key_is_lowest_and_deterministic(spark):
 def test_one_row_per_key_collapses_repeats(spark):
     df = spark.createDataFrame([(1, "a", None), (1, "a", None), (2, "b", 3)], "k int, v string, w int")
     assert one_row_per_key_or_fail(df, ["k"]).count() == 2
+
+
+def test_scaled_session_restores_settings(spark):
+    from tablework.session import scale_settings, scaled_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with scaled_session(spark, input_bytes=100 * 2**40):
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 819200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert scale_settings(0)["spark.sql.shuffle.partitions"] == "200"

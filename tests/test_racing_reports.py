@@ -16,6 +16,8 @@ CASES = [
     (R.compare_seasons, Q.COMPARE_SEASONS_SQL),
     (R.duplicate_result_keys, Q.DUPLICATE_RESULT_KEYS_SQL),
     (R.feed_rows_per_drop, Q.FEED_ROWS_PER_DROP_SQL),
+    (R.fastest_laps, Q.FASTEST_LAPS_SQL),
+    (R.pit_stop_summary, Q.PIT_STOP_SUMMARY_SQL),
 ]
 
 
