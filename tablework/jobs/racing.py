@@ -18,6 +18,7 @@ from tablework.operators.tables import overwrite_touched_partitions, read_table
 from tablework.plans.racing import reports
 from tablework.plans.racing.builds import RacingLayers, processed_lap_times, processed_pit_stops, result_batches
 from tablework.plans.racing.ingest import RacingStore, ingest_feed, read_processed
+from tablework.plans.racing.ingest import ingest_drop as load_drop
 from tablework.plans.racing.presentation import (
     CALCULATED_COLUMNS,
     RACE_RESULT_COLUMNS,
@@ -25,7 +26,9 @@ from tablework.plans.racing.presentation import (
     load_calculated,
     load_race_results,
     load_standings,
+    scored_finishes,
 )
+from tablework.plans.racing.replay import replay
 from tablework.sources.feeds import FEED_ORDER, FEEDS, read_feed
 
 DIMENSIONS = ["circuits", "races", "constructors", "drivers"]
@@ -103,8 +106,6 @@ def drop_report(spark: SparkSession, source, store: RacingStore, file_date: str)
 
 def ingest_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the latest delivery (after the earlier ones) and report rows per feed."""
-    from tablework.plans.racing.ingest import ingest_drop as load_drop
-
     source = feeds(tables_dir)
     store = _store(spark, "ingest-drop")
     drops = ordered_drops(spark, source)
@@ -120,8 +121,6 @@ def replay_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     Runs the replay twice; the second run finds every drop recorded and loads
     nothing, which is what a restart after completion does.
     """
-    from tablework.plans.racing.replay import replay
-
     source = feeds(tables_dir)
     store = _store(spark, "replay")
     replay(spark, source, store, "tables")
@@ -205,8 +204,6 @@ def reconcile_calculated_results(spark: SparkSession, tables_dir: str) -> DataFr
         load_dimensions_and_results(spark, source, store, drop, first=(i == 0))
         now = load_time()
         load_calculated(spark, store, drop, now)
-        from tablework.plans.racing.presentation import scored_finishes
-
         batch = scored_finishes(
             read_processed(spark, store, "results").filter(F.col("file_date") == drop),
             read_processed(spark, store, "races"),

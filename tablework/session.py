@@ -3,8 +3,9 @@ utilities expressed through the Hadoop client that Spark already carries.
 
 Jobs that write tables need a folder every executor can reach. On a cluster that
 is the shared folder named by ``spark.checkpoint.dir``; the same folder also
-receives checkpoints that cut long lineages. Only when the setting is absent
-(a laptop or a test session) is a private folder created and set.
+receives RDD checkpoints. Only when the setting is absent (a laptop or a test
+session) is a private folder created and set. Jobs cut lineage by writing
+their intermediate tables there, never with local checkpoints.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -36,15 +37,6 @@ def new_run_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tablework/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and return it.
-
-    Reliable checkpoints survive the loss of executors, unlike local ones.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,18 +56,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
-    """(path, size, modification time) of the files directly in ``folder``."""
-    fs, p = _fs_and_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        if st.isFile():
-            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    return out
-
-
 def scale_settings(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
     """Shuffle and scan settings sized for a job reading ``input_bytes``.
 

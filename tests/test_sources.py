@@ -1,7 +1,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from tablework.plans.stock import loads as L
 from tablework.sources import sinks
