@@ -19,12 +19,12 @@ def feeds(tables_dir: str) -> FeedSource:
     return FeedSource(tables_dir, layout="tables")
 
 
-def ordered_drops(spark: SparkSession, source: FeedSource) -> list[str]:
-    """Delivery dates of the fact feeds, oldest first.
+def ordered_drops(spark: SparkSession, source: FeedSource, feeds: list[str] | None = None) -> list[str]:
+    """Delivery dates of the fact feeds (or of the given ones), oldest first.
 
     One value per delivery, so the list stays short however large the feeds are.
     """
-    return sorted(r[0] for r in drop_dates(spark, source).collect())
+    return sorted(r[0] for r in drop_dates(spark, source, feeds).collect())
 
 
 def run_root(spark: SparkSession, name: str) -> str:

@@ -72,7 +72,7 @@ def ingest_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _ingest_fact(spark: SparkSession, tables_dir: str, feed: str, data_source: str = "tables") -> DataFrame:
     source = feeds(tables_dir)
     store = _store(spark, f"ingest-{feed}")
-    for drop in ordered_drops(spark, source):
+    for drop in ordered_drops(spark, source, [feed]):
         ingest_feed(spark, source, store, feed, drop, data_source)
     return read_processed(spark, store, feed)
 
@@ -146,7 +146,7 @@ def load_dimensions_and_results(spark: SparkSession, source, store: RacingStore,
 def _presentation(spark: SparkSession, tables_dir: str, standings=(), calculated: bool = False) -> RacingStore:
     source = feeds(tables_dir)
     store = _store(spark, "presentation")
-    for i, drop in enumerate(ordered_drops(spark, source)):
+    for i, drop in enumerate(ordered_drops(spark, source, ["results"])):
         load_dimensions_and_results(spark, source, store, drop, first=(i == 0))
         now = load_time()
         load_race_results(spark, store, drop, now)
@@ -200,7 +200,7 @@ def reconcile_calculated_results(spark: SparkSession, tables_dir: str) -> DataFr
     source = feeds(tables_dir)
     store = _store(spark, "reconcile")
     rows = []
-    for i, drop in enumerate(ordered_drops(spark, source)):
+    for i, drop in enumerate(ordered_drops(spark, source, ["results"])):
         load_dimensions_and_results(spark, source, store, drop, first=(i == 0))
         now = load_time()
         load_calculated(spark, store, drop, now)
@@ -308,7 +308,7 @@ def overwrite_result_partitions(spark: SparkSession, tables_dir: str) -> DataFra
     source = feeds(tables_dir)
     path = f"{run_root(spark, 'race-partitions')}/results"
     cols = ["result_id", "race_id", "driver_id", "position", "points", "file_date"]
-    for drop in ordered_drops(spark, source):
+    for drop in ordered_drops(spark, source, ["results"]):
         batch = result_batches(read_feed(spark, source, "results", drop)).select(*cols)
         overwrite_touched_partitions(batch, path, ["race_id"])
     return spark.read.parquet(path).select(*cols)

@@ -91,9 +91,14 @@ def _conform_documents(docs: DataFrame) -> DataFrame:
 
 
 def _added(elements: DataFrame, existing: DataFrame, name: str) -> DataFrame:
-    """Distinct (CPF, element) pairs not already in the document's array, gathered per CPF."""
+    """Distinct (CPF, element) pairs not already in the document's array, gathered per CPF.
+
+    Only documents of patients that have new rows are unwound, so a small batch
+    against a large collection reads the large side once and explodes little.
+    """
     new = elements.dropDuplicates(["CPF", "e"])
-    have = existing.select("CPF", F.explode(name).alias("e")).dropDuplicates(["CPF", "e"])
+    touched = existing.join(new.select("CPF").distinct(), "CPF", "left_semi")
+    have = touched.select("CPF", F.explode(name).alias("e")).dropDuplicates(["CPF", "e"])
     fresh = new.join(have, (new["CPF"] == have["CPF"]) & new["e"].eqNullSafe(have["e"]), "left_anti")
     return fresh.groupBy("CPF").agg(F.collect_list("e").alias(f"add_{name}"))
 

@@ -148,13 +148,16 @@ def read_feed(spark: SparkSession, source: FeedSource, feed: str, file_date: str
     raise ValueError(f"unknown feed layout {source.layout!r}")
 
 
-def drop_dates(spark: SparkSession, source: FeedSource) -> DataFrame:
-    """Distinct delivery dates present in the fact feeds, as a one-column DataFrame."""
+def drop_dates(spark: SparkSession, source: FeedSource, feeds: list[str] | None = None) -> DataFrame:
+    """Distinct delivery dates present in the given fact feeds (all by default).
+
+    Only the ``file_date`` column is read, and the distinct is combined map-side.
+    """
     if source.layout != "tables":
         raise ValueError("drop dates are listed from the tables layout")
     parts = [
         spark.read.schema(f"{DROP_COLUMN} STRING").parquet(source.table_path(FEEDS[n])).select(DROP_COLUMN)
-        for n in FACT_FEEDS
+        for n in (feeds or FACT_FEEDS)
     ]
     out = parts[0]
     for p in parts[1:]:
