@@ -29,3 +29,24 @@ def test_report_matches_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
 def test_report_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql)
+
+
+def test_compare_seasons_every_join_kind(spark):
+    from tablework.plans.racing.reports import compare_seasons
+
+    # Made-up standings for the test: one shared driver, one per season only, a NULL name in each.
+    rows = [(2020, "Ana", "T1", 10.0, 1), (2020, "Bia", "T2", 5.0, 2), (2020, None, "T3", 1.0, 3),
+            (2021, "Ana", "T1", 8.0, 1), (2021, "Cid", "T4", 6.0, 2), (2021, None, "T5", 2.0, 3)]
+    st = spark.createDataFrame(rows, "race_year int, driver_name string, team string, total_points double, rank int")
+
+    def names(how):
+        return sorted((r["driver_name_a"] or "-", r["driver_name_b"] or "-")
+                      for r in compare_seasons(st, 2020, 2021, how).collect())
+
+    assert names("inner") == [("Ana", "Ana")]
+    assert names("left") == [("-", "-"), ("Ana", "Ana"), ("Bia", "-")]
+    assert names("right") == [("-", "-"), ("-", "Cid"), ("Ana", "Ana")]
+    assert names("full") == [("-", "-"), ("-", "-"), ("-", "Cid"), ("Ana", "Ana"), ("Bia", "-")]
+    assert names("semi") == [("Ana", "-")]
+    assert names("anti") == [("-", "-"), ("Bia", "-")]
+    assert len(names("cross")) == 9
