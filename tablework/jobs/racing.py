@@ -10,6 +10,8 @@ Every job takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,23 +139,34 @@ def load_dimensions_and_results(spark: SparkSession, source, store: RacingStore,
     would read the same rows; they are loaded with the first drop only. Feeds
     delivered per drop folder are loaded with every drop.
     """
-    for feed in PRESENTATION_FEEDS:
-        if feed in DIMENSIONS and source.layout == "tables" and not first:
-            continue
-        ingest_feed(spark, source, store, feed, drop, "tables")
+    names = [f for f in PRESENTATION_FEEDS if first or source.layout != "tables" or f not in DIMENSIONS]
+    load_drop(spark, source, store, drop, "tables", feeds=names)
 
 
 def _presentation(spark: SparkSession, tables_dir: str, standings=(), calculated: bool = False) -> RacingStore:
+    """Load every drop, then its presentation tables, in date order.
+
+    Within a drop, race results (then the standings built from them) and the
+    scored finishes read only the processed layer, so the two branches run as
+    concurrent Spark jobs.
+    """
     source = feeds(tables_dir)
     store = _store(spark, "presentation")
     for i, drop in enumerate(ordered_drops(spark, source, ["results"])):
         load_dimensions_and_results(spark, source, store, drop, first=(i == 0))
         now = load_time()
-        load_race_results(spark, store, drop, now)
-        for t in standings:
-            load_standings(spark, store, t, drop)
-        if calculated:
-            load_calculated(spark, store, drop, now)
+
+        def results_branch(drop=drop, now=now):
+            load_race_results(spark, store, drop, now)
+            for t in standings:
+                load_standings(spark, store, t, drop)
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            futures = [pool.submit(results_branch)]
+            if calculated:
+                futures.append(pool.submit(load_calculated, spark, store, drop, now))
+            for fut in futures:
+                fut.result()
     return store
 
 

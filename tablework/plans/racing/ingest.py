@@ -22,6 +22,7 @@ number of folders stays bounded however many races accumulate.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,13 @@ BUCKET_COLUMN = "race_bucket"
 
 @dataclass(frozen=True)
 class RacingStore:
-    """Folder layout of the processed and presentation layers."""
+    """Folder layout of the processed and presentation layers.
+
+    ``race_buckets`` sizes the processed facts' partitioning. Corrections in a
+    later drop touch races across the whole history, so a drop rewrites the
+    buckets holding them; more buckets make each rewrite smaller. Size it so a
+    bucket holds a few hundred megabytes at the expected volume.
+    """
 
     root: str
     race_buckets: int = 16
@@ -246,7 +253,20 @@ def ingest_drop(
     file_date: str,
     data_source: str = "",
     feeds: list[str] | None = None,
+    parallel: int = 4,
 ) -> None:
-    """Load every feed of one delivery, in the usual order."""
-    for feed in feeds or FEED_ORDER:
-        ingest_feed(spark, source, store, feed, file_date, data_source)
+    """Load every feed of one delivery.
+
+    The feeds are independent tables, so up to ``parallel`` of them are loaded
+    at once as concurrent Spark jobs of the same session; the drop counts as
+    loaded only when all have finished, and a failure in any is raised.
+    """
+    names = feeds or FEED_ORDER
+    if parallel <= 1:
+        for feed in names:
+            ingest_feed(spark, source, store, feed, file_date, data_source)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(ingest_feed, spark, source, store, f, file_date, data_source) for f in names]
+        for fut in futures:
+            fut.result()
