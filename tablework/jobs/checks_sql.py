@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the load checks."""
+"""Expected-output SQL (DuckDB dialect) for the load checks."""
 
 from tablework.jobs.stock_sql import PRICES_CTE, STOCK_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the clinic jobs over ``clinic_sheets`` and
+"""Expected-output SQL (DuckDB dialect) for the clinic jobs over ``clinic_sheets`` and
 ``patients``; tests compare each job with its statement."""
 
 _VALID_DATE = "(regexp_matches({c}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') AND try_strptime({c}, '%d/%m/%Y') IS NOT NULL)"

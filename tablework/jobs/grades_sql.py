@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the grade jobs over ``report_cards``."""
+"""Expected-output SQL (DuckDB dialect) for the grade jobs over ``report_cards``."""
 
 STUDENTS_TABLE_SQL = """
 SELECT _id AS id, Nome, Matricula, Turno, Data_Nascimento, No_Chamada, Tipo_Curso, Turma, Ano_Letivo

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the racing jobs whose output is fully
+"""Expected-output SQL (DuckDB dialect) for the racing jobs whose output is fully
 determined by the feeds. Each statement reads the feeds as tables named after
 them and states what the matching job returns; tests compare the two.
 """

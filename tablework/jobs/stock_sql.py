@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stock jobs over ``stock_landing``."""
+"""Expected-output SQL (DuckDB dialect) for the stock jobs over ``stock_landing``."""
 
 _NUM = "CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST(trim({c}) AS DOUBLE) END"
 _INT = ("CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.[0-9]+)?$') "
