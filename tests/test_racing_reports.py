@@ -50,3 +50,31 @@ def test_compare_seasons_every_join_kind(spark):
     assert names("semi") == [("Ana", "-")]
     assert names("anti") == [("-", "-"), ("Bia", "-")]
     assert len(names("cross")) == 9
+
+
+def test_standings_rank_ties_share_and_skip(spark):
+    from tablework.plans.racing.presentation import constructor_standings
+
+    # Made-up race results for the test: teams end on (points, wins) (50, 2), (50, 1), (50, 1), (10, 0),
+    # and one team whose points are all NULL.
+    base = spark.createDataFrame(
+        [(2020, "A", 25.0, 1), (2020, "A", 25.0, 1), (2020, "B", 25.0, 1), (2020, "B", 25.0, 2),
+         (2020, "C", 50.0, 1), (2020, "D", 10.0, 3), (2020, "E", None, 4)],
+        "race_year int, team string, points double, position int")
+    got = {r["team"]: (r["total_points"], r["wins"], r["rank"]) for r in constructor_standings(base).collect()}
+    assert got == {"A": (50.0, 2, 1), "B": (50.0, 1, 2), "C": (50.0, 1, 2), "D": (10.0, 0, 4), "E": (None, 0, 5)}
+
+
+def test_top_ten_scoring_truncates_points_and_drops_unplaced(spark):
+    from tablework.plans.racing.presentation import scored_finishes
+
+    # Made-up processed rows for the test.
+    results = spark.createDataFrame(
+        [(1, 7, 5, 1, 1.5, "d"), (1, 8, 5, 10, 0.0, "d"), (1, 9, 5, 11, 0.0, "d"), (1, 6, 5, None, 0.0, "d")],
+        "race_id bigint, driver_id bigint, constructor_id bigint, position int, points float, file_date string")
+    races = spark.createDataFrame([(1, 2021)], "race_id bigint, race_year int")
+    drivers = spark.createDataFrame([(i, f"D{i}") for i in (6, 7, 8, 9)], "driver_id bigint, name string")
+    teams = spark.createDataFrame([(5, "T")], "constructor_id bigint, name string")
+    got = sorted((r["driver_id"], r["points"], r["calculated_points"])
+                 for r in scored_finishes(results, races, drivers, teams).collect())
+    assert got == [(7, 1, 10), (8, 0, 1)]
