@@ -38,18 +38,24 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def clustered(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     """Gather each partition value's rows into few tasks before a partitioned write.
 
     A rebalance lets adaptive execution split a large partition value over
     several tasks and merge small ones, so files stay few without one task per
-    hot value.
+    hot value. ``sort_by`` orders rows inside each file, so Parquet row-group
+    statistics let later filters on those columns skip most of the file.
     """
-    return df.hint("rebalance", *partition_by) if partition_by else df
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    return out
 
 
-def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    w = clustered(df, partition_by).write.mode(mode)
+def write_new(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", sort_by: Sequence[str] = ()
+) -> None:
+    w = clustered(df, partition_by, sort_by).write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -84,10 +90,12 @@ def prune_partitions(df: DataFrame, partition_by: Sequence[str], values: list[tu
     return df.filter(cond)
 
 
-def replace_partitions(merged: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    merged: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> None:
     """Swap the partitions present in ``merged`` into the table at ``path``."""
     (
-        clustered(merged, partition_by)
+        clustered(merged, partition_by, sort_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -101,6 +109,7 @@ def merge_partitions(
     path: str,
     partition_by: Sequence[str],
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    sort_by: Sequence[str] = (),
 ) -> bool:
     """Apply ``merge(current_partitions, batch)`` to the partitions the batch touches.
 
@@ -109,11 +118,11 @@ def merge_partitions(
     """
     current = read_table(spark, path) if path_exists(spark, path) else None
     if current is None:
-        write_new(merge(None, batch), path, partition_by)
+        write_new(merge(None, batch), path, partition_by, sort_by=sort_by)
         return True
     values = touched_partitions(batch, partition_by)
     part = prune_partitions(current, partition_by, values)
-    replace_partitions(merge(part, batch), path, partition_by)
+    replace_partitions(merge(part, batch), path, partition_by, sort_by)
     return False
 
 
@@ -123,9 +132,12 @@ def upsert_into(
     path: str,
     keys: Sequence[str],
     partition_by: Sequence[str],
+    sort_by: Sequence[str] = (),
 ) -> bool:
     """Create the table from the batch, or upsert the batch into it on ``keys``."""
-    return merge_partitions(spark, batch, path, partition_by, lambda cur, b: b if cur is None else upsert_all(cur, b, keys))
+    return merge_partitions(
+        spark, batch, path, partition_by, lambda cur, b: b if cur is None else upsert_all(cur, b, keys), sort_by
+    )
 
 
 def overwrite_touched_partitions(batch: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -243,7 +243,9 @@ def ingest_feed(
         write_new(rows, path, ["race_year"] if feed == "races" else ())
         return
     batch = rows.withColumn(BUCKET_COLUMN, _bucket(store))
-    upsert_into(spark, batch, path, FACT_KEYS[feed], [BUCKET_COLUMN])
+    # Rows sorted by drop inside each file let a later read of one drop skip
+    # the row groups of the others.
+    upsert_into(spark, batch, path, FACT_KEYS[feed], [BUCKET_COLUMN], sort_by=["file_date"])
 
 
 def ingest_drop(

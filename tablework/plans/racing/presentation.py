@@ -147,8 +147,11 @@ def _season_merge(
     path: str,
     rows: DataFrame,
     keys: Sequence[str],
+    sort_by: Sequence[str] = (),
 ) -> None:
-    merge_partitions(spark, rows, path, [SEASON], lambda cur, b: b if cur is None else upsert_all(cur, b, keys))
+    merge_partitions(
+        spark, rows, path, [SEASON], lambda cur, b: b if cur is None else upsert_all(cur, b, keys), sort_by
+    )
 
 
 RESULT_KEY = ["result_id", "race_id"]
@@ -173,9 +176,9 @@ def load_race_results(
     )
     path = store.presentation("race_results")
     if file_date is None:
-        write_new(rows, path, [SEASON])
+        write_new(rows, path, [SEASON], sort_by=["file_date"])
         return
-    _season_merge(spark, path, rows, RESULT_KEY)
+    _season_merge(spark, path, rows, RESULT_KEY, sort_by=["file_date"])
 
 
 def load_standings(spark: SparkSession, store: RacingStore, table: str, file_date: str | None) -> None:
