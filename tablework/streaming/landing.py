@@ -6,7 +6,10 @@ stops, so a scheduler can start it whenever files may have landed. Progress
 (which files were taken, which micro-batch committed) lives in the checkpoint
 folder, so a restart resumes after the last committed micro-batch and a rerun
 with no new files does nothing. Processed files can be moved to an archive
-folder by the source itself.
+folder by the source itself; it archives a micro-batch's files once a later
+micro-batch commits, so the files of the newest batch stay in the landing
+folder until a run finds new files. They are never processed twice: the
+checkpoint records every file taken.
 
 Micro-batches are handed to a function ``(batch_df, batch_id)``. Handlers must be
 idempotent per ``batch_id``, because a micro-batch interrupted before its commit
