@@ -120,11 +120,13 @@ def ingest_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every delivery not yet recorded as loaded, resuming after a stop.
 
-    Runs the replay twice; the second run finds every drop recorded and loads
-    nothing, which is what a restart after completion does.
+    The first run stops after one drop, as an interrupted run would; the second
+    resumes with the drops not yet recorded; the third finds every drop
+    recorded and loads nothing.
     """
     source = feeds(tables_dir)
     store = _store(spark, "replay")
+    replay(spark, source, store, "tables", stop_after=1)
     replay(spark, source, store, "tables")
     return replay(spark, source, store, "tables")
 

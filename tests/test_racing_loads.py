@@ -155,3 +155,18 @@ def test_exact_repeats_count_once(spark, scratch_dir):
     store = RacingStore(f"{scratch_dir}/wh")
     ingest_feed(spark, source, store, "lap_times", "2021-03-28", "files")
     assert read_processed(spark, store, "lap_times").count() == 2
+
+
+def test_interrupted_replay_ends_like_one_run(spark, sf001, scratch_dir):
+    from tablework.plans.racing.replay import replay
+
+    source = FeedSource(sf001)
+    once, resumed = RacingStore(f"{scratch_dir}/once"), RacingStore(f"{scratch_dir}/resumed")
+    replay(spark, source, once, "x")
+    replay(spark, source, resumed, "x", stop_after=1)
+    log = replay(spark, source, resumed, "x")
+    assert sorted({r["file_date"] for r in log.collect()}) == ["2021-03-21", "2021-03-28", "2021-04-18"]
+    for feed in ["results", "lap_times", "pit_stops", "qualifying", "races"]:
+        a, b = read_processed(spark, once, feed), read_processed(spark, resumed, feed)
+        cols = [c for c in a.columns if c != "ingestion_date"]
+        assert rows_of(a, cols) == rows_of(b, cols), feed
