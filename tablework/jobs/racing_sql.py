@@ -3,12 +3,16 @@ determined by the feeds. Each statement reads the feeds as tables named after
 them and states what the matching job returns; tests compare the two.
 """
 
+# Order inside a drop's (raceId, driverId) group: the lowest resultId, and among
+# rows sharing it the least by every column in feed order, NULL first.
+BATCH_ORDER = "resultId, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST, position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST, points NULLS FIRST, laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST, fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST, fastestLapSpeed NULLS FIRST"
+
 # Processed results after all drops: each drop keeps the lowest resultId per
 # (raceId, driverId); the latest drop wins per (resultId, raceId).
 PROCESSED_RESULTS_CTE = """
 batch AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) AS rn
+        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY """ + BATCH_ORDER + """) AS rn
         FROM results) WHERE rn = 1
 ),
 processed AS (
@@ -33,7 +37,7 @@ rr AS (
 CALCULATED_CTE = """
 batch AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) AS rn
+        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY """ + BATCH_ORDER + """) AS rn
         FROM results) WHERE rn = 1
 ),
 scored AS (
@@ -154,7 +158,7 @@ UNION ALL SELECT 'qualifying', file_date, count(*) FROM qualifying GROUP BY file
 OVERWRITE_RESULT_PARTITIONS_SQL = """
 WITH batch AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) AS rn
+        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY """ + BATCH_ORDER + """) AS rn
         FROM results) WHERE rn = 1
 ),
 latest AS (SELECT raceId, max(file_date) AS file_date FROM batch GROUP BY raceId)
@@ -204,3 +208,48 @@ SELECT p.raceId AS race_id, r.year AS race_year, p.driverId AS driver_id,
        sum(p.milliseconds) AS total_ms, avg(p.milliseconds) AS mean_ms, max(p.milliseconds) AS longest_ms
 FROM pit_stops_processed p JOIN races r ON p.raceId = r.raceId JOIN drivers d ON p.driverId = d.driverId
 GROUP BY p.raceId, r.year, p.driverId, d.name.forename, d.name.surname"""
+
+_FACT_KEYS = {
+    "results": "resultId, raceId",
+    "pit_stops": "raceId, driverId, stop",
+    "lap_times": "raceId, driverId, lap",
+    "qualifying": "qualifyId, raceId",
+}
+_DIMENSIONS = ("circuits", "races", "constructors", "drivers")
+
+
+def _fact_rows(feed: str) -> str:
+    """The rows a fact feed contributes per drop before its upsert (batch rule applied)."""
+    if feed == "results":
+        return ("(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+                "(PARTITION BY file_date, raceId, driverId ORDER BY " + BATCH_ORDER + ") AS rn FROM results) WHERE rn = 1)")
+    return f"(SELECT DISTINCT * FROM {feed})"
+
+
+_LAST_DROP = "(SELECT max(file_date) FROM results)"
+
+INGEST_DROP_SQL = " UNION ALL ".join(
+    [f"SELECT '{d}' AS feed, (SELECT count(*) FROM {d}) AS rows_in, (SELECT count(*) FROM {d}) AS rows_after"
+     for d in _DIMENSIONS]
+    + [f"SELECT '{f}', (SELECT count(*) FROM {f} WHERE file_date = {_LAST_DROP}), "
+       f"(SELECT count(*) FROM (SELECT DISTINCT {_FACT_KEYS[f]} FROM {_fact_rows(f)}))"
+       for f in _FACT_KEYS]
+)
+
+REPLAY_DROPS_SQL = "WITH drops AS (SELECT DISTINCT file_date FROM (" + " UNION ALL ".join(
+    f"SELECT file_date FROM {f}" for f in _FACT_KEYS) + ") WHERE file_date IS NOT NULL)\n" + " UNION ALL ".join(
+    [f"SELECT d.file_date, '{dim}' AS feed, (SELECT count(*) FROM {dim}) AS rows_after FROM drops d"
+     for dim in _DIMENSIONS]
+    + [f"SELECT d.file_date, '{f}', (SELECT count(*) FROM (SELECT DISTINCT {_FACT_KEYS[f]} FROM {_fact_rows(f)} x "
+       f"WHERE x.file_date <= d.file_date)) FROM drops d" for f in _FACT_KEYS]
+)
+
+RECONCILE_CALCULATED_RESULTS_SQL = "WITH " + CALCULATED_CTE + """,
+drops AS (SELECT DISTINCT file_date FROM results),
+first_seen AS (SELECT driver_id, race_id, min(file_date) AS first_drop FROM scored GROUP BY driver_id, race_id)
+SELECT d.file_date,
+       (SELECT count(*) FROM scored s WHERE s.file_date = d.file_date) AS batch_rows,
+       (SELECT count(*) FROM first_seen f WHERE f.first_drop <= d.file_date) AS target_rows,
+       (SELECT count(*) FROM scored s JOIN first_seen f USING (driver_id, race_id)
+        WHERE s.file_date = d.file_date AND f.first_drop < d.file_date) AS updated_rows
+FROM drops d"""

@@ -45,23 +45,21 @@ def _snake(df: DataFrame, renames: dict[str, str]) -> DataFrame:
 RESULT_KEY_COLUMNS = ["result_id", "race_id", "driver_id"]
 
 
-def _result_columns(results_feed: DataFrame, columns) -> DataFrame:
-    """Only the feed columns a build needs, so the scan reads no others."""
-    if columns is None:
-        return results_feed.drop("statusId")
-    wanted = set(RESULT_KEY_COLUMNS) | set(columns)
-    keep = [src for src, dst in RESULT_RENAMES.items() if dst in wanted]
-    return results_feed.select(*keep, "file_date")
-
-
 def result_batches(results_feed: DataFrame, columns=None) -> DataFrame:
     """Every drop's results batch, in snake case, with its ``file_date``.
 
-    ``columns`` (snake case) limits the output to what the caller needs.
+    A feed may hold near-repeats: rows with the same lowest resultId that differ
+    in a cell. The kept row is then the least by all columns in feed order,
+    exactly as a drop-by-drop load keeps it, so every build picks the same row;
+    that is why the whole row is read even when ``columns`` (snake case) limits
+    the output to what the caller needs.
     """
-    feed = _result_columns(results_feed, columns)
-    batches = first_per_key(feed, ["file_date", "raceId", "driverId"], ["resultId"])
-    return _snake(batches, RESULT_RENAMES)
+    batches = first_per_key(results_feed.drop("statusId"), ["file_date", "raceId", "driverId"], ["resultId"])
+    out = _snake(batches, RESULT_RENAMES)
+    if columns is None:
+        return out
+    keep = set(RESULT_KEY_COLUMNS) | set(columns) | {"file_date"}
+    return out.select(*[c for c in out.columns if c in keep])
 
 
 def processed_results(results_feed: DataFrame, columns=None) -> DataFrame:

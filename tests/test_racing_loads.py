@@ -170,3 +170,16 @@ def test_interrupted_replay_ends_like_one_run(spark, sf001, scratch_dir):
         a, b = read_processed(spark, once, feed), read_processed(spark, resumed, feed)
         cols = [c for c in a.columns if c != "ingestion_date"]
         assert rows_of(a, cols) == rows_of(b, cols), feed
+
+
+def test_drop_report_replay_log_and_reconciliation_match_sql(spark, sf001, odd):
+    assert_matches(R.ingest_drop(spark, sf001), sf001, Q.INGEST_DROP_SQL)
+    assert_matches(R.replay_drops(spark, sf001), sf001, Q.REPLAY_DROPS_SQL)
+    assert_matches(R.reconcile_calculated_results(spark, odd), odd, Q.RECONCILE_CALCULATED_RESULTS_SQL)
+
+
+def test_conflicting_pit_stops_in_odd_rows_fail_the_load(spark, odd):
+    import pytest
+
+    with pytest.raises(Exception, match="two different pit stops share one key"):
+        R.ingest_pit_stops(spark, odd).count()
