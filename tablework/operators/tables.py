@@ -110,17 +110,20 @@ def merge_partitions(
     partition_by: Sequence[str],
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     sort_by: Sequence[str] = (),
+    values: list[tuple] | None = None,
 ) -> bool:
     """Apply ``merge(current_partitions, batch)`` to the partitions the batch touches.
 
     On first use ``merge(None, batch)`` gives the rows the table is created with.
+    ``values`` are the batch's partition values when the caller already has them.
     Returns True when the table was created.
     """
     current = read_table(spark, path) if path_exists(spark, path) else None
     if current is None:
         write_new(merge(None, batch), path, partition_by, sort_by=sort_by)
         return True
-    values = touched_partitions(batch, partition_by)
+    if values is None:
+        values = touched_partitions(batch, partition_by)
     part = prune_partitions(current, partition_by, values)
     replace_partitions(merge(part, batch), path, partition_by, sort_by)
     return False

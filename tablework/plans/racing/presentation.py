@@ -197,7 +197,7 @@ def load_standings(spark: SparkSession, store: RacingStore, table: str, file_dat
     touched = race_results.filter(F.col("file_date") == F.lit(file_date)).select(SEASON)
     seasons = touched_partitions(touched, [SEASON])
     season_rows = prune_partitions(race_results, [SEASON], seasons)
-    merge_partitions(spark, touched, path, [SEASON], lambda _cur, _b: standings(season_rows, keys))
+    merge_partitions(spark, touched, path, [SEASON], lambda _cur, _b: standings(season_rows, keys), values=seasons)
 
 
 def load_calculated(spark: SparkSession, store: RacingStore, file_date: str, now: Column) -> None:
