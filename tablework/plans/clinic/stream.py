@@ -67,6 +67,14 @@ def read_documents(spark: SparkSession, store: ClinicStore) -> DataFrame:
 
 def batch_handler(spark: SparkSession, store: ClinicStore, origin: str, report: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Rejects, visits and applications all read the same micro-batch.
+        batch.persist()
+        try:
+            fold_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def fold_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(C.rejected_rows(batch), store.quarantine, batch_id)
         visits = C.accepted(C.clean_visits(batch.filter(F.col("sheet") == C.VISIT_SHEET), origin, report),
                             "Data_Atendimento")

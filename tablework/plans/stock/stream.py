@@ -47,8 +47,13 @@ class StockStore:
 
 def batch_handler(store: StockStore):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(L.load_prices(batch), store.prices, batch_id)
-        write_batch_partition(L.stock_rows(batch, with_file=True), store.stock, batch_id)
+        # Two sinks read the same micro-batch: keep it for the second read.
+        batch.persist()
+        try:
+            write_batch_partition(L.load_prices(batch), store.prices, batch_id)
+            write_batch_partition(L.stock_rows(batch, with_file=True), store.stock, batch_id)
+        finally:
+            batch.unpersist()
 
     return handle
 
