@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from tablework.jobs.common import feeds, load_time, ordered_drops, run_root
 from tablework.operators.tables import overwrite_touched_partitions, read_table
 from tablework.plans.racing import reports
-from tablework.plans.racing.builds import RacingLayers, processed_lap_times, processed_pit_stops, result_batches
+from tablework.plans.racing.builds import (
+    RacingLayers,
+    processed_lap_times,
+    processed_pit_stops,
+    processed_qualifying,
+    result_batches,
+)
 from tablework.plans.racing.ingest import RacingStore, ingest_feed, read_processed
 from tablework.plans.racing.ingest import ingest_drop as load_drop
 from tablework.plans.racing.presentation import (
@@ -341,3 +347,11 @@ def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
     stops = processed_pit_stops(layers.feed("pit_stops"))
     return reports.pit_stop_summary(stops, layers.races(), layers.drivers())
+
+
+def qualifying_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualifying position against grid and finish for every processed result."""
+    layers = _layers(spark, tables_dir)
+    qualifying = processed_qualifying(layers.feed("qualifying"))
+    results = layers.results(["grid", "position"])
+    return reports.qualifying_vs_result(results, qualifying, layers.races(), layers.drivers())

@@ -175,3 +175,27 @@ def pit_stop_summary(pit_stops: DataFrame, races: DataFrame, drivers: DataFrame)
     return agg.join(r, "race_id").join(d, "driver_id").select(
         "race_id", SEASON, "driver_id", "driver_name", "stops", "total_ms", "mean_ms", "longest_ms"
     )
+
+
+def qualifying_vs_result(
+    results: DataFrame, qualifying: DataFrame, races: DataFrame, drivers: DataFrame
+) -> DataFrame:
+    """Each result with the driver's qualifying position in that race and places gained.
+
+    Qualifying is reduced to one row per (race, driver) before the join, so the
+    join never multiplies results. ``places_gained`` is grid minus finishing
+    position; NULL when either is missing or the car started from the pit lane
+    (grid 0).
+    """
+    q = qualifying.groupBy("race_id", "driver_id").agg(F.min("position").alias("qualifying_position"))
+    gained = F.when((F.col("grid") > 0) & F.col("position").isNotNull(), F.col("grid") - F.col("position"))
+    r = races.select("race_id", SEASON)
+    d = drivers.select("driver_id", F.col("name").alias("driver_name"))
+    return (
+        results.select("race_id", "driver_id", "grid", "position")
+        .join(q, ["race_id", "driver_id"])
+        .join(r, "race_id")
+        .join(d, "driver_id")
+        .select("race_id", SEASON, "driver_id", "driver_name", "qualifying_position", "grid", "position",
+                gained.alias("places_gained"))
+    )

@@ -18,6 +18,7 @@ CASES = [
     (R.feed_rows_per_drop, Q.FEED_ROWS_PER_DROP_SQL),
     (R.fastest_laps, Q.FASTEST_LAPS_SQL),
     (R.pit_stop_summary, Q.PIT_STOP_SUMMARY_SQL),
+    (R.qualifying_vs_result, Q.QUALIFYING_VS_RESULT_SQL),
 ]
 
 
