@@ -19,16 +19,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up if it is unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared checkpoint folder of the session, set up if it is unset.
+
+    The cluster's ``spark.checkpoint.dir`` is used as it is. Without one, the
+    context's checkpoint folder is used, and only when that is unset too is a
+    private folder created and set as the context's checkpoint folder (the
+    configuration key itself cannot change in a running session).
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablework-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tablework-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    # Make RDD-level checkpoint() calls land in the same folder.
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
