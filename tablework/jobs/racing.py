@@ -331,7 +331,7 @@ def overwrite_result_partitions(spark: SparkSession, tables_dir: str) -> DataFra
     cols = ["result_id", "race_id", "driver_id", "position", "points", "file_date"]
     for drop in ordered_drops(spark, source, ["results"]):
         batch = result_batches(read_feed(spark, source, "results", drop)).select(*cols)
-        overwrite_touched_partitions(batch, path, ["race_id"])
+        overwrite_touched_partitions(batch, path, ["race_id"], many_small=True)
     return spark.read.parquet(path).select(*cols)
 
 
