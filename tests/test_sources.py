@@ -81,3 +81,20 @@ def test_path_partition_overwrite_keeps_other_partitions(spark, scratch_dir):
     sinks.overwrite_path_partitions(spark.createDataFrame([(20, 2)], "id int, part int"), path, ["part"])
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("id", "part").collect()) == [(1, 1), (3, 3), (20, 2)]
     assert sinks.move_column_last(df, "id").columns == ["part", "id"]
+
+
+def test_raw_tables_over_delivered_files(spark, scratch_dir):
+    from tablework.plans.catalog import create_layers, register_raw_tables
+    from tablework.sources.feeds import FeedSource
+    from tests.test_racing_loads import _result, _write_drop
+
+    # Made-up delivery folder for the test.
+    root = f"{scratch_dir}/deliveries"
+    _write_drop(f"{root}/2021-03-28", [_result(1, 10, 7, 1, 25.0), _result(2, 11, 7, 2, 18.5)])
+    (raw,) = create_layers(spark, f"{scratch_dir}/layers", "files_case", layers=("raw",))
+    tables = register_raw_tables(spark, raw, FeedSource(root, layout="drops"), "2021-03-28")
+    counts = {t.split(".")[-1]: spark.table(t).count() for t in tables}
+    assert counts == {"circuits": 2, "races": 2, "constructors": 1, "drivers": 2, "results": 2, "pit_stops": 1,
+                      "lap_times": 2, "qualifying": 1}
+    assert spark.table(f"{raw}.drivers").filter("name.surname = 'Solo'").count() == 1
+    assert spark.table(f"{raw}.circuits").filter("lat IS NULL").count() == 1
