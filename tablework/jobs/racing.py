@@ -102,14 +102,20 @@ def ingest_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_fact(spark, tables_dir, "qualifying")
 
 
+def _counts(parts: list[tuple[str, DataFrame]]) -> dict[str, int]:
+    """Row counts of several tables in one Spark job: a union of one-row aggregates."""
+    rows = None
+    for name, df in parts:
+        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        rows = one if rows is None else rows.unionByName(one)
+    return {r["name"]: r["n"] for r in rows.collect()}
+
+
 def drop_report(spark: SparkSession, source, store: RacingStore, file_date: str) -> list[tuple[str, int, int]]:
     """(feed, rows read from the drop, rows of its processed table after it)."""
-    out = []
-    for feed in FEED_ORDER:
-        rows_in = read_feed(spark, source, feed, file_date if FEEDS[feed].fact else None).count()
-        rows_after = read_processed(spark, store, feed).count()
-        out.append((feed, rows_in, rows_after))
-    return out
+    rows_in = _counts([(f, read_feed(spark, source, f, file_date if FEEDS[f].fact else None)) for f in FEED_ORDER])
+    rows_after = _counts([(f, read_processed(spark, store, f)) for f in FEED_ORDER])
+    return [(f, rows_in[f], rows_after[f]) for f in FEED_ORDER]
 
 
 def ingest_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
