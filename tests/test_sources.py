@@ -98,3 +98,16 @@ def test_raw_tables_over_delivered_files(spark, scratch_dir):
                       "lap_times": 2, "qualifying": 1}
     assert spark.table(f"{raw}.drivers").filter("name.surname = 'Solo'").count() == 1
     assert spark.table(f"{raw}.circuits").filter("lat IS NULL").count() == 1
+
+
+def test_one_scan_over_mixed_headers_misaligns_but_grouped_scan_does_not(spark, scratch_dir):
+    # Made-up landed files for the test: the same columns in a different order.
+    folder = f"{scratch_dir}/mixed"
+    os.makedirs(folder)
+    _write(f"{folder}/a.csv", "NOME,QTD\nA,1\n")
+    _write(f"{folder}/b.csv", "QTD,NOME\n2,B\n")
+    paths = [f"{folder}/a.csv", f"{folder}/b.csv"]
+    naive = spark.read.option("header", "true").csv(paths)
+    assert sorted(r["NOME"] for r in naive.collect()) != ["A", "B"]
+    grouped = scan_csv_by_header(spark, paths)
+    assert sorted((r["NOME"], r["QTD"]) for r in grouped.collect()) == [("A", "1"), ("B", "2")]
