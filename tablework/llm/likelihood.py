@@ -223,9 +223,8 @@ def text_scores(docs: DataFrame, held_out: Column, model_file: str, id_col: str
         "word-scores",
     )
     top = scored.filter((F.col("n") > 0) & (F.length("word") <= FREQUENT_CHARS)).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        {bytes(r.word): (r.base, r.fitted, r.given) for r in top.select("word", "base", "fitted", "given").toLocalIterator()}
-    )
+    words, *scores = (column.to_pylist() for column in top.select("word", "base", "fitted", "given").toArrow().columns)
+    frequent = docs.sparkSession.sparkContext.broadcast(dict(zip(words, zip(*scores, strict=True), strict=True)))
     partial = texts.mapInArrow(
         _look_up(frequent),
         "key binary, doc long, held_out boolean, times long, n_tokens long, n_known long, base double, fitted double, given double",
