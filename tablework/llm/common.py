@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,9 @@ from tablework.session import new_run_root
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
+#: Rows that a Python task turns into objects at once, which bounds its memory.
+ROWS_AT_ONCE = 250
+
 #: A group with more than 1/HEAVY_PARTS of all rows is heavy, so at most this many groups are.
 HEAVY_PARTS = 1000
 
@@ -41,6 +47,13 @@ def utf8(column: Column | str) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ROWS_AT_ONCE."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out to as many tasks as shuffles have, however little data they are.
 

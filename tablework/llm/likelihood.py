@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm.common import documents, spread, stored, utf8
+from tablework.llm.common import documents, in_parts, spread, stored, utf8
 from tablework.llm.pieces import SPACE_MARK, Vocabulary, load_vocabulary
 
 #: Words, by frequency, that every executor holds in memory; no longer than FREQUENT_CHARS.
@@ -49,15 +49,16 @@ def _add(a: float, b: float) -> float:
     return a if b == -math.inf else a + math.log1p(math.exp(b - a))
 
 
-def lattice(word: str, scores: dict[str, float], longest: int) -> Edges:
+def lattice(word: str, scores: dict[str, float], reach: dict[str, int]) -> Edges:
     """Edges that end at each position: (start, log probability, piece).
 
-    A character without a piece of its own is spelt by its bytes' pieces.
+    ``reach`` is the length of the longest piece by its first two characters. A
+    character without a piece of its own is spelt by its bytes' pieces.
     """
     text = SPACE_MARK + word
     edges: Edges = [[] for _ in range(len(text) + 1)]
     for start in range(len(text)):
-        for end in range(start + 1, min(start + longest, len(text)) + 1):
+        for end in range(start + 1, min(start + reach.get(text[start : start + 2], 1), len(text)) + 1):
             score = scores.get(text[start:end])
             if score is not None:
                 edges[end].append((start, score, text[start:end]))
@@ -71,10 +72,9 @@ def forward(edges: Edges) -> list[float]:
     """Log probability of each prefix, summed over all its segmentations."""
     alpha = [0.0]
     for into in edges[1:]:
-        total = -math.inf
-        for start, score, _ in into:
-            total = _add(total, alpha[start] + score)
-        alpha.append(total)
+        paths = [alpha[start] + score for start, score, _ in into]
+        best = max(paths, default=-math.inf)
+        alpha.append(best + math.log(sum([math.exp(path - best) for path in paths])) if len(paths) > 1 else best)
     return alpha
 
 
@@ -102,7 +102,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of each batch with their number in training texts, 0 if only others have them."""
     schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
     counts: Counter = Counter()
-    for batch in batches:
+    for batch in in_parts(batches):
         for text, held_out in zip(batch["text"].to_pylist(), batch["held_out"].to_pylist(), strict=True):
             words = text.lower().split()
             counts.update(dict.fromkeys(words, 0) if held_out else words)
@@ -113,12 +113,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _flushed(counts, schema)
 
 
-def _count_pieces(scores: dict[str, float], longest: int) -> Callable:
+def _count_pieces(scores: dict[str, float], reach: dict[str, int]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expected: Counter = Counter()
         for batch in batches:
             for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True):
-                edges = lattice(word.decode("utf-8", "replace"), scores, longest)
+                edges = lattice(word.decode("utf-8", "replace"), scores, reach)
                 for piece, share in expected_pieces(edges, forward(edges)):
                     expected[piece] += n * share
         yield _flushed(expected, pa.schema([("piece", pa.string()), ("n", pa.float64())]))
@@ -129,7 +129,7 @@ def _count_pieces(scores: dict[str, float], longest: int) -> Callable:
 def fit_pieces(words: DataFrame, texts: int, vocabulary: Vocabulary) -> dict[str, float]:
     """The pieces' scores fitted to the training words, one row per piece being collected."""
     prior = piece_scores(vocabulary)
-    run = _count_pieces(prior, vocabulary.longest)
+    run = _count_pieces(prior, vocabulary.reach)
     found = (
         spread(words.filter("n > 0")).mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
     )
@@ -142,14 +142,14 @@ def fit_pieces(words: DataFrame, texts: int, vocabulary: Vocabulary) -> dict[str
     return fitted | {END: math.log(texts + PRIOR_PIECES * END_PRIOR) - total}
 
 
-def _score_words(prior: dict[str, float], fitted: dict[str, float], longest: int) -> Callable:
+def _score_words(prior: dict[str, float], fitted: dict[str, float], reach: dict[str, int]) -> Callable:
     schema = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("fitted", pa.float64()), ("given", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: tuple[list, list] = ([], [])
             for word in batch["word"].to_pylist():
-                edges = lattice(word.decode("utf-8", "replace"), fitted, longest)
+                edges = lattice(word.decode("utf-8", "replace"), fitted, reach)
                 found[0].append(forward(edges)[-1] / LOG10)
                 given = [[(start, prior[piece] if piece else score, piece) for start, score, piece in into] for into in edges]
                 found[1].append(forward(given)[-1] / LOG10)
@@ -169,7 +169,7 @@ def _look_up(frequent) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequent.value
-        for batch in batches:
+        for batch in in_parts(batches):
             rows: list[tuple] = []
             for text, doc, held_out in zip(*(batch[c].to_pylist() for c in ("text", "doc", "held_out")), strict=True):
                 words = Counter(text.lower().split())
@@ -217,7 +217,7 @@ def text_scores(docs: DataFrame, held_out: Column, model_file: str, id_col: str
     prior = piece_scores(vocabulary)
     fitted = fit_pieces(counted, ends, vocabulary)
     scored = stored(
-        spread(counted).mapInArrow(_score_words(prior, fitted, vocabulary.longest), "word binary, n long, fitted double, given double").withColumn(
+        spread(counted).mapInArrow(_score_words(prior, fitted, vocabulary.reach), "word binary, n long, fitted double, given double").withColumn(
             "base", base(F.col("n"))
         ),
         "word-scores",

@@ -24,6 +24,7 @@ class Vocabulary:
     pieces: dict[str, tuple[int, float]]
     byte_pieces: list[tuple[int, float]]
     longest: int
+    reach: dict[str, int]  # length of the longest piece by its first two characters
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -49,4 +50,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     byte_weight = min(weights.values()) / 256
     total = math.log(sum(weights.values()) + 256 * byte_weight)
     pieces = {model.id_to_piece(i): (i, math.log(w) - total) for i, w in weights.items()}
-    return Vocabulary(pieces, [(i, math.log(byte_weight) - total) for i in bytes_at], max(map(len, pieces)))
+    reach: dict[str, int] = {}
+    for piece in pieces:
+        reach[piece[:2]] = max(len(piece), reach.get(piece[:2], 0))
+    return Vocabulary(pieces, [(i, math.log(byte_weight) - total) for i in bytes_at], max(map(len, pieces)), reach)

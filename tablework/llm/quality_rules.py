@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm.common import documents, stored, table, utf8
+from tablework.llm.common import documents, in_parts, stored, table, utf8
 
 #: Most labelled texts that the rules are learned from; a fixed pseudo-random choice.
 LABELLED_ROWS = 20_000
@@ -100,7 +100,7 @@ def _count(text: bytes) -> tuple[int, ...]:
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         counts = np.array([_count(text) for text in batch["text"].to_pylist()], dtype="int64").reshape(-1, len(COUNTS))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c) for c in counts.T)], names=["doc_id", *COUNTS])
 

@@ -18,6 +18,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tablework.llm.common import in_parts
+
 FIELDS = ["record_id", "target_uri", "date", "http_header", "payload"]
 RECORD = [
     ("warc_type", pa.string()),
@@ -104,7 +106,7 @@ def derived_records(record_id: str | None, target_uri: str | None, date: str | N
 
 def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(RECORD)
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = [row for fields in zip(*(batch[f].to_pylist() for f in FIELDS), strict=True) for row in derived_records(*fields)]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
