@@ -17,7 +17,7 @@ from tablework.llm.common import SPACE, documents, join_groups, stored
 
 #: Lines that the rolling hash looks at, and one in how many places it cuts.
 WINDOW = 2
-CUT_EVERY = 4
+CUT_EVERY = 2
 #: Fewest lines with words in a chunk that may be removed.
 MIN_LINES = 2
 
