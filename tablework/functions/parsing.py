@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, digits and an optional point followed by digits.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Day/month/year with one- or two-digit day and month and a four-digit year.
-DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # A time of day written HH:mm:ss.
-TIME_OF_DAY = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIME_OF_DAY = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c) -> Column:

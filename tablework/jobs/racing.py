@@ -34,6 +34,7 @@ from tablework.plans.racing.presentation import (
     load_calculated,
     load_race_results,
     load_standings,
+    read_presentation,
     scored_finishes,
 )
 from tablework.plans.racing.replay import replay
@@ -187,12 +188,12 @@ def _presentation(spark: SparkSession, tables_dir: str, standings=(), calculated
 def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presentation race results after loading every drop in date order."""
     store = _presentation(spark, tables_dir)
-    return read_table(spark, store.presentation("race_results")).select(*RACE_RESULT_COLUMNS)
+    return read_presentation(spark, store, "race_results", RACE_RESULT_COLUMNS)
 
 
 def _standings_job(spark: SparkSession, tables_dir: str, table: str, columns: list[str]) -> DataFrame:
     store = _presentation(spark, tables_dir, standings=(table,))
-    return read_table(spark, store.presentation(table)).select(*columns)
+    return read_presentation(spark, store, table, columns)
 
 
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +220,7 @@ def constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calculated_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audited table of scored top-ten finishes after every drop."""
     store = _presentation(spark, tables_dir, calculated=True)
-    return read_table(spark, store.presentation("calculated_race_results")).select(*CALCULATED_COLUMNS)
+    return read_presentation(spark, store, "calculated_race_results", CALCULATED_COLUMNS)
 
 
 def reconcile_calculated_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -260,5 +260,5 @@ q AS (SELECT raceId, driverId, min(position) AS qualifying_position FROM qualify
 SELECT p.raceId AS race_id, r.year AS race_year, p.driverId AS driver_id,
        d.name.forename || ' ' || d.name.surname AS driver_name, q.qualifying_position, p.grid, p.position,
        CASE WHEN p.grid > 0 AND p.position IS NOT NULL THEN p.grid - p.position END AS places_gained
-FROM processed p JOIN q ON p.raceId = q.raceId AND p.driverId = q.driverId
+FROM processed p LEFT JOIN q ON p.raceId = q.raceId AND p.driverId = q.driverId
 JOIN races r ON p.raceId = r.raceId JOIN drivers d ON p.driverId = d.driverId"""

@@ -33,6 +33,18 @@ def _conform(source: DataFrame, target: DataFrame) -> DataFrame:
     return source.select(cols)
 
 
+def upsert_latest(target: DataFrame, source: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """As ``upsert_all``, but source rows older than the target's row of their key are left out.
+
+    Loading an old delivery again then doesn't undo the corrections of later ones.
+    """
+    held = target.select(*[F.col(k).alias(f"held_{k}") for k in keys], F.col(version).alias("held_version"))
+    newer = F.col("held_version") > F.col(version)
+    for k in keys:
+        newer = newer & (F.col(k) == F.col(f"held_{k}"))
+    return upsert_all(target, source.join(held, newer, "left_anti"), keys)
+
+
 def upsert_all(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace target rows matched on ``keys`` by the source rows; insert the rest.
 

@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.parsing import timestamp_from_parts
-from tablework.operators.changes import first_per_key, one_row_per_key_or_fail
-from tablework.operators.tables import read_table, upsert_into, write_new
+from tablework.operators.changes import first_per_key, one_row_per_key_or_fail, upsert_latest
+from tablework.operators.tables import merge_partitions, read_table, write_new
 from tablework.sources.feeds import FEED_ORDER, FEEDS, FeedSource, read_feed
 
 BUCKET_COLUMN = "race_bucket"
@@ -245,7 +245,14 @@ def ingest_feed(
     batch = rows.withColumn(BUCKET_COLUMN, _bucket(store))
     # Rows sorted by drop inside each file let a later read of one drop skip
     # the row groups of the others.
-    upsert_into(spark, batch, path, FACT_KEYS[feed], [BUCKET_COLUMN], sort_by=["file_date"])
+    merge_partitions(
+        spark,
+        batch,
+        path,
+        [BUCKET_COLUMN],
+        lambda held, new: new if held is None else upsert_latest(held, new, FACT_KEYS[feed], "file_date"),
+        sort_by=["file_date"],
+    )
 
 
 def ingest_drop(

@@ -142,19 +142,10 @@ CALCULATED_UPDATES = ["position", "points", "calculated_points"]
 # ---------------------------------------------------------------- incremental
 
 
-def _season_merge(
-    spark: SparkSession,
-    path: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    sort_by: Sequence[str] = (),
-) -> None:
-    merge_partitions(
-        spark, rows, path, [SEASON], lambda cur, b: b if cur is None else upsert_all(cur, b, keys), sort_by
-    )
-
-
 RESULT_KEY = ["result_id", "race_id"]
+#: False in stored rows that readers don't see. They take the place of rows that a later
+#: drop took away, as overwriting partitions can't empty one.
+PRESENT = "present"
 
 
 def load_race_results(
@@ -174,11 +165,18 @@ def load_race_results(
         now,
         keep=["result_id"],
     )
+    # Every result of the drop replaces its old row, also when a correction leaves it
+    # without a known driver or team: it then stays as a row that isn't present.
+    carried = results.join(read_processed(spark, store, "races").select("race_id", SEASON), "race_id").select(*RESULT_KEY, SEASON, "file_date")
+    batch = carried.join(rows.drop("file_date").withColumn(PRESENT, F.lit(True)), [*RESULT_KEY, SEASON], "left")
+    batch = batch.withColumn(PRESENT, F.coalesce(PRESENT, F.lit(False)))
     path = store.presentation("race_results")
     if file_date is None:
-        write_new(rows, path, [SEASON], sort_by=["file_date"])
+        write_new(batch, path, [SEASON], sort_by=["file_date"])
         return
-    _season_merge(spark, path, rows, RESULT_KEY, sort_by=["file_date"])
+    merge_partitions(
+        spark, batch, path, [SEASON], lambda held, new: new if held is None else upsert_all(held, new, RESULT_KEY), ["file_date"]
+    )
 
 
 def load_standings(spark: SparkSession, store: RacingStore, table: str, file_date: str | None) -> None:
@@ -189,15 +187,17 @@ def load_standings(spark: SparkSession, store: RacingStore, table: str, file_dat
     """
     keys = {"driver_standings": DRIVER_KEYS, "driver_team_standings": DRIVER_TEAM_KEYS,
             "constructor_standings": TEAM_KEYS}[table]
-    race_results = read_table(spark, store.presentation("race_results"))
+    stored = read_table(spark, store.presentation("race_results"))
+    touched = stored if file_date is None else stored.filter(F.col("file_date") == F.lit(file_date))
+    seasons = touched_partitions(touched, [SEASON])
+    ranked = standings(prune_partitions(stored, [SEASON], seasons).filter(PRESENT), keys).withColumn(PRESENT, F.lit(True))
+    # a season that lost its last result keeps one row that isn't present
+    rows = touched.select(SEASON).distinct().join(ranked, SEASON, "left").withColumn(PRESENT, F.coalesce(PRESENT, F.lit(False)))
     path = store.presentation(table)
     if file_date is None:
-        write_new(standings(race_results, keys), path, [SEASON])
+        write_new(rows, path, [SEASON])
         return
-    touched = race_results.filter(F.col("file_date") == F.lit(file_date)).select(SEASON)
-    seasons = touched_partitions(touched, [SEASON])
-    season_rows = prune_partitions(race_results, [SEASON], seasons)
-    merge_partitions(spark, touched, path, [SEASON], lambda _cur, _b: standings(season_rows, keys), values=seasons)
+    merge_partitions(spark, touched, path, [SEASON], lambda _held, _new: rows, values=seasons)
 
 
 def load_calculated(spark: SparkSession, store: RacingStore, file_date: str, now: Column) -> None:
@@ -223,5 +223,6 @@ def load_calculated(spark: SparkSession, store: RacingStore, file_date: str, now
 
 
 def read_presentation(spark: SparkSession, store: RacingStore, table: str, columns: Sequence[str]) -> DataFrame:
-    """A presentation table as users see it (storage-only columns dropped)."""
-    return read_table(spark, store.presentation(table)).select(*columns)
+    """A presentation table as users see it, without storage-only rows and columns."""
+    rows = read_table(spark, store.presentation(table))
+    return (rows.filter(PRESENT) if PRESENT in rows.columns else rows).select(*columns)

@@ -182,6 +182,8 @@ def qualifying_vs_result(
 ) -> DataFrame:
     """Each result with the driver's qualifying position in that race and places gained.
 
+    Results without a qualifying row, as all early seasons', have no qualifying position.
+
     Qualifying is reduced to one row per (race, driver) before the join, so the
     join never multiplies results. ``places_gained`` is grid minus finishing
     position; NULL when either is missing or the car started from the pit lane
@@ -193,7 +195,7 @@ def qualifying_vs_result(
     d = drivers.select("driver_id", F.col("name").alias("driver_name"))
     return (
         results.select("race_id", "driver_id", "grid", "position")
-        .join(q, ["race_id", "driver_id"])
+        .join(q, ["race_id", "driver_id"], "left")
         .join(r, "race_id")
         .join(d, "driver_id")
         .select("race_id", SEASON, "driver_id", "driver_name", "qualifying_position", "grid", "position",

@@ -4,13 +4,13 @@ utilities expressed through the Hadoop client that Spark already carries.
 Jobs that write tables need a folder every executor can reach. On a cluster that
 is the shared folder named by ``spark.checkpoint.dir``; the same folder also
 receives RDD checkpoints. Only when the setting is absent (a laptop or a test
-session) is a private folder created and set. Jobs cut lineage by writing
+session) is a folder under the warehouse used. Jobs cut lineage by writing
 their intermediate tables there, never with local checkpoints.
 """
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,13 +22,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if it is unset.
 
     The cluster's ``spark.checkpoint.dir`` is used as it is. Without one, the
-    context's checkpoint folder is used, and only when that is unset too is a
-    private folder created and set as the context's checkpoint folder (the
-    configuration key itself cannot change in a running session).
+    context's checkpoint folder is used, and only when that is unset too a folder
+    under the warehouse. On a cluster that one must not be on a local disk, where
+    each executor would see its own files only.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablework-checkpoints-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        is_local = warehouse.startswith(("file:", "/")) or ":" not in warehouse
+        if is_local and not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"Set {CHECKPOINT_KEY} to a folder that all executors share; the warehouse {warehouse} is local")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 

@@ -49,8 +49,28 @@ def test_ingested_results_equal_full_build_and_rerun_changes_only_load_time(spar
     cols = [c for c in read_processed(spark, store, "results").columns if c not in ("ingestion_date", "data_source")]
     first = rows_of(read_processed(spark, store, "results"), cols)
     assert first == rows_of(processed_results(read_feed(spark, source, "results")), cols)
-    ingest_feed(spark, source, store, "results", drops[-1], "x")
-    assert rows_of(read_processed(spark, store, "results"), cols) == first
+    for again in (drops[-1], drops[0]):
+        ingest_feed(spark, source, store, "results", again, "x")
+        assert rows_of(read_processed(spark, store, "results"), cols) == first
+
+
+def test_a_result_moved_to_an_unknown_team_leaves_the_race_results(spark, sf001, scratch_dir):
+    tables = f"{scratch_dir}/tables"
+    os.makedirs(tables)
+    for name in os.listdir(sf001):
+        if name != "results.parquet":
+            os.symlink(f"{sf001}/{name}", f"{tables}/{name}")
+    results = spark.read.parquet(f"{sf001}/results.parquet")
+    first = results.filter("file_date = '2021-03-21'")
+    season = spark.read.parquet(f"{sf001}/races.parquet").join(first, "raceId").groupBy("year").count().orderBy("count").first()[0]
+    races = spark.read.parquet(f"{sf001}/races.parquet").filter(F.col("year") == season).select("raceId")
+    # made up: a later delivery files one season's results under a team that doesn't exist
+    moved = first.join(races, "raceId", "left_semi").withColumns({"constructorId": F.lit(-1).cast("long"), "file_date": F.lit("2021-04-18")})
+    results.join(moved.select("resultId"), "resultId", "left_anti").unionByName(first.join(races, "raceId", "left_semi")).unionByName(
+        moved
+    ).write.parquet(f"{tables}/results.parquet")
+    cols = [c for c in R.RACE_RESULT_COLUMNS if c != "created_date"]
+    assert rows_of(R.race_results(spark, tables), cols) == rows_of(RacingLayers(spark, FeedSource(tables)).race_results(), cols)
 
 
 def test_reconcile_counts_per_drop(spark, sf001):

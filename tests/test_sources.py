@@ -1,7 +1,10 @@
 import json
 import os
+from pathlib import Path
 
+import pytest
 
+from tablework.functions.parsing import parse_number
 from tablework.plans.stock import loads as L
 from tablework.sources import sinks
 from tablework.sources.documents import conform_documents, read_documents
@@ -111,3 +114,26 @@ def test_one_scan_over_mixed_headers_misaligns_but_grouped_scan_does_not(spark,
     assert sorted(r["NOME"] for r in naive.collect()) != ["A", "B"]
     grouped = scan_csv_by_header(spark, paths)
     assert sorted((r["NOME"], r["QTD"]) for r in grouped.collect()) == [("A", "1"), ("B", "2")]
+
+
+def test_wide_sheets_keep_all_pairs(spark, scratch_dir):
+    six = ",".join(f"QTD{k},DATA{k}" for k in range(1, 7))
+    files = {
+        "saldo_six.csv": f"NOME,TIPO,{six}\nA,oral," + ",".join(f"{k},0{k}/01/2024" for k in range(1, 7)),
+        "saldo_gap.CSV": "NOME,TIPO,QTD1,DATA1,QTD3,DATA3\nB,oral,7,01/02/2024,9,03/02/2024",
+    }
+    for name, text in files.items():
+        (Path(scratch_dir) / name).write_text(text + "\n")
+    rows = L.load_stock_wide(L.read_landing_folder(spark, scratch_dir)).collect()
+    assert sorted((r.NOME, r.QTD, r.DATA.day) for r in rows) == [*[("A", k, k) for k in range(1, 7)], ("B", 7, 1), ("B", 9, 3)]
+
+
+def test_more_pairs_than_columns_fail(spark):
+    row = spark.createDataFrame([("A", "1", "01/01/2024", 2)], "NOME string, QTD1 string, DATA1 string, n_pairs int")
+    with pytest.raises(Exception, match="has 1 pairs of columns"):
+        L.unpivot_pairs(row, ["NOME"]).collect()
+
+
+def test_a_number_ends_with_its_cell(spark):
+    cells = spark.createDataFrame([("12",), (" 12 ",), ("12\n",)], "c string")
+    assert [r[0] for r in cells.select(parse_number("c")).collect()] == [12.0, 12.0, None]
