@@ -128,6 +128,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     return out.select(*[F.col(f"`{c}`") if c in keys else F.col(f"__row.`{c}`").alias(c) for c in df.columns])
 
 
+def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by ``order_by`` (ties by the other columns)."""
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    packed = F.struct(*[F.col(f"`{c}`") for c in list(order_by) + rest])
+    out = df.groupBy(*keys).agg(F.max(packed).alias("__row"))
+    return out.select(*[F.col(c) if c in keys else F.col(f"__row.`{c}`").alias(c) for c in df.columns])
+
+
 def one_row_per_key_or_fail(df: DataFrame, keys: Sequence[str], what: str = "rows") -> DataFrame:
     """Collapse exact repeats; fail the job if one key holds two different rows.
 

@@ -3,7 +3,7 @@
 The pattern for every incremental load is the same:
 
 1. find the partitions the batch touches (their number is bounded by the
-   partition scheme, so the list is small and is checked before use);
+   partition scheme, however many rows there are);
 2. read only those partitions of the table (static partition pruning);
 3. merge the batch into them with a DataFrame operator;
 4. write the merged partitions with a dynamic partition overwrite: Spark
@@ -26,10 +26,6 @@ from pyspark.sql import functions as F
 from tablework.operators.changes import upsert_all
 from tablework.session import path_exists
 
-# Above this many touched partitions the load rewrites the whole table rather
-# than building a long IN-list; the scheme normally keeps it far below.
-MAX_PRUNED_PARTITIONS = 10_000
-
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -61,17 +57,12 @@ def write_new(
     w.parquet(path)
 
 
-def touched_partitions(batch: DataFrame, partition_by: Sequence[str]) -> list[tuple] | None:
-    """Distinct partition values of a batch, or None when there are too many."""
-    vals = batch.select(*partition_by).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(vals) > MAX_PRUNED_PARTITIONS:
-        return None
-    return [tuple(r) for r in vals]
+def touched_partitions(batch: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
+    """Distinct partition values of a batch: one entry per folder that the load writes."""
+    return [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
 
 
-def prune_partitions(df: DataFrame, partition_by: Sequence[str], values: list[tuple] | None) -> DataFrame:
-    if values is None:
-        return df
+def prune_partitions(df: DataFrame, partition_by: Sequence[str], values: list[tuple]) -> DataFrame:
     if not values:
         return df.limit(0)
     if len(partition_by) == 1:

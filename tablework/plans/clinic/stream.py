@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablework.operators.tables import merge_partitions, read_table, write_new
 from tablework.plans.clinic import clean as C
@@ -61,11 +62,13 @@ def seed_documents(spark: SparkSession, store: ClinicStore, documents: DataFrame
         write_new(_bucketed(documents.select(*DOCUMENT_COLUMNS), store), store.documents, [BUCKET])
 
 
-def read_documents(spark: SparkSession, store: ClinicStore) -> DataFrame:
-    return read_table(spark, store.documents).drop(BUCKET).select(*DOCUMENT_COLUMNS)
+def read_documents(spark: SparkSession, store: ClinicStore, schema: StructType) -> DataFrame:
+    """The stored documents; an empty table with ``schema`` while there are none."""
+    held = read_table(spark, store.documents)
+    return spark.createDataFrame([], schema) if held is None else held.select(*DOCUMENT_COLUMNS)
 
 
-def batch_handler(spark: SparkSession, store: ClinicStore, origin: str, report: str):
+def batch_handler(spark: SparkSession, store: ClinicStore, schema: StructType, origin: str, report: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Rejects, visits and applications all read the same micro-batch.
         batch.persist()
@@ -83,8 +86,7 @@ def batch_handler(spark: SparkSession, store: ClinicStore, origin: str, report:
         touched = _bucketed(visits.select("CPF").unionByName(apps.select("CPF")), store)
 
         def merge(current: DataFrame | None, _touched: DataFrame) -> DataFrame:
-            docs = current.drop(BUCKET) if current is not None else spark.createDataFrame(
-                [], read_documents(spark, store).schema)
+            docs = current.drop(BUCKET) if current is not None else spark.createDataFrame([], schema)
             return _bucketed(fold_rows(docs, visits, apps), store)
 
         merge_partitions(spark, touched, store.documents, [BUCKET], merge)
@@ -103,14 +105,15 @@ def ingest_clinic_files(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Fold every newly landed sheet into the documents; returns the documents."""
+    schema = documents.select(*DOCUMENT_COLUMNS).schema
     seed_documents(spark, store, documents)
     ingest_landing(
         spark,
         landing_dir,
         SHEET_DDL,
-        batch_handler(spark, store, origin, report),
+        batch_handler(spark, store, schema, origin, report),
         store.checkpoint,
         archive_dir=store.archive if archive else None,
         max_files_per_trigger=max_files_per_trigger,
     )
-    return read_documents(spark, store)
+    return read_documents(spark, store, schema)

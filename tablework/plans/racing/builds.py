@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.operators.changes import first_per_key
+from tablework.operators.changes import first_per_key, last_per_key
 from tablework.plans.racing.ingest import (
     LAP_TIME_RENAMES,
     PIT_STOP_RENAMES,
@@ -30,14 +30,6 @@ from tablework.plans.racing.presentation import join_results, scored_finishes
 from tablework.sources.feeds import FeedSource, read_feed
 
 
-def last_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """One row per key: the greatest by ``order_by`` (ties by the other columns)."""
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(f"`{c}`") for c in list(order_by) + rest])
-    out = df.groupBy(*keys).agg(F.max(packed).alias("__row"))
-    return out.select(*[F.col(c) if c in keys else F.col(f"__row.`{c}`").alias(c) for c in df.columns])
-
-
 def _snake(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(s).alias(d) for s, d in renames.items() if s in df.columns], "file_date")
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.parsing import timestamp_from_parts
-from tablework.operators.changes import first_per_key, one_row_per_key_or_fail, upsert_latest
+from tablework.operators.changes import first_per_key, last_per_key, one_row_per_key_or_fail, upsert_latest
 from tablework.operators.tables import merge_partitions, read_table, write_new
 from tablework.sources.feeds import FEED_ORDER, FEEDS, FeedSource, read_feed
 
@@ -166,8 +166,12 @@ def _facts(df: DataFrame, renames: dict[str, str], data_source: str, now: Column
 
 
 def results_batch(df: DataFrame) -> DataFrame:
-    """One row per (raceId, driverId) of a drop: the one with the lowest resultId."""
-    return first_per_key(df.drop("statusId"), ["raceId", "driverId"], ["resultId"])
+    """One row per (raceId, driverId) of a drop: the one with the lowest resultId.
+
+    If that gives one resultId to several drivers of a race, the highest driverId keeps it.
+    """
+    per_driver = first_per_key(df.drop("statusId"), ["raceId", "driverId"], ["resultId"])
+    return last_per_key(per_driver, ["resultId", "raceId"], ["driverId"])
 
 
 def prepare_results(df: DataFrame, data_source: str, now: Column) -> DataFrame:

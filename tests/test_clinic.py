@@ -1,5 +1,6 @@
 import datetime
 import hashlib
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from tablework.jobs import clinic as J
 from tablework.jobs import clinic_sql as Q
 from tablework.plans.clinic import clean as C
 from tablework.plans.clinic import documents as D
+from tablework.plans.clinic.stream import ClinicStore, ingest_clinic_files
 from tests.oracle import assert_matches
 
 CASES = [
@@ -143,3 +145,17 @@ def test_fold_in_ordered_batches_equals_one_fold(spark, odd):
                 for r in df.collect()}
 
     assert norm(step2) == norm(once)
+
+
+def test_stream_starts_without_patients(spark, sf001, scratch_dir):
+    sheets = spark.read.parquet(f"{sf001}/clinic_sheets.parquet")
+    none = spark.read.parquet(f"{sf001}/patients.parquet").limit(0)
+    os.makedirs(f"{scratch_dir}/landing")
+    store = ClinicStore(f"{scratch_dir}/store")
+    assert ingest_clinic_files(spark, f"{scratch_dir}/landing", store, none, archive=False).count() == 0
+    sheets.write.mode("append").parquet(f"{scratch_dir}/landing")
+    got = ingest_clinic_files(spark, f"{scratch_dir}/landing", store, none, archive=False)
+    visits = C.accepted(C.clean_visits(sheets.filter(F.col("sheet") == C.VISIT_SHEET), C.DEFAULT_ORIGIN, " "), "Data_Atendimento")
+    applications = C.accepted(C.clean_applications(sheets.filter(F.col("sheet") == C.APPLICATION_SHEET)), "AGENDAMENTO")
+    want = {r["CPF"] for r in visits.select("CPF").union(applications.select("CPF")).distinct().collect()}
+    assert want and sorted(r["CPF"] for r in got.collect()) == sorted(want)

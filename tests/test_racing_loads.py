@@ -203,3 +203,18 @@ def test_conflicting_pit_stops_in_odd_rows_fail_the_load(spark, odd):
 
     with pytest.raises(Exception, match="two different pit stops share one key"):
         R.ingest_pit_stops(spark, odd).count()
+
+
+def test_one_result_id_for_two_drivers_keeps_one_row(spark, sf001, scratch_dir):
+    results = spark.read.parquet(f"{sf001}/results.parquet").filter("file_date = '2021-03-21'")
+    race, lowest = results.groupBy("raceId").agg(F.min("resultId"), F.count("*").alias("n")).orderBy(F.desc("n"), "raceId").first()[:2]
+    # made up: one race gives all its drivers the same result id
+    shared = F.when(F.col("raceId") == race, F.lit(lowest)).otherwise(F.col("resultId")).cast(results.schema["resultId"].dataType)
+    results.withColumn("resultId", shared).write.parquet(f"{scratch_dir}/tables/results.parquet")
+    source, store = FeedSource(f"{scratch_dir}/tables"), RacingStore(f"{scratch_dir}/wh")
+    ingest_feed(spark, source, store, "results", "2021-03-21", "x")
+    loaded = read_processed(spark, store, "results")
+    cols = [c for c in loaded.columns if c not in ("ingestion_date", "data_source")]
+    assert rows_of(loaded, cols) == rows_of(processed_results(read_feed(spark, source, "results")), cols)
+    last = results.filter(F.col("raceId") == race).agg(F.max("driverId")).first()[0]
+    assert [r["driver_id"] for r in loaded.filter(F.col("race_id") == race).collect()] == [last]
