@@ -134,23 +134,14 @@ def upsert_into(
     )
 
 
-def overwrite_touched_partitions(
-    batch: DataFrame, path: str, partition_by: Sequence[str], many_small: bool = False
-) -> None:
+def overwrite_touched_partitions(batch: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace every partition the batch has rows for; keep the others.
 
-    ``many_small`` suits a partition column with very many values, each small
-    (one folder per race): a rebalance would merge such small data into a few
-    tasks that each write thousands of files in turn, so rows are instead
-    hash-spread over all cores, each value landing in exactly one task.
+    For a partition column with very many values (one folder per race): rows are
+    dealt over as many tasks as shuffles have, each value to one task. A rebalance
+    would merge them into a few tasks that write thousands of files in turn.
     """
-    if many_small:
-        spread = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, *partition_by)
-        (
-            spread.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-        return
-    replace_partitions(batch, path, partition_by)
+    tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batch.repartition(tasks, *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partition_by
+    ).parquet(path)
