@@ -126,3 +126,14 @@ def search_visits_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All visits of the patient with the smallest CPF text among documents."""
     docs = _patients(spark, tables_dir)
     return Rp.search_visits_by_id(docs, docs.select(F.min("CPF")).scalar())
+
+
+def treatment_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rp.treatment_waits(_patients(spark, tables_dir))
+
+
+def merge_duplicate_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient documents after all sheets, one per person however the id was written."""
+    documents = _fold_job(spark, tables_dir, visits=True, applications=True)
+    merged = D.merge_persons(documents, _patients(spark, tables_dir))
+    return _write_read(spark, merged, f"{run_root(spark, 'clinic-persons')}/documents")

@@ -104,3 +104,17 @@ SEARCH_VISITS_BY_DATE_SQL = _SEARCH.format(
 )
 SEARCH_VISITS_BY_NAME_SQL = _SEARCH.format(cond="contains(upper(Nome), upper('an'))")
 SEARCH_VISITS_BY_ID_SQL = _SEARCH.format(cond="cpf = (SELECT min(CPF) FROM patients)")
+
+TREATMENT_WAITS_SQL = """
+WITH indicated AS (
+    SELECT _id, CPF, Nome, Agendamento_Aplicacao AS applications,
+           list_min([CAST(v.Data_Atendimento AS DATE) FOR v IN Atendimento_Inicial
+                     IF starts_with(v.Indicacao, 'SIM') AND v.Data_Atendimento IS NOT NULL]) AS indicated_on
+    FROM patients
+),
+treated AS (
+    SELECT *, (SELECT min(CAST(a.Data AS DATE)) FROM (SELECT unnest(applications) AS a)
+               WHERE starts_with(a.Indicacao, 'SIM') AND CAST(a.Data AS DATE) >= indicated_on) AS treated_on
+    FROM indicated WHERE indicated_on IS NOT NULL
+)
+SELECT _id, CPF, Nome, indicated_on, treated_on, CAST(treated_on - indicated_on AS INTEGER) AS days_waited FROM treated"""

@@ -11,6 +11,7 @@ Every job takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ from tablework.plans.racing.presentation import (
 from tablework.plans.racing.replay import replay
 from tablework.sources.feeds import FEED_ORDER, FEEDS, read_feed
 
+STANDINGS_COLUMNS = ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"]
 DIMENSIONS = ["circuits", "races", "constructors", "drivers"]
 PRESENTATION_FEEDS = ["circuits", "races", "constructors", "drivers", "results"]
 
@@ -199,8 +201,7 @@ def _standings_job(spark: SparkSession, tables_dir: str, table: str, columns: li
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season standings per driver, maintained drop by drop."""
     return _standings_job(
-        spark, tables_dir, "driver_standings",
-        ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"],
+        spark, tables_dir, "driver_standings", STANDINGS_COLUMNS,
     )
 
 
@@ -356,6 +357,61 @@ def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pit_stop_summary(stops, layers.races(), layers.drivers())
 
 
+def lap_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of lap times within races per driver and season (all drops applied)."""
+    layers = _layers(spark, tables_dir)
+    laps = processed_lap_times(layers.feed("lap_times").drop("position", "time"))
+    return reports.lap_time_consistency(laps, layers.races(), layers.drivers())
+
+
+def leaders_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Championship leaders after each round of each season (all drops applied)."""
+    layers = _layers(spark, tables_dir)
+    return reports.leaders_by_round(layers.results(["points", "position"]), layers.races(), layers.drivers())
+
+
+#: Columns of the feeds that refer to another feed's rows.
+REFERENCES = {
+    "races": ["circuitId"],
+    "results": ["raceId", "driverId", "constructorId"],
+    "lap_times": ["raceId", "driverId"],
+    "pit_stops": ["raceId", "driverId"],
+    "qualifying": ["raceId", "driverId", "constructorId"],
+}
+REFERENCED = {"circuitId": "circuits", "raceId": "races", "driverId": "drivers", "constructorId": "constructors"}
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that a feed names but their own table lacks, with the number of rows."""
+    source = feeds(tables_dir)
+    used = [reports.reference_counts(read_feed(spark, source, f), f, columns) for f, columns in REFERENCES.items()]
+    known = [read_feed(spark, source, f).select(F.lit(c).alias("column_name"), F.col(c).alias("id")) for c, f in REFERENCED.items()]
+    return reduce(DataFrame.unionByName, used).join(reduce(DataFrame.unionByName, known), ["column_name", "id"], "left_anti").select(
+        "feed", "column_name", "id", "rows"
+    )
+
+
+def standings_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver standings that each delivery after the first has changed.
+
+    The standings are kept as they were after each drop: one row per driver and season.
+    """
+    source = feeds(tables_dir)
+    store = _store(spark, "standings-changes")
+    before, changes = None, []
+    for i, drop in enumerate(ordered_drops(spark, source, ["results"])):
+        load_dimensions_and_results(spark, source, store, drop, first=(i == 0))
+        load_race_results(spark, store, drop, load_time())
+        load_standings(spark, store, "driver_standings", drop)
+        path = f"{run_root(spark, 'standings')}/{drop}"
+        read_presentation(spark, store, "driver_standings", STANDINGS_COLUMNS).write.parquet(path)
+        after = spark.read.parquet(path)
+        compared = reports.standings_changes(after if before is None else before, after)
+        changes.append(compared.select(F.lit(drop).alias("file_date"), "*"))
+        before = after
+    return reduce(DataFrame.unionByName, changes)
+
+
 def qualifying_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Qualifying position against grid and finish for every processed result."""
     layers = _layers(spark, tables_dir)

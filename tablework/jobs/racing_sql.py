@@ -262,3 +262,63 @@ SELECT p.raceId AS race_id, r.year AS race_year, p.driverId AS driver_id,
        CASE WHEN p.grid > 0 AND p.position IS NOT NULL THEN p.grid - p.position END AS places_gained
 FROM processed p LEFT JOIN q ON p.raceId = q.raceId AND p.driverId = q.driverId
 JOIN races r ON p.raceId = r.raceId JOIN drivers d ON p.driverId = d.driverId"""
+
+LAP_TIME_CONSISTENCY_SQL = "WITH " + _latest_fact_cte("lap_times", "raceId, driverId, lap") + """,
+laps AS (
+    SELECT r.year AS race_year, l.driverId AS driver_id, l.raceId, l.milliseconds,
+           avg(l.milliseconds) OVER (PARTITION BY l.raceId, l.driverId) AS mean
+    FROM lap_times_processed l JOIN races r ON l.raceId = r.raceId WHERE l.milliseconds IS NOT NULL
+)
+SELECT race_year, driver_id, any_value(d.name.forename || ' ' || d.name.surname) AS driver_name,
+       count(DISTINCT l.raceId) AS races, count(*) AS laps,
+       CASE WHEN count(*) > count(DISTINCT l.raceId)
+            THEN sqrt(sum((milliseconds - mean) ** 2) / (count(*) - count(DISTINCT l.raceId))) END AS lap_spread
+FROM laps l LEFT JOIN drivers d ON l.driver_id = d.driverId GROUP BY race_year, driver_id"""
+
+LEADERS_BY_ROUND_SQL = "WITH " + PROCESSED_RESULTS_CTE + """,
+seasons AS (SELECT r.year, r.round, p.driverId, p.points, p.position FROM processed p JOIN races r ON p.raceId = r.raceId),
+totals AS (
+    SELECT n.year, n.round, s.driverId, sum(s.points) AS points, count(*) FILTER (WHERE s.position = 1) AS wins
+    FROM (SELECT DISTINCT year, round FROM seasons) n JOIN seasons s ON s.year = n.year AND s.round <= n.round
+    GROUP BY n.year, n.round, s.driverId
+),
+ranked AS (SELECT *, rank() OVER (PARTITION BY year, round ORDER BY points DESC, wins DESC) AS place FROM totals)
+SELECT t.year AS race_year, t.round, t.driverId AS driver_id, d.name.forename || ' ' || d.name.surname AS driver_name,
+       t.points AS total_points, t.wins
+FROM ranked t LEFT JOIN drivers d ON t.driverId = d.driverId WHERE place = 1"""
+
+ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{column}' AS column_name, {column} AS id, count(*) AS rows FROM {feed} "
+    f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {known} WHERE {column} IS NOT NULL) GROUP BY {column}"
+    for feed, column, known in [
+        ("races", "circuitId", "circuits"),
+        *[(f, c, t) for f in ("results", "qualifying", "lap_times", "pit_stops")
+          for c, t in (("raceId", "races"), ("driverId", "drivers"), ("constructorId", "constructors"))
+          if c != "constructorId" or f in ("results", "qualifying")],
+    ]
+)
+
+STANDINGS_CHANGES_SQL = "WITH " + PROCESSED_RESULTS_CTE + """,
+drops AS (SELECT file_date AS upto, row_number() OVER (ORDER BY file_date) AS i FROM (SELECT DISTINCT file_date FROM results)),
+states AS (
+    SELECT * FROM (SELECT b.*, i, row_number() OVER (PARTITION BY i, resultId, raceId ORDER BY b.file_date DESC) AS rn
+                   FROM batch b JOIN drops ON b.file_date <= upto) WHERE rn = 1
+),
+standing AS (
+    SELECT i, r.year AS race_year, d.name.forename || ' ' || d.name.surname AS driver_name, d.nationality AS driver_nationality,
+           CAST(sum(s.points) AS DOUBLE) AS points, count(*) FILTER (WHERE s.position = 1) AS wins
+    FROM states s JOIN races r ON s.raceId = r.raceId JOIN circuits c ON r.circuitId = c.circuitId
+    JOIN drivers d ON s.driverId = d.driverId JOIN constructors k ON s.constructorId = k.constructorId GROUP BY 1, 2, 3, 4
+),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY i, race_year ORDER BY points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank FROM standing),
+compared AS (
+    SELECT coalesce(a.i, b.i + 1) AS i, coalesce(a.race_year, b.race_year) AS race_year,
+           coalesce(a.driver_name, b.driver_name) AS driver_name, coalesce(a.driver_nationality, b.driver_nationality) AS driver_nationality,
+           b.points AS points_before, a.points AS points_after, b.wins AS wins_before, a.wins AS wins_after,
+           b.rank AS rank_before, a.rank AS rank_after
+    FROM ranked a FULL JOIN ranked b ON a.i = b.i + 1 AND a.race_year = b.race_year
+     AND a.driver_name IS NOT DISTINCT FROM b.driver_name AND a.driver_nationality IS NOT DISTINCT FROM b.driver_nationality
+)
+SELECT upto AS file_date, compared.* EXCLUDE (i) FROM compared JOIN drops USING (i)
+WHERE i > 1 AND (points_before IS DISTINCT FROM points_after OR wins_before IS DISTINCT FROM wins_after
+                 OR rank_before IS DISTINCT FROM rank_after)"""

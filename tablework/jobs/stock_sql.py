@@ -74,3 +74,15 @@ LOADED_PRICE_DATES_SQL = "WITH " + PRICES_CTE + """
 SELECT DISTINCT DATA FROM prices
 WHERE DATA IS NOT NULL AND strftime(DATA, '%Y-%m') = (SELECT strftime(max(DATA), '%Y-%m') FROM prices)
 ORDER BY DATA"""
+
+STOCK_RUN_OUT_SQL = "WITH " + STOCK_CTE + """,
+levels AS (
+    SELECT NOME, DATA, sum(QTD) AS level FROM stock WHERE trim(NOME) <> '' AND DATA IS NOT NULL AND QTD >= 0 GROUP BY NOME, DATA
+),
+falls AS (SELECT *, greatest(lag(level) OVER (PARTITION BY NOME ORDER BY DATA) - level, 0) AS used FROM levels),
+items AS (
+    SELECT NOME, max(DATA) AS last_date, arg_max(level, DATA) AS quantity,
+           sum(used) / nullif(date_diff('day', min(DATA), max(DATA)), 0) AS daily_use
+    FROM falls GROUP BY NOME
+)
+SELECT *, quantity / nullif(daily_use, 0) AS days_left FROM items"""

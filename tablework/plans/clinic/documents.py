@@ -197,3 +197,33 @@ def visits_table(documents: DataFrame) -> DataFrame:
 def applications_table(documents: DataFrame) -> DataFrame:
     a = documents.select(F.col("_id").alias("id"), "Nome", F.explode("Agendamento_Aplicacao").alias("a"))
     return a.select("id", "Nome", "a.Medicamento", "a.Indicacao", "a.Data", "a.OBS")
+
+
+# -------------------------------------------------------------------- persons
+
+
+def person_id(cpf: str = "CPF") -> Column:
+    """The digits of a person id, with leading zeros to 11; ids without or with more digits stay."""
+    digits = F.regexp_replace(cpf, "[^0-9]", "")
+    return F.when(F.length(digits).between(1, 11), F.lpad(digits, 11, "0")).otherwise(F.col(cpf))
+
+
+def merge_persons(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """One document per person, with the elements of all that were filed under their id.
+
+    The header comes from one document: of those in ``stored`` that with the lowest
+    ``_id``, else of all. ``documents`` counts the merged ones.
+    """
+    old = stored.select("_id").distinct().withColumn("is_old", F.lit(True))
+    header = ["_id", "Nome", "Processo_Judicial", "Medicamento", "Origem"]
+    first = F.min(F.struct(F.col("is_old").isNull().alias("is_new"), *header))
+
+    def merged(name: str) -> Column:
+        return F.when(F.count(name) > 0, F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+
+    persons = documents.join(old, "_id", "left").groupBy(person_id().alias("CPF")).agg(
+        first.alias("first"), merged("Atendimento_Inicial"), merged("Agendamento_Aplicacao"), F.count(F.lit(1)).alias("documents")
+    )
+    return persons.select("CPF", *[F.col(f"first.{c}") for c in header], "Atendimento_Inicial", "Agendamento_Aplicacao", "documents").select(
+        *DOCUMENT_COLUMNS, "documents"
+    )

@@ -83,3 +83,25 @@ def search_visits_by_id(documents: DataFrame, cpf: Column | str) -> DataFrame:
     """All visits of the document whose CPF equals ``cpf`` exactly."""
     c = F.lit(cpf) if isinstance(cpf, str) else cpf
     return _sorted(_search_rows(documents).filter(F.col("cpf") == c))
+
+
+def treatment_waits(documents: DataFrame) -> DataFrame:
+    """Days from a patient's first indication to the first application since then.
+
+    Patients without a dated indication are left out; those still waiting have NULL.
+    """
+
+    def first_day(elements: str, date_col: str, since: Column | None = None) -> Column:
+        def counts(e: Column) -> Column:
+            hit = e["Indicacao"].startswith("SIM") & e[date_col].isNotNull()
+            return hit if since is None else hit & (F.to_date(e[date_col]) >= since)
+
+        return F.array_min(F.transform(F.filter(elements, counts), lambda e: F.to_date(e[date_col])))
+
+    indicated = documents.withColumn("indicated_on", first_day("Atendimento_Inicial", "Data_Atendimento")).filter(
+        F.col("indicated_on").isNotNull()
+    )
+    treated = indicated.withColumn("treated_on", first_day("Agendamento_Aplicacao", "Data", F.col("indicated_on")))
+    return treated.select(
+        "_id", "CPF", "Nome", "indicated_on", "treated_on", F.date_diff("treated_on", "indicated_on").alias("days_waited")
+    )

@@ -201,3 +201,73 @@ def qualifying_vs_result(
         .select("race_id", SEASON, "driver_id", "driver_name", "qualifying_position", "grid", "position",
                 gained.alias("places_gained"))
     )
+
+
+def lap_time_consistency(lap_times: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per season and driver, the spread of lap times around the mean of each race.
+
+    Laps are reduced to their count and squared deviations per race first, so only
+    one row per (race, driver) meets the races. ``lap_spread`` is NULL when every
+    race has a single lap.
+    """
+    per_race = lap_times.filter(F.col("milliseconds").isNotNull()).groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("n"), F.var_pop("milliseconds").alias("variance")
+    )
+    spread = F.sqrt(F.sum(F.col("variance") * F.col("n")) / (F.sum("n") - F.count(F.lit(1))))
+    seasons = per_race.join(races.select("race_id", SEASON), "race_id").groupBy(SEASON, "driver_id").agg(
+        F.count(F.lit(1)).alias("races"),
+        F.sum("n").alias("laps"),
+        F.when(F.sum("n") > F.count(F.lit(1)), spread).alias("lap_spread"),
+    )
+    d = drivers.select("driver_id", F.col("name").alias("driver_name"))
+    return seasons.join(d, "driver_id", "left").select(SEASON, "driver_id", "driver_name", "races", "laps", "lap_spread")
+
+
+def leaders_by_round(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Who leads the championship after each round, by points and then by wins.
+
+    A driver's totals hold from a round they raced in until their next one. Points
+    are never negative, so the leading totals of a season only rise and are a running
+    maximum; joining on them finds the leaders, also those who missed the round,
+    without a row for every driver and round.
+    """
+    by_round = (
+        results.join(races.select("race_id", SEASON, "round"), "race_id")
+        .groupBy(SEASON, "round", "driver_id")
+        .agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"), F.count_if(F.col("position") == 1).alias("won"))
+    )
+    own = Window.partitionBy(SEASON, "driver_id").orderBy("round")
+    totals = by_round.select(
+        SEASON, "driver_id", F.col("round").alias("since"), F.lead("round").over(own).alias("until"),
+        F.sum("points").over(own).alias("total_points"), F.sum("won").over(own).alias("wins"),
+    )
+    best = totals.groupBy(SEASON, F.col("since").alias("round")).agg(F.max(F.struct("total_points", "wins")).alias("best"))
+    so_far = F.max("best").over(Window.partitionBy(SEASON).orderBy("round"))
+    leading = best.select(SEASON, "round", so_far.alias("best")).select(SEASON, "round", "best.*")
+    leaders = leading.join(totals, [SEASON, "total_points", "wins"]).filter(
+        (F.col("round") >= F.col("since")) & (F.col("until").isNull() | (F.col("round") < F.col("until")))
+    )
+    d = drivers.select("driver_id", F.col("name").alias("driver_name"))
+    return leaders.join(d, "driver_id", "left").select(SEASON, "round", "driver_id", "driver_name", "total_points", "wins")
+
+
+def reference_counts(feed: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Rows of a feed per id in each of its reference columns, in one scan."""
+    ids = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("id")) for c in columns])
+    rows = feed.select(F.inline(ids)).filter(F.col("id").isNotNull())
+    return rows.groupBy(F.lit(name).alias("feed"), "column_name", "id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def standings_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Driver standings that differ between two states, or stand in one of them only."""
+    keys = [SEASON, "driver_name", "driver_nationality"]
+    values = {"total_points": "points", "wins": "wins", "rank": "rank"}
+    b, a = before.alias("b"), after.alias("a")
+    same_key = [F.col(f"b.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys]
+    same = F.lit(True)
+    for v in values:
+        same &= F.col(f"b.{v}").eqNullSafe(F.col(f"a.{v}"))
+    return b.join(a, same_key, "full").filter(~same).select(
+        *[F.coalesce(f"a.{k}", f"b.{k}").alias(k) for k in keys],
+        *[F.col(f"{side}.{v}").alias(f"{short}_{when}") for v, short in values.items() for side, when in (("b", "before"), ("a", "after"))],
+    )

@@ -26,6 +26,7 @@ CASES = [
     (J.search_visits_by_date, Q.SEARCH_VISITS_BY_DATE_SQL),
     (J.search_visits_by_name, Q.SEARCH_VISITS_BY_NAME_SQL),
     (J.search_visits_by_id, Q.SEARCH_VISITS_BY_ID_SQL),
+    (J.treatment_waits, Q.TREATMENT_WAITS_SQL),
 ]
 
 
@@ -159,3 +160,30 @@ def test_stream_starts_without_patients(spark, sf001, scratch_dir):
     applications = C.accepted(C.clean_applications(sheets.filter(F.col("sheet") == C.APPLICATION_SHEET)), "AGENDAMENTO")
     want = {r["CPF"] for r in visits.select("CPF").union(applications.select("CPF")).distinct().collect()}
     assert want and sorted(r["CPF"] for r in got.collect()) == sorted(want)
+
+
+def test_merge_persons_joins_differently_written_ids(spark):
+    # Made-up documents for the test: one person under three spellings, two stored; one id without digits.
+    visit = "struct<Medicamento:string>"
+    docs = spark.createDataFrame(
+        [("c", "New", "123.456.789-01", [("x",), ("y",)], None), ("b", "Old", "12345678901", [("x",)], None),
+         ("a", "Newer", "12345678901 ", None, None), ("d", "Short", "42", None, None), ("e", "None", "n/a", [], None)],
+        f"_id string, Nome string, CPF string, Atendimento_Inicial array<{visit}>, Agendamento_Aplicacao array<{visit}>",
+    ).selectExpr("*", "'p' AS Processo_Judicial", "'m' AS Medicamento", "'o' AS Origem")
+    merged = D.merge_persons(docs, docs.filter("_id in ('b', 'c')"))
+    got = {r["CPF"]: (r["_id"], r["Nome"], r["documents"], r["Atendimento_Inicial"] and sorted(v[0] for v in r["Atendimento_Inicial"]))
+           for r in merged.collect()}
+    assert got == {"12345678901": ("b", "Old", 3, ["x", "y"]), "00000000042": ("d", "Short", 1, None), "n/a": ("e", "None", 1, [])}
+    again = D.merge_persons(merged, docs)
+    assert again.count() == 3 and again.filter("documents > 1").isEmpty()
+
+
+def test_merged_patients_keep_every_person_and_element(spark, sf001):
+    merged = J.merge_duplicate_patients(spark, sf001)
+    folded = J._fold_job(spark, sf001, visits=True, applications=True)
+    assert merged.select(F.sum("documents")).collect()[0][0] == folded.count()
+    assert merged.count() == folded.select(D.person_id()).distinct().count() < folded.count()
+    for name in ("Atendimento_Inicial", "Agendamento_Aplicacao"):
+        want = folded.select(D.person_id().alias("CPF"), F.explode(name).alias("e")).distinct()
+        got = merged.select("CPF", F.explode(name).alias("e"))
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

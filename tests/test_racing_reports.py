@@ -19,6 +19,10 @@ CASES = [
     (R.fastest_laps, Q.FASTEST_LAPS_SQL),
     (R.pit_stop_summary, Q.PIT_STOP_SUMMARY_SQL),
     (R.qualifying_vs_result, Q.QUALIFYING_VS_RESULT_SQL),
+    (R.lap_time_consistency, Q.LAP_TIME_CONSISTENCY_SQL),
+    (R.leaders_by_round, Q.LEADERS_BY_ROUND_SQL),
+    (R.orphan_references, Q.ORPHAN_REFERENCES_SQL),
+    (R.standings_changes, Q.STANDINGS_CHANGES_SQL),
 ]
 
 
@@ -79,3 +83,44 @@ def test_top_ten_scoring_truncates_points_and_drops_unplaced(spark):
     got = sorted((r["driver_id"], r["points"], r["calculated_points"])
                  for r in scored_finishes(results, races, drivers, teams).collect())
     assert got == [(7, 1, 10), (8, 0, 1)]
+
+
+def test_leaders_include_ties_and_those_who_miss_a_round(spark):
+    from tablework.plans.racing.reports import leaders_by_round
+
+    # Made-up results for the test: A leads, sits out round 2, is caught by B in round 3 and has fewer wins in 4.
+    results = spark.createDataFrame(
+        [(1, 1, 10.0, 1), (1, 2, 6.0, 2), (2, 2, 2.0, 5), (3, 2, 2.0, 5), (3, 3, None, None), (4, 2, 10.0, 1), (4, 1, 10.0, 2)],
+        "race_id bigint, driver_id bigint, points double, position int")
+    races = spark.createDataFrame([(i, 2020, i) for i in range(1, 5)], "race_id bigint, race_year int, round int")
+    drivers = spark.createDataFrame([(1, "A")], "driver_id bigint, name string")
+    got = sorted((r["round"], r["driver_id"], r["driver_name"], r["total_points"], r["wins"])
+                 for r in leaders_by_round(results, races, drivers).collect())
+    assert got == [(1, 1, "A", 10.0, 1), (2, 1, "A", 10.0, 1), (3, 1, "A", 10.0, 1),
+                   (4, 1, "A", 20.0, 1), (4, 2, None, 20.0, 1)]
+
+
+def test_lap_spread_is_within_races(spark):
+    from tablework.plans.racing.reports import lap_time_consistency
+
+    # Made-up laps for the test: slow and fast races, each driven steadily within 10 ms of its mean.
+    laps = spark.createDataFrame(
+        [(1, 1, 90), (1, 1, 110), (2, 1, 990), (2, 1, 1010), (1, 2, 50), (1, 2, None)],
+        "race_id bigint, driver_id bigint, milliseconds int")
+    races = spark.createDataFrame([(1, 2020), (2, 2020)], "race_id bigint, race_year int")
+    drivers = spark.createDataFrame([(1, "A")], "driver_id bigint, name string")
+    got = {r["driver_id"]: (r["driver_name"], r["races"], r["laps"], r["lap_spread"] and round(r["lap_spread"], 6))
+           for r in lap_time_consistency(laps, races, drivers).collect()}
+    assert got == {1: ("A", 2, 4, round(200 ** 0.5, 6)), 2: (None, 1, 1, None)}
+
+
+def test_standings_changes_list_new_gone_and_changed_rows(spark):
+    from tablework.plans.racing.reports import standings_changes
+
+    # Made-up standings for the test, one driver without a name.
+    schema = "race_year int, driver_name string, driver_nationality string, total_points double, wins bigint, rank int"
+    before = spark.createDataFrame([(2020, None, "x", 9.0, 1, 1), (2020, "B", "x", 5.0, 0, 2), (2020, "C", "x", 1.0, 0, 3)], schema)
+    after = spark.createDataFrame([(2020, None, "x", 9.0, 1, 1), (2020, "B", "x", 6.0, 0, 2), (2020, "D", None, 1.0, 0, 3)], schema)
+    got = {r["driver_name"]: (r["points_before"], r["points_after"], r["rank_before"], r["rank_after"])
+           for r in standings_changes(before, after).collect()}
+    assert got == {"B": (5.0, 6.0, 2, 2), "C": (1.0, None, 3, None), "D": (None, 1.0, None, 3)}

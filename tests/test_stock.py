@@ -18,6 +18,7 @@ CASES = [
     (J.stock_value_over_time, Q.STOCK_VALUE_OVER_TIME_SQL),
     (J.stock_quantity_by_type, Q.STOCK_QUANTITY_BY_TYPE_SQL),
     (J.loaded_price_dates, Q.LOADED_PRICE_DATES_SQL),
+    (J.stock_run_out, Q.STOCK_RUN_OUT_SQL),
 ]
 
 
@@ -75,3 +76,12 @@ def test_duplicate_price_counts_twice(spark):
     assert [r["valor"] for r in Rp.stock_value_over_time(stock, prices).collect()] == [14.0]
     assert len(Rp.stock_item_history(stock, prices, "A").collect()) == 2
     assert sorted(str(r["DATA"]) for r in prices.collect()) == ["2024-02-01", "2024-02-01", "None"]
+
+
+def test_stock_run_out_counts_falls_as_use(spark):
+    # Made-up counts for the test: A falls by 4, is refilled and falls by 6 within ten days; B is counted once.
+    rows = [("A", 10.0, "2024-01-01"), ("A", 6.0, "2024-01-03"), ("A", 20.0, "2024-01-05"), ("A", 10.0, "2024-01-11"),
+            ("A", 4.0, "2024-01-11"), ("A", -3.0, "2024-01-20"), ("B", 5.0, "2024-01-01"), (" ", 5.0, "2024-01-01"), ("B", 5.0, None)]
+    stock = spark.createDataFrame(rows, "NOME string, QTD double, d string").selectExpr("NOME", "QTD", "to_date(d) AS DATA")
+    got = {r["NOME"]: (str(r["last_date"]), r["quantity"], r["daily_use"], r["days_left"]) for r in Rp.stock_run_out(stock).collect()}
+    assert got == {"A": ("2024-01-11", 14.0, 1.0, 14.0), "B": ("2024-01-01", 5.0, None, None)}
