@@ -3,8 +3,9 @@
 Layout under the table folder:
 
 * ``data/version=<n>/``: the rows of state ``n``, as Parquet;
-* ``history/``: one row per state (version, saved_at, operation, rows, and the
-  time it was discarded, if it was).
+* ``history/``: one row per state (version, saved_at, operation, rows), and another
+  with the time it was discarded, if it was. Rows are only ever added, so an
+  interrupted write loses nothing.
 
 Reading a state is a partition-pruned scan of one ``version`` folder. Saves
 write the whole new state, so versioning suits dimension-sized tables and
@@ -61,7 +62,8 @@ class VersionedTable:
         """Every state with its save time, operation and row count."""
         if not path_exists(self.spark, self.history_path):
             return self.spark.createDataFrame([], HISTORY_DDL)
-        return self.spark.read.schema(HISTORY_DDL).parquet(self.history_path)
+        rows = self.spark.read.schema(HISTORY_DDL).parquet(self.history_path)
+        return rows.groupBy("version", "saved_at", "operation", "rows").agg(F.max("discarded_at").alias("discarded_at"))
 
     def _entries(self) -> list:
         return sorted(self.history().collect(), key=lambda r: r["version"])
@@ -148,14 +150,10 @@ class VersionedTable:
         ]
         if doomed:
             marks = self.spark.createDataFrame(
-                [(r["version"], r["saved_at"], r["operation"], r["rows"], now if r["version"] in doomed else
-                  r["discarded_at"]) for r in entries],
+                [(r["version"], r["saved_at"], r["operation"], r["rows"], now) for r in entries if r["version"] in doomed],
                 HISTORY_DDL,
             )
-            stage = f"{self.history_path}__next"
-            marks.coalesce(1).write.mode("overwrite").parquet(stage)
-            self.spark.read.parquet(stage).coalesce(1).write.mode("overwrite").parquet(self.history_path)
-            remove_own_folder(self.spark, stage)
+            marks.coalesce(1).write.mode("append").parquet(self.history_path)
             for v in doomed:
                 if v in self._written:
                     remove_own_folder(self.spark, f"{self.data_path}/{VERSION}={v}")

@@ -85,3 +85,16 @@ def test_stock_run_out_counts_falls_as_use(spark):
     stock = spark.createDataFrame(rows, "NOME string, QTD double, d string").selectExpr("NOME", "QTD", "to_date(d) AS DATA")
     got = {r["NOME"]: (str(r["last_date"]), r["quantity"], r["daily_use"], r["days_left"]) for r in Rp.stock_run_out(stock).collect()}
     assert got == {"A": ("2024-01-11", 14.0, 1.0, 14.0), "B": ("2024-01-01", 5.0, None, None)}
+
+
+def test_stock_sheets_find_cells_by_their_own_header(spark):
+    from tablework.plans.stock.sheets import sheet_cells, sheet_counts, sheet_prices
+
+    # Made-up lines for the test: pairs 1 and 3 in any order, a quoted comma, a repeated row, a short line, a price list.
+    lines = [("saldo_a.csv", 1, "DATA3,NOME,QTD3,LOCAL,TIPO,QTD1,DATA1"), ("saldo_a.csv", 2, '01/02/2024,"A, ""x""",-2.7,z,oral,5,'),
+             ("saldo_a.csv", 2, '01/02/2024,"A, ""x""",-2.7,z,oral,5,'), ("saldo_a.csv", 3, ""), ("contagem_b.CSV", 1, "NOME,DATA,QTD"),
+             ("contagem_b.CSV", 2, "B,03/02/2024,1.5"), ("contagem_b.CSV", 3, "C"), ("valor_c.csv", 1, "valor_unidade,NOME,DATA"), ("valor_c.csv", 2, "2.5,B,03/02/2024")]
+    cells = sheet_cells(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    got = sorted((r["NOME"], r["QTD"], str(r["DATA"]), r["TIPO"]) for r in sheet_counts(cells).collect())
+    assert got == [('A, "x"', -2.0, "2024-02-01", "oral"), ('A, "x"', 5.0, "None", "oral"), ("B", 1.5, "2024-02-03", None), ("C", None, "None", None)]
+    assert [(r["NOME"], str(r["DATA"]), r["valor_unidade"]) for r in sheet_prices(cells).collect()] == [("B", "2024-02-03", 2.5)]
