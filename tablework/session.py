@@ -54,6 +54,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under a path."""
+    fs, p = _fs_and_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p) if entry.isDirectory()]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that the calling job created in this run."""
     fs, p = _fs_and_path(spark, path)

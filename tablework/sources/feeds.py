@@ -14,11 +14,14 @@ Schemas are declared, never inferred: a field that does not parse becomes NULL.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.session import folder_names
+
 DROP_COLUMN = "file_date"
 
 
@@ -151,10 +154,12 @@ def read_feed(spark: SparkSession, source: FeedSource, feed: str, file_date: str
 def drop_dates(spark: SparkSession, source: FeedSource, feeds: list[str] | None = None) -> DataFrame:
     """Distinct delivery dates present in the given fact feeds (all by default).
 
-    Only the ``file_date`` column is read, and the distinct is combined map-side.
+    Of tables only the ``file_date`` column is read, and the distinct is combined
+    map-side. Delivered folders are named after their date; other folders are no deliveries.
     """
-    if source.layout != "tables":
-        raise ValueError("drop dates are listed from the tables layout")
+    if source.layout == "drops":
+        dates = [(name,) for name in folder_names(spark, source.root) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name)]
+        return spark.createDataFrame(dates, f"{DROP_COLUMN} string")
     parts = [
         spark.read.schema(f"{DROP_COLUMN} STRING").parquet(source.table_path(FEEDS[n])).select(DROP_COLUMN)
         for n in (feeds or FACT_FEEDS)

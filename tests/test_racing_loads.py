@@ -192,6 +192,23 @@ def test_interrupted_replay_ends_like_one_run(spark, sf001, scratch_dir):
         assert rows_of(a, cols) == rows_of(b, cols), feed
 
 
+def test_new_delivered_folders_are_loaded_into_the_same_store(spark, scratch_dir):
+    from tablework.plans.racing.replay import replay
+
+    # Made-up delivery folders for the test; the second arrives after the first was loaded.
+    root = f"{scratch_dir}/deliveries"
+    source, store = FeedSource(root, layout="drops"), RacingStore(f"{scratch_dir}/wh")
+    _write_drop(f"{root}/2021-03-28", [_result(1, 10, 7, 1, 25.0)])
+    os.makedirs(f"{root}/notes")
+    assert {r["file_date"] for r in replay(spark, source, store).collect()} == {"2021-03-28"}
+    loaded_at = read_processed(spark, store, "results").first()["ingestion_date"]
+    assert replay(spark, source, store).count() == 8
+    assert read_processed(spark, store, "results").first()["ingestion_date"] == loaded_at
+    _write_drop(f"{root}/2021-04-18", [_result(2, 11, 7, 1, 18.0)])
+    log = {(r["file_date"], r["feed"]): r["rows_after"] for r in replay(spark, source, store).collect()}
+    assert len(log) == 16 and log["2021-03-28", "results"] == 1 and log["2021-04-18", "results"] == 2
+
+
 def test_drop_report_replay_log_and_reconciliation_match_sql(spark, sf001, odd):
     assert_matches(R.ingest_drop(spark, sf001), sf001, Q.INGEST_DROP_SQL)
     assert_matches(R.replay_drops(spark, sf001), sf001, Q.REPLAY_DROPS_SQL)
