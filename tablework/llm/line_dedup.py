@@ -1,9 +1,10 @@
 """Remove passages that repeat across documents, line by line.
 
-A text is cut into chunks of lines where a rolling hash over the line hashes says
-so. The cuts depend only on the lines just before them, so a passage is cut alike
-wherever it stands. Chunks of several lines that occur again elsewhere are removed
-after their bytes have been compared; the first occurrence stays.
+A rolling hash goes over every two successive lines with words. Where it has been
+seen before, the lines belong to a passage that stands elsewhere; where it is new,
+the text is cut. So a passage is found from its first line to its last, whatever
+stands around it. A long line is a passage by itself. Bytes are compared before
+anything is removed; the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ from pyspark.sql import functions as F
 
 from tablework.llm.common import SPACE, documents, join_groups, stored
 
-#: Lines that the rolling hash looks at, and one in how many places it cuts.
-WINDOW = 2
-CUT_EVERY = 2
-#: Fewest lines with words in a chunk that may be removed.
-MIN_LINES = 2
+#: A line of more words than this is a passage by itself.
+LONG_LINE_WORDS = 50
+HAS_WORDS = f"[^{SPACE[1:]}"
+IS_LONG = f"^(?:{SPACE}*+{HAS_WORDS}++){{{LONG_LINE_WORDS + 1}}}"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,79 +27,80 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _chunks(text: Column) -> Column:
-    """Chunks of lines in order: ``array<array<string>>``."""
+def _windows(text: Column) -> Column:
+    """Every two successive lines with words, and every long line: ``array<struct<place,last,code>>``.
 
-    def ends(codes: Column) -> Column:
-        """Numbers of the lines after which to cut, the last one included."""
-
-        def cut(_: Column, i: Column) -> Column:
-            window = F.slice(codes, F.greatest(i - WINDOW + 2, F.lit(1)), F.least(i + 1, F.lit(WINDOW)))
-            return F.pmod(F.xxhash64(window), F.lit(CUT_EVERY)) == 0
-
-        places = F.transform(codes, lambda code, i: F.when(cut(code, i), i + 1))
-        return F.array_union(F.array_compact(places), F.array(F.size(codes)))
+    Places are line numbers from 0. Lines without words are passed over.
+    """
 
-    def slices(lines: Column) -> Column:
-        codes = F.transform(lines, lambda line: F.xxhash64(line))
+    def window(first: Column, last: Column, lines: Column) -> Column:
+        return F.struct(first["place"].alias("place"), last["place"].alias("last"), F.xxhash64(lines).alias("code"))
 
-        def between(at: Column) -> Column:
-            starts = F.concat(F.array(F.lit(0)), at)
-            return F.zip_with(starts, at, lambda start, end: F.when(end.isNotNull(), F.slice(lines, start + 1, end - start)))
+    def windows(lines: Column) -> Column:
+        after = F.slice(lines, 2, F.size(lines))
+        pairs = F.zip_with(after, lines, lambda b, a: F.when(b.isNotNull(), window(a, b, F.concat_ws("\n", a["line"], b["line"]))))
+        long = F.transform(F.filter(lines, lambda a: a["line"].rlike(IS_LONG)), lambda a: window(a, a, a["line"]))
+        return F.concat(F.array_compact(pairs), long)
 
-        return _with(_with(codes, ends), between)
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("place"), line.alias("line")))
+    return _with(F.filter(lines, lambda a: a["line"].rlike(HAS_WORDS)), windows)
 
-    return F.array_compact(_with(F.split(text, "\n"), slices))
 
+def _window_texts(text: Column, windows: Column) -> Column:
+    """The windows with their lines: ``array<struct<place,last,code,lines>>``."""
 
-def _chunk_text(lines: Column) -> Column:
-    return F.array_join(lines, "\n")
+    def read(lines: Column) -> Column:
+        def one(w: Column) -> Column:
+            second = F.when(w["last"] > w["place"], F.get(lines, w["last"]))
+            return F.struct(w["place"].alias("place"), w["last"].alias("last"), w["code"].alias("code"), F.concat_ws("\n", F.get(lines, w["place"]), second).alias("lines"))
 
+        return F.transform(windows, one)
 
-def _long_enough(lines: Column) -> Column:
-    return F.size(F.filter(lines, lambda line: line.rlike(f"[^{SPACE[1:]}"))) >= MIN_LINES
+    return _with(F.split(text, "\n"), read)
 
 
-def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """Chunks to remove: ``row, places, lines``, the chunks' numbers and their lines in all.
+def repeated_lines(texts: DataFrame) -> DataFrame:
+    """Lines to remove: ``row, places``, the lines' numbers from 0.
 
     ``texts`` holds ``row`` (an identifier that can be sorted) and ``text``. Hashes
-    find what may repeat; only those chunks' texts are gathered, and their bytes compared.
+    find what may repeat; only those lines are gathered, and their bytes compared.
     """
-    chunks = texts.select("row", F.posexplode(_chunks(F.col("text"))).alias("place", "lines")).filter(_long_enough(F.col("lines")))
-    chunks = chunks.select("row", "place", F.size("lines").alias("height"), _chunk_text(F.col("lines")).alias("chunk"))
-    chunks = chunks.withColumn("code", F.xxhash64("chunk"))
-    found = stored(chunks.select("row", "place", "height", "code"), "chunk-codes")
-    repeated = stored(found.groupBy("code").agg(F.count(F.lit(1)).alias("times")).filter("times > 1"), "chunk-repeats")
+    found = stored(texts.select("row", F.inline(_windows(F.col("text")))), "line-codes")
+    repeated = stored(found.groupBy("code").agg(F.count(F.lit(1)).alias("times")).filter("times > 1"), "line-repeats")
+    total = found.count()
+    members = stored(join_groups(found, repeated, "code", "times", total).select("row", "place", "last", "code"), "line-members")
+    by_row = members.groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("place", "last", "code")).alias("windows"))
     same = (
-        chunks.join(repeated.select("code"), "code")
+        texts.join(by_row, F.col("row") == F.col("of"))
+        .select("row", F.inline(_window_texts(F.col("text"), F.col("windows"))))
         .groupBy("code")
-        .agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"), F.min(F.struct("row", "place")).alias("first"))
+        .agg(F.min("lines").alias("low"), F.max("lines").alias("high"), F.min(F.struct("row", "place", "last")).alias("first"))
         .filter("low = high")
         .select("code", "first")
     )
-    groups = stored(repeated.join(same, "code"), "chunk-groups")
-    members = join_groups(found, groups, "code", "times", found.count())
-    later = members.filter(F.struct("row", "place") != F.col("first"))
-    return later.groupBy("row").agg(F.collect_set("place").alias("places"), F.sum("height").cast("int").alias("lines"))
+    groups = stored(repeated.join(same, "code"), "line-groups")
+    # the first occurrence stays whole, also where the next one begins inside it
+    later = join_groups(members, groups, "code", "times", total).filter((F.col("row") != F.col("first.row")) | (F.col("place") > F.col("first.last")))
+    return later.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("place", "last")))).alias("places"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts without passages that stand elsewhere: ``doc_id, n_lines, n_removed, text``.
 
-    The first occurrence, by id and place, stays. Passages are chunks of two or more
-    lines with words. Where chunks of one hash differ in bytes, all stay. NULL texts
-    stay NULL. Rows that repeat an id count as one document: what repeats between
-    them is told apart by place only, so ids should be unique.
+    The first occurrence, by id and place, stays. A passage is two or more successive
+    lines with words, or one line of more than 50 words; lines without words between
+    them do not count and go with them. Where lines of one hash differ in bytes, all
+    stay. NULL texts stay NULL. Rows that are alike in id and text count as one document.
     """
-    texts = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"))
-    removed = repeated_chunks(texts).withColumnRenamed("row", "of")
-    left = F.filter(_chunks(F.col("text")), lambda _, place: ~F.array_contains("places", place))
-    return texts.join(removed, F.col("row").eqNullSafe(F.col("of")), "left").select(
-        F.col("row").alias("doc_id"),
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
+    texts = docs.select(row.alias("row"), F.col(text_col).alias("text"))
+    removed = repeated_lines(texts).withColumnRenamed("row", "of")
+    left = F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("places", place))
+    return texts.join(removed, F.col("row") == F.col("of"), "left").select(
+        F.col("row.id").alias("doc_id"),
         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-        F.coalesce("lines", F.lit(0)).alias("n_removed"),
-        F.when(F.col("places").isNotNull(), _chunk_text(F.flatten(left))).otherwise(F.col("text")).alias("text"),
+        F.coalesce(F.size("places"), F.lit(0)).alias("n_removed"),
+        F.when(F.col("places").isNotNull(), F.array_join(left, "\n")).otherwise(F.col("text")).alias("text"),
     )
 
 

@@ -144,7 +144,19 @@ def test_shared_passages_go_once(spark):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(documents(spark, texts)).collect()}
     assert got[0].text == texts[0] and [got[i].text for i in (3, 4, 5)] == texts[3:]
     for i in (1, 2):
-        assert got[i].n_removed >= 4 and got[i].text.startswith(f"own start {i}") and got[i].text.endswith(f"own end {i}")
+        assert (got[i].n_lines, got[i].n_removed, got[i].text) == (14, 12, f"own start {i}\nown end {i}")
+
+
+def test_parts_of_passages_and_long_lines_go_too(spark):
+    long = " ".join(f"w{i}" for i in range(51))
+    texts = ["a 1\nb 2\n\nc 3\nd 4", f"x\n{long}\ny", f"b 2\n\nc 3\n{long}\nd 4", f"{long} z\nc 3\nx", "e\ne\ne\ne\nf"]
+    docs = documents(spark, texts)
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: "d 4", 3: texts[3], 4: "e\ne\nf"}
+    # texts that share an id, or have none, are told apart
+    for same_id in (7, None):
+        rows = line_dedup.remove_repeated_passages(docs.withColumn("doc_id", F.lit(same_id).cast("long"))).collect()
+        assert len(rows) == len(texts) and sum(r.n_removed for r in rows) == 6
 
 
 def test_rules_find_bad_texts(spark):
