@@ -76,6 +76,16 @@ def test_near_copies_match_all_pairs(spark):
     ]
 
 
+def test_near_copies_that_share_one_crowded_band_are_linked(spark):
+    texts = [" ".join(f"t{i}w{j}" for j in range(60)) for i in range(40)]
+    texts[31] = texts[30] + " more"
+    # all sets are in band 0, and each is alone in the others
+    rows = [(i, 56 + (i == 31), [0, *range(100 * i + 1, 100 * i + near_dedup.BANDS)]) for i in range(40)]
+    nodes = spark.createDataFrame(rows, "node long, n_shingles long, bands array<long>")
+    docs = documents(spark, texts).select("doc_id", F.col("text").cast("binary"))
+    assert {tuple(r) for r in near_dedup.link_sets(nodes, docs, 5).collect()} == {(30, 30), (31, 30)}
+
+
 def test_encoding_is_reversible_and_optimal(spark, model_file):
     got = piece_codec.decode_texts(piece_codec.encode_texts(documents(spark, ODD), model_file), model_file).collect()
     assert {r.doc_id: r.decoded for r in got} == {i: t or "" for i, t in enumerate(ODD)}
