@@ -4,8 +4,10 @@ Fixed patterns find e-mail and IP addresses, card and phone numbers. Masking tho
 isn't enough where the words around them point to the same person. The corpus tells
 which do: a term discloses a protected entity as far as seeing the term makes the
 entity likely, measured as their pointwise mutual information over the entity's own
-information content (1: the term only occurs with the entity). Disclosing terms in
-an entity's line are removed or, if they disclose less, generalised.
+information content (1: the term only occurs with the entity). Most addresses and
+numbers are too rare for that, so what they have in common counts as an entity too:
+a mail name, a domain, a network, or just the kind. Disclosing terms in an entity's
+line are removed or, if they disclose less, generalised.
 """
 
 from __future__ import annotations
@@ -90,6 +92,18 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
+def _entities(span: Column) -> Column:
+    """What a found value stands for, from itself to its kind: ``array<string>``."""
+    value, kind = F.lower(span["value"]), F.array(*map(F.lit, PATTERNS))[span["rank"]]
+
+    def named(part: str, of: Column) -> Column:
+        return F.concat(F.lit(f"{part}:"), of)
+
+    email = F.array(kind, named("address", value), named("name", F.substring_index(value, "@", 1)), named("domain", F.substring_index(value, "@", -1)))
+    ip = F.array(kind, named("ip", value), named("network", F.substring_index(value, ".", 3)))
+    return F.when(kind == "email", email).when(kind == "ip", ip).otherwise(F.array(kind, named("number", _digits(value))))
+
+
 def _entity_lines(found: DataFrame) -> DataFrame:
     """The line around each entity: ``doc_id, entity, line, line_start``."""
     spans = found.select("doc_id", "text", F.explode("spans").alias("s"))
@@ -97,7 +111,7 @@ def _entity_lines(found: DataFrame) -> DataFrame:
     after = F.substring_index(F.substring("text", F.col("s.end") + 1, F.length("text")), "\n", 1)
     return spans.select(
         "doc_id",
-        F.lower("s.value").alias("entity"),
+        F.explode(_entities(F.col("s"))).alias("entity"),
         F.concat(before, F.lit(" "), after).alias("context"),
         (F.col("s.start") - F.length(before)).alias("line_start"),
         F.concat(before, F.col("s.value"), after).alias("line"),

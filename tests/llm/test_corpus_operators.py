@@ -148,6 +148,14 @@ def test_terms_that_give_a_person_away(spark):
     assert clean[0] == "ant write to  <email> soon ant" and clean[10] == "write to us soon"
 
 
+def test_terms_beside_rare_addresses_go_too(spark):
+    # made up: addresses that occur once each, beside a nickname
+    told = [f"{w} write to zed {w}@{w}.org soon" for w in ("ant", "bee", "cow", "dog")]
+    docs = documents(spark, [*told, *["write to us soon"] * 40])
+    clean = {r.doc_id: r.text for r in private_data.hide_private_data(docs, private_data.find_private_data(docs)).collect()}
+    assert clean[0] == "ant write to  <email> soon" and clean[10] == "write to us soon"
+
+
 def test_shared_passages_go_once(spark):
     passage = "\n".join(f"shared line {i} of the passage" for i in range(12))
     texts = [f"own start {i}\n{passage}\nown end {i}" for i in range(3)] + [None, "", "single"]
