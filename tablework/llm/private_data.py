@@ -6,8 +6,8 @@ which do: a term discloses a protected entity as far as seeing the term makes th
 entity likely, measured as their pointwise mutual information over the entity's own
 information content (1: the term only occurs with the entity). Most addresses and
 numbers are too rare for that, so what they have in common counts as an entity too:
-a mail name, a domain, a network, or just the kind. Disclosing terms in an entity's
-line are removed or, if they disclose less, generalised.
+a mail name, a domain, a network, or just the kind. Disclosing terms are removed from
+the whole text that holds the entity or, if they disclose less, generalised.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def _entities(span: Column) -> Column:
 
 
 def _entity_lines(found: DataFrame) -> DataFrame:
-    """The line around each entity: ``doc_id, entity, line, line_start``."""
+    """The line around each entity, without its value: ``doc_id, entity, context``."""
     spans = found.select("doc_id", "text", F.explode("spans").alias("s"))
     before = F.substring_index(F.substring("text", F.lit(1), F.col("s.start")), "\n", -1)
     after = F.substring_index(F.substring("text", F.col("s.end") + 1, F.length("text")), "\n", 1)
@@ -113,8 +113,6 @@ def _entity_lines(found: DataFrame) -> DataFrame:
         "doc_id",
         F.explode(_entities(F.col("s"))).alias("entity"),
         F.concat(before, F.lit(" "), after).alias("context"),
-        (F.col("s.start") - F.length(before)).alias("line_start"),
-        F.concat(before, F.col("s.value"), after).alias("line"),
     )
 
 
@@ -127,6 +125,27 @@ def _bare(word: Column) -> Column:
     return F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
 
 
+def _term_spans(text: Column, ranks: Column) -> Column:
+    """Spans of the words that ``ranks``, a map from terms to ranks, holds."""
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    gaps = F.transform(F.split(text, WORD, -1), F.length)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+
+    def step(state: Column, word: Column) -> Column:
+        begin = state["at"] + word["gap"]
+        end = begin + F.length(word["value"])
+        span = F.struct(begin.alias("start"), word["rank"].alias("rank"), end.alias("end"), word["value"].alias("value"))
+        spans = F.when(word["rank"].isNotNull(), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
+    ranked = F.zip_with(
+        words,
+        F.slice(gaps, 1, F.size(words)),
+        lambda v, g: F.struct(v.alias("value"), g.alias("gap"), F.try_element_at(ranks, _bare(F.lower(v))).alias("rank")),
+    )
+    return F.aggregate(ranked, start, step, lambda state: state["spans"])
+
+
 def disclosing_terms(lines: DataFrame, docs: DataFrame, total: int) -> DataFrame:
     """Terms that give an entity away: ``entity, term, disclosed``.
 
@@ -157,7 +176,7 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns ``doc_id, base, spans``: arrays of (start, rank, end, value), rank being
     the kind's place in KINDS, in code points, end exclusive. NULL texts have none.
     Rows that repeat an id get the disclosing terms of all of them, so ids should be
-    unique. Terms are looked for in the lines of the entities that they disclose.
+    unique. Terms are looked for in the whole texts that hold what they disclose.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     found = stored(
@@ -165,23 +184,28 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "private-spans",
     )
     lines = stored(_entity_lines(found.filter("text is not null")), "private-lines")
-    terms = disclosing_terms(lines, texts, found.count())
-    words = lines.select("doc_id", "entity", "line_start", F.explode(matches(F.col("line"), WORD, 0)).alias("w"))
-    words = words.withColumn("term", _bare(F.lower("w.value")))
-    rank = F.when(F.col("disclosed") >= REMOVE_FROM, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
-    span = F.struct(
-        (F.col("line_start") + F.col("w.start")).alias("start"),
-        rank.alias("rank"),
-        (F.col("line_start") + F.col("w.end")).alias("end"),
-        F.col("w.value").alias("value"),
+    terms = stored(disclosing_terms(lines, texts, found.count()), "private-terms")
+    holding = found.filter("text is not null").select(
+        "doc_id", _terms(F.col("text")).alias("terms"), F.explode(F.array_distinct(F.flatten(F.transform("spans", _entities)))).alias("entity")
+    )
+    told = holding.join(terms.select("entity").distinct(), "entity", "left_semi").select("doc_id", "entity", F.explode("terms").alias("term"))
+    rank = F.when(F.max("disclosed") >= REMOVE_FROM, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
+    hidden = (
+        told.join(terms, ["entity", "term"])
+        .groupBy("doc_id", "term")
+        .agg(rank.alias("rank"))
+        .groupBy(F.col("doc_id").alias("of"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "rank"))).alias("ranks"))
+    )
+    joined = found.join(hidden, F.col("doc_id").eqNullSafe(F.col("of")), "left").withColumn(
+        "more", F.when(F.col("ranks").isNotNull(), _term_spans(F.col("text"), F.col("ranks")))
     )
-    hidden = words.join(terms, ["entity", "term"]).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set(span).alias("more"))
     # a term is a whole word outside the entities themselves
     outside = F.filter(
         F.coalesce("more", F.array().cast(f"array<{SPAN}>")),
         lambda m: ~F.exists("spans", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])),
     )
-    return found.join(hidden, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
+    return joined.select(
         "doc_id", F.col("spans").alias("base"), F.array_sort(F.concat("spans", outside)).alias("spans")
     )
 

@@ -148,12 +148,12 @@ def test_terms_that_give_a_person_away(spark):
     assert clean[0] == "ant write to  <email> soon ant" and clean[10] == "write to us soon"
 
 
-def test_terms_beside_rare_addresses_go_too(spark):
-    # made up: addresses that occur once each, beside a nickname
-    told = [f"{w} write to zed {w}@{w}.org soon" for w in ("ant", "bee", "cow", "dog")]
-    docs = documents(spark, [*told, *["write to us soon"] * 40])
+def test_terms_beside_rare_addresses_go_from_the_whole_text(spark):
+    # made up: addresses that occur once each, beside a nickname that stands in another line too
+    told = [f"{w} write to zed {w}@{w}.org soon\nso said zed" for w in ("ant", "bee", "cow", "dog")]
+    docs = documents(spark, [*told, *["write to us soon\nso said all"] * 40])
     clean = {r.doc_id: r.text for r in private_data.hide_private_data(docs, private_data.find_private_data(docs)).collect()}
-    assert clean[0] == "ant write to  <email> soon" and clean[10] == "write to us soon"
+    assert clean[0] == "ant write to  <email> soon\nso said " and clean[10] == "write to us soon\nso said all"
 
 
 def test_shared_passages_go_once(spark):
