@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablework.llm import exact_dedup, likelihood, line_dedup, mixing, near_dedup, piece_codec, private_data, quality_rules, toxicity, web_archive
 from tablework.llm.pieces import load_vocabulary
 
@@ -55,6 +56,13 @@ def test_targets_stop_at_the_cap_and_documents_too(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, again))
 
 
+def test_mixing_takes_rows_without_an_id_or_with_a_repeated_one(spark):
+    rows = [(i, t, "s", "x", 1) for i, t in zip([None, None, 7, 7, 7, 1, 2, 3, 4, 5], "abcddefghi", strict=True)]
+    # the only source is taken once as a whole
+    got = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert Counter(map(tuple, got)) == Counter(rows)
+
+
 def test_near_copies_match_all_pairs(spark):
     words = [f"w{i}" for i in range(60)]
     edited = [" ".join(w if i != at else "new" for i, w in enumerate(words)) for at in (0, 5, 20, 58)]
