@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Callable, Iterator
@@ -26,8 +27,9 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,6 +42,9 @@ RUN_LINKS = 4_000_000
 ENTRIES_AT_ONCE = 4096
 #: Token ids of the first side stay below this, so that a pair fits one number.
 ID_RANGE = 1 << 24
+#: How byte-level vocabularies split a text before its bytes are merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{1000}")
 #: Bytes that byte-level vocabularies write as themselves; the others follow from 256 on.
 PLAIN_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -53,7 +58,11 @@ def _unpack(packed: bytes, kind: str) -> np.ndarray:
 
 
 class ByteLevelTokens:
-    """The first side: a byte-level vocabulary file of the ``tokenizers`` library."""
+    """The first side: a byte-level vocabulary file of the ``tokenizers`` library, with ids in the order of its merges.
+
+    ``tiktoken`` encodes by the same vocabulary in a third of the time, but breaks off at
+    very long runs of white space. Its tokens always spell the text.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -61,12 +70,18 @@ class ByteLevelTokens:
         self.tokenizer.encode_special_tokens = True
         others = [b for b in range(256) if b not in set(PLAIN_BYTES)]
         spelt = {chr(b): b for b in PLAIN_BYTES} | {chr(256 + i): b for i, b in enumerate(others)}
-        self.bytes = [b""] * (max(self.tokenizer.get_vocab().values()) + 1)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.bytes[i] = bytes([spelt[c] for c in token]) if all(c in spelt for c in token) else token.encode()
+        vocabulary = self.tokenizer.get_vocab()
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(map(spelt.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype="int64")
+        for token, i in ranks.items():
+            self.lengths[i] = len(token)
+        self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+    def encode(self, text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(self.tokenizer.encode(" " + text, add_special_tokens=False).ids, dtype="int64")
+        return self.fast.encode_to_numpy(" " + text, disallowed_special=()).astype("int64")
 
 
 class PieceTokens:
@@ -78,16 +93,19 @@ class PieceTokens:
         for i in range(self.model.get_piece_size()):
             piece = self.model.id_to_piece(i)
             self.bytes.append(bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace(SPACE_MARK, " ").encode())
+        self.lengths = np.array([len(b) for b in self.bytes])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        """No tokens if they don't spell the text, as some models change white space or letters."""
+        ids = self.model.encode(text)
+        return ids if b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode() else []
 
 
 class _Side:
     """Token ids of several texts in a row, and the byte on which each token ends."""
 
-    def __init__(self, ids: list[list[int]], lengths: np.ndarray):
-        self.ids = np.concatenate([np.array(i, dtype="int64") for i in ids]) if ids else np.zeros(0, dtype="int64")
+    def __init__(self, ids: list[np.ndarray], lengths: np.ndarray):
+        self.ids = np.concatenate([np.zeros(0, dtype="int64"), *ids])
         self.ends = np.cumsum(lengths[self.ids])
         self.texts = np.cumsum([0, *map(len, ids)])
 
@@ -125,9 +143,11 @@ class _Run:
     def rows(self) -> Iterator[tuple[int, bytes, bytes]]:
         """Each part's pairs with their counts; part -1 has the pair of every link, and the links per text."""
         keys = np.concatenate([*self.keys, np.zeros(0, dtype="int64")])
-        pairs, links, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        coded = pa.array(keys).dictionary_encode()
+        pairs, links = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        counts = np.bincount(links, minlength=len(pairs))
         part = pairs // ID_RANGE % self.parts
-        order = np.argsort(part, kind="stable")
+        order = np.lexsort((pairs, part))
         place = np.empty(len(order), dtype="int32")
         place[order] = np.arange(len(order))
         yield -1, _pack(place[links]), _pack(np.concatenate([*self.per_text, np.zeros(0, dtype="int64")]).astype("int64"))
@@ -142,8 +162,7 @@ def _align(a_file: str, b_file: str, parts: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = ByteLevelTokens(a_file), PieceTokens(b_file)
-        a_lengths, b_lengths = (np.array([len(b) for b in side.bytes]) for side in (first, second))
-        words = [f"{i}{mark}" for i in range(len(a_lengths)) for mark in ",|"] + [f"{i}{mark}" for i in range(len(b_lengths)) for mark in ",;"]
+        words = [f"{i}{mark}" for i in range(len(first.lengths)) for mark in ",|"] + [f"{i}{mark}" for i in range(len(second.lengths)) for mark in ",;"]
         links = _Run(parts)
         row_type = None
 
@@ -156,22 +175,19 @@ def _align(a_file: str, b_file: str, parts: int) -> Callable:
         for batch in in_parts(batches):
             row_type = batch["row"].type
             texts = [text or "" for text in batch["text"].to_pylist()]
-            a_ids, b_ids = first.encode(texts), second.encode(texts)
-            for i, text in enumerate(texts):
-                whole = b" " + text.encode()
-                if not text or any(b"".join(map(s.bytes.__getitem__, ids[i])) != whole for s, ids in ((first, a_ids), (second, b_ids))):
-                    a_ids[i] = b_ids[i] = []
-            told = [i for i, ids in enumerate(a_ids) if ids]
-            a, b = _Side([a_ids[i] for i in told], a_lengths), _Side([b_ids[i] for i in told], b_lengths)
-            common = np.intersect1d(a.ends, b.ends, assume_unique=True)
-            ends = np.union1d(a.ends, b.ends)
+            b_ids = [np.array(second.encode(text) if text else [], dtype="int64") for text in texts]
+            told = [i for i, ids in enumerate(b_ids) if len(ids)]
+            a, b = _Side([first.encode(texts[i]) for i in told], first.lengths), _Side([b_ids[i] for i in told], second.lengths)
+            both = np.sort(np.concatenate([a.ends, b.ends]), kind="stable")  # merges the two
+            repeated = both[1:] == both[:-1]
+            common, ends = both[1:][repeated], both[np.append(~repeated, [True] * bool(len(both)))]
             # each stretch between two ends lies in one token of either side, and no two in the same pair
             keys = b.ids[np.searchsorted(b.ends, ends)] * ID_RANGE + a.ids[np.searchsorted(a.ends, ends)]
             counts = np.zeros((4, len(texts)), dtype="int64")
             counts[0, told], counts[1, told] = np.diff(a.texts), np.diff(b.texts)
             counts[2, told], counts[3, told] = (np.diff(a.per_text(places), prepend=0) for places in (common, ends))
             alignments = [""] * len(texts)
-            for i, written in zip(told, _written(a, b, common, words, len(a_lengths)), strict=True):
+            for i, written in zip(told, _written(a, b, common, words, len(first.lengths)), strict=True):
                 alignments[i] = written
             slots = np.arange(links.texts, links.texts + len(texts))
             nothing = [pa.nulls(len(texts), kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
@@ -229,12 +245,16 @@ def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"of_run": pa.array([by_part[0]["run"]] * len(ends), pa.string()), **columns})
 
 
-def align_texts(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align_texts(
+    docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", text_col: str = "text", shown: Column | None = None
+) -> DataFrame:
     """Aligned tokens of every whole text: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, alignment``.
 
     ``alignment`` lists the groups as ``a1,a2|b1;a3|b2,b3``. Over the links of a text,
     ``count_sum`` adds up how often each pair is linked in all texts, and ``n_best`` counts
-    those whose pair is the most frequent one of its b token, ties included.
+    those whose pair is the most frequent one of its b token, ties included. Alignments are
+    about twice as long as the texts; ``shown``, an expression over the column ``alignment``,
+    is stored in their place, such as a digest.
 
     Texts that are NULL or empty, or that a tokenizer doesn't give back byte by byte, have
     no tokens: zeros and an empty alignment. Rows that repeat an id, or have none, count
@@ -245,7 +265,8 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id
     row = texts.schema["row"].dataType.simpleString()
     numbers = "n_a long, n_b long, n_groups long, n_links long"
     kinds = f"run string, slot long, row {row}, {numbers}, alignment string, part int, pairs binary, counts binary"
-    aligned = stored(texts.mapInArrow(_align(a_file, b_file, parts), kinds), "aligned-tokens")
+    found = texts.mapInArrow(_align(a_file, b_file, parts), kinds)
+    aligned = stored(found if shown is None else found.withColumn("alignment", shown), "aligned-tokens")
     runs = aligned.select("run", "part", "pairs", "counts")
     totals = runs.filter("part >= 0").groupBy("part").applyInArrow(_count_part, "run string, part int, totals binary")
     nothing = F.lit(None).cast("binary")
@@ -266,6 +287,4 @@ def aligned_documents(spark: SparkSession, tables_dir: str, a_file: str | None =
     a_file = a_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     b_file = b_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2(F.col("alignment").cast("binary"), 256))
-    return align_texts(documents(spark, tables_dir), a_file, b_file).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
-    )
+    return align_texts(documents(spark, tables_dir), a_file, b_file, shown=digest).withColumnRenamed("alignment", "groups_sha256")

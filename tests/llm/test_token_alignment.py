@@ -16,6 +16,12 @@ def files():
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
+def byte_letters():
+    """The letter for each byte: itself where it can be seen, else the next free one from U+0100 on."""
+    free = iter(range(256, 512))
+    return [chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else chr(next(free)) for b in range(256)]
+
+
 def spans(ids, spelt):
     found, at = [], 0
     for i in ids:
@@ -25,9 +31,13 @@ def spans(ids, spelt):
 
 
 def plain_alignment(texts, files):
-    a_side, b_side = token_alignment.ByteLevelTokens(files[0]), sentencepiece.SentencePieceProcessor(model_file=files[1])
+    b_side = sentencepiece.SentencePieceProcessor(model_file=files[1])
     tokenizer = Tokenizer.from_file(files[0])
     tokenizer.encode_special_tokens = True
+    spelt = {c: bytes([b]) for b, c in enumerate(byte_letters())}
+
+    def token_bytes(i):
+        return b"".join(spelt[c] for c in tokenizer.id_to_token(i))
 
     def piece_bytes(i):
         piece = b_side.id_to_piece(i)
@@ -35,10 +45,10 @@ def plain_alignment(texts, files):
 
     rows, links = [], []
     for text in texts:
-        a = spans(tokenizer.encode(" " + (text or ""), add_special_tokens=False).ids, a_side.bytes.__getitem__)
+        a = spans(tokenizer.encode(" " + (text or ""), add_special_tokens=False).ids, token_bytes)
         b = spans(b_side.encode(text or ""), piece_bytes)
         whole = (" " + (text or "")).encode()
-        joined = [b"".join(map(spelt, [i for i, _, _ in side])) for side, spelt in ((a, a_side.bytes.__getitem__), (b, piece_bytes))]
+        joined = [b"".join(of(i) for i, _, _ in side) for side, of in ((a, token_bytes), (b, piece_bytes))]
         if not text or joined != [whole, whole]:
             a, b = [], []
         groups, start = [], 0
@@ -56,7 +66,7 @@ def plain_alignment(texts, files):
     ]
 
 
-TEXTS = ["Hello world, hello", None, "", " ", "a  b\n\n\tc", "ünï cödé 🎉 ▁x", "<|endoftext|> <s> </s> <0x41>", "the cat and the dog " * 40, "internationalisation of tokenisers", "x" * 500]
+TEXTS = ["Hello world, hello", None, "", " ", "a  b\n\n\tc", "ünï cödé 🎉 ▁x", "<|endoftext|> <s> </s> <0x41>", "the cat and the dog " * 40, "internationalisation of tokenisers", "x" * 500, "a" + " " * 3000 + "\n" * 3000 + "b"]
 
 
 @pytest.mark.parametrize("run_links", [4_000_000, 50])
