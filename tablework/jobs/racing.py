@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.jobs.common import feeds, load_time, ordered_drops, run_root
+from tablework.operators.changes import first_per_key
 from tablework.operators.tables import overwrite_touched_partitions, read_table
 from tablework.plans.racing import reports
 from tablework.plans.racing.builds import (
@@ -24,9 +25,8 @@ from tablework.plans.racing.builds import (
     processed_lap_times,
     processed_pit_stops,
     processed_qualifying,
-    result_batches,
 )
-from tablework.plans.racing.ingest import RacingStore, ingest_feed, read_processed
+from tablework.plans.racing.ingest import RESULT_RENAMES, RacingStore, ingest_feed, read_processed
 from tablework.plans.racing.ingest import ingest_drop as load_drop
 from tablework.plans.racing.presentation import (
     CALCULATED_COLUMNS,
@@ -338,7 +338,8 @@ def overwrite_result_partitions(spark: SparkSession, tables_dir: str) -> DataFra
     path = f"{run_root(spark, 'race-partitions')}/results"
     cols = ["result_id", "race_id", "driver_id", "position", "points", "file_date"]
     for drop in ordered_drops(spark, source, ["results"]):
-        batch = result_batches(read_feed(spark, source, "results", drop)).select(*cols)
+        delivered = first_per_key(read_feed(spark, source, "results", drop).drop("statusId"), ["raceId", "driverId"], ["resultId"])
+        batch = delivered.withColumnsRenamed(RESULT_RENAMES).select(*cols)
         overwrite_touched_partitions(batch, path, ["race_id"])
     return spark.read.parquet(path).select(*cols)
 

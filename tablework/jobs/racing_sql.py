@@ -7,13 +7,19 @@ them and states what the matching job returns; tests compare the two.
 # rows sharing it the least by every column in feed order, NULL first.
 BATCH_ORDER = "resultId, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST, position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST, points NULLS FIRST, laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST, fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST, fastestLapSpeed NULLS FIRST"
 
-# Processed results after all drops: each drop keeps the lowest resultId per
-# (raceId, driverId); the latest drop wins per (resultId, raceId).
+# One row per driver of a race in each drop.
+PER_DRIVER = """SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY """ + BATCH_ORDER + """) AS rn
+        FROM results) WHERE rn = 1"""
+# A drop's batch: of these, one row per result id.
+BATCH = """SELECT * EXCLUDE (place) FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_date, resultId, raceId ORDER BY driverId) AS place
+        FROM (""" + PER_DRIVER + """)) WHERE place = 1"""
+
+# Processed results after all drops: the latest drop wins per (resultId, raceId).
 PROCESSED_RESULTS_CTE = """
 batch AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY """ + BATCH_ORDER + """) AS rn
-        FROM results) WHERE rn = 1
+    """ + BATCH + """
 ),
 processed AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -36,9 +42,7 @@ rr AS (
 
 CALCULATED_CTE = """
 batch AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY """ + BATCH_ORDER + """) AS rn
-        FROM results) WHERE rn = 1
+    """ + BATCH + """
 ),
 scored AS (
     SELECT r.year AS race_year, k.name AS team_name, b.driverId AS driver_id,
@@ -157,9 +161,7 @@ UNION ALL SELECT 'qualifying', file_date, count(*) FROM qualifying GROUP BY file
 
 OVERWRITE_RESULT_PARTITIONS_SQL = """
 WITH batch AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY """ + BATCH_ORDER + """) AS rn
-        FROM results) WHERE rn = 1
+    """ + PER_DRIVER + """
 ),
 latest AS (SELECT raceId, max(file_date) AS file_date FROM batch GROUP BY raceId)
 SELECT b.resultId AS result_id, b.raceId AS race_id, b.driverId AS driver_id, b.position, b.points, b.file_date
@@ -182,12 +184,12 @@ REGISTER_RAW_TABLES_SQL = " UNION ALL ".join(
 )
 
 
-def _latest_fact_cte(feed: str, keys: str) -> str:
-    """A fact feed after all drops: exact repeats once, the latest drop per key."""
+def _latest_fact_cte(feed: str, keys: str, least: str = "") -> str:
+    """A fact feed after all drops: the latest drop per key, of different rows in it the ``least``."""
     return f"""{feed}_processed AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY file_date DESC) AS rn
-        FROM (SELECT DISTINCT * FROM {feed})) WHERE rn = 1
+        SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY file_date DESC{least}) AS rn
+        FROM {feed}) WHERE rn = 1
 )"""
 
 
@@ -202,7 +204,9 @@ SELECT b.raceId AS race_id, r.year AS race_year, r.name AS race_name, b.driver_i
        d.name.forename || ' ' || d.name.surname AS driver_name, b.lap, b.lap_time, b.milliseconds
 FROM best b JOIN races r ON b.raceId = r.raceId JOIN drivers d ON b.driver_id = d.driverId"""
 
-PIT_STOP_SUMMARY_SQL = "WITH " + _latest_fact_cte("pit_stops", "raceId, driverId, stop") + """
+PIT_STOP_SUMMARY_SQL = "WITH " + _latest_fact_cte(
+    "pit_stops", "raceId, driverId, stop", ", lap NULLS FIRST, time NULLS FIRST, duration NULLS FIRST, milliseconds NULLS FIRST"
+) + """
 SELECT p.raceId AS race_id, r.year AS race_year, p.driverId AS driver_id,
        d.name.forename || ' ' || d.name.surname AS driver_name, count(*) AS stops,
        sum(p.milliseconds) AS total_ms, avg(p.milliseconds) AS mean_ms, max(p.milliseconds) AS longest_ms
@@ -221,8 +225,7 @@ _DIMENSIONS = ("circuits", "races", "constructors", "drivers")
 def _fact_rows(feed: str) -> str:
     """The rows a fact feed contributes per drop before its upsert (batch rule applied)."""
     if feed == "results":
-        return ("(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
-                "(PARTITION BY file_date, raceId, driverId ORDER BY " + BATCH_ORDER + ") AS rn FROM results) WHERE rn = 1)")
+        return f"({BATCH})"
     return f"(SELECT DISTINCT * FROM {feed})"
 
 

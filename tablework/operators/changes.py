@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SRC = "__src_"
@@ -136,6 +136,15 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     return out.select(*[F.col(c) if c in keys else F.col(f"__row.`{c}`").alias(c) for c in df.columns])
 
 
+def ranked_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row once, with ``is_first``: whether it is the least row of its key.
+
+    Rows of a key compare by their other columns in the table's order, NULL first.
+    """
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in keys]
+    return df.distinct().withColumn("is_first", F.row_number().over(Window.partitionBy(*keys).orderBy(*rest)) == 1)
+
+
 def one_row_per_key_or_fail(df: DataFrame, keys: Sequence[str], what: str = "rows") -> DataFrame:
     """Collapse exact repeats; fail the job if one key holds two different rows.
 

@@ -4,9 +4,9 @@ Loading the drops one after another (``ingest`` and ``presentation``) and the
 plans here give the same rows; reports that only read the layers use these
 plans, so they run as one job with no intermediate writes.
 
-A drop's results batch is one row per (raceId, driverId) with the lowest
-resultId. After all drops, the processed table holds for each (resultId, raceId)
-the row of the latest drop whose batch had it. Both steps are grouped ``min`` /
+A drop's results batch is one row per driver of a race, and of these one per result
+id, the least row each time. After all drops, the processed table holds for each
+(resultId, raceId) the row of the latest drop whose batch had it. All steps are grouped ``min`` /
 ``max`` over structs, aggregated partially on the map side.
 """
 
@@ -25,6 +25,7 @@ from tablework.plans.racing.ingest import (
     prepare_constructors,
     prepare_drivers,
     prepare_races,
+    results_batch,
 )
 from tablework.plans.racing.presentation import join_results, scored_finishes
 from tablework.sources.feeds import FeedSource, read_feed
@@ -46,8 +47,7 @@ def result_batches(results_feed: DataFrame, columns=None) -> DataFrame:
     that is why the whole row is read even when ``columns`` (snake case) limits
     the output to what the caller needs.
     """
-    batches = first_per_key(results_feed.drop("statusId"), ["file_date", "raceId", "driverId"], ["resultId"])
-    out = _snake(batches, RESULT_RENAMES)
+    out = _snake(results_batch(results_feed, ["file_date"]), RESULT_RENAMES)
     if columns is None:
         return out
     keep = set(RESULT_KEY_COLUMNS) | set(columns) | {"file_date"}
@@ -60,9 +60,9 @@ def processed_results(results_feed: DataFrame, columns=None) -> DataFrame:
 
 
 def processed_fact(feed_df: DataFrame, renames: dict[str, str], keys: list[str]) -> DataFrame:
-    """Pit stops, lap times or qualifying after all drops: latest drop per key."""
-    snake = _snake(feed_df, renames).dropDuplicates()
-    return last_per_key(snake, keys, ["file_date"])
+    """Pit stops, lap times or qualifying after all drops: the least row of the latest drop per key."""
+    age = -F.unix_date(F.to_date("file_date"))
+    return first_per_key(_snake(feed_df, renames).withColumn("age", age), keys, ["age"]).drop("age")
 
 
 def processed_pit_stops(feed_df: DataFrame) -> DataFrame:

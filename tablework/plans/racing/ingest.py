@@ -7,8 +7,8 @@ earlier one and a rerun of a drop changes nothing but ``ingestion_date``:
 ===========  ==========================  ==========================================
 feed         merge key                   batch rule
 ===========  ==========================  ==========================================
-results      result_id, race_id          lowest resultId per (raceId, driverId)
-pit_stops    race_id, driver_id, stop    exact repeats once; conflicting rows fail
+results      result_id, race_id          least row per driver, then per result id
+pit_stops    race_id, driver_id, stop    least row per key; the others are set aside
 lap_times    race_id, driver_id, lap     exact repeats once; conflicting rows fail
 qualifying   qualify_id, race_id         exact repeats once; conflicting rows fail
 ===========  ==========================  ==========================================
@@ -21,7 +21,7 @@ number of folders stays bounded however many races accumulate.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -29,9 +29,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.parsing import timestamp_from_parts
-from tablework.operators.changes import first_per_key, last_per_key, one_row_per_key_or_fail, upsert_latest
-from tablework.operators.tables import merge_partitions, read_table, write_new
-from tablework.sources.feeds import FEED_ORDER, FEEDS, FeedSource, read_feed
+from tablework.operators.changes import first_per_key, one_row_per_key_or_fail, ranked_per_key, upsert_latest
+from tablework.operators.tables import merge_partitions, read_table, replace_partitions, write_new
+from tablework.session import new_run_root
+from tablework.sources.feeds import DROP_COLUMN, FEED_ORDER, FEEDS, FeedSource, read_feed
 
 BUCKET_COLUMN = "race_bucket"
 
@@ -52,6 +53,10 @@ class RacingStore:
     def processed(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/processed/{table}"
 
+    def set_aside(self, table: str) -> str:
+        """Delivered rows that were not loaded, as another row of the same drop has their key."""
+        return f"{self.root.rstrip('/')}/set_aside/{table}"
+
     def presentation(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/presentation/{table}"
 
@@ -159,19 +164,24 @@ QUALIFYING_RENAMES = {
 }
 
 
+PIT_STOP_KEY = ["raceId", "driverId", "stop"]
+
+
 def _facts(df: DataFrame, renames: dict[str, str], data_source: str, now: Column) -> DataFrame:
     cols = [F.col(src).alias(dst) for src, dst in renames.items()] + [F.col("file_date")]
     out = _lineage(df.select(cols), data_source, now)
     return out.select(*renames.values(), "data_source", "file_date", "ingestion_date")
 
 
-def results_batch(df: DataFrame) -> DataFrame:
-    """One row per (raceId, driverId) of a drop: the one with the lowest resultId.
+def results_batch(df: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """A drop's results: the least row of each driver in a race, of these the least of each result id.
 
-    If that gives one resultId to several drivers of a race, the highest driverId keeps it.
+    Rows compare by their columns in the feed's order, so the lowest resultId counts
+    first. ``per`` names further columns that tell groups apart, such as the drop of
+    each row when several drops are reduced at once.
     """
-    per_driver = first_per_key(df.drop("statusId"), ["raceId", "driverId"], ["resultId"])
-    return last_per_key(per_driver, ["resultId", "raceId"], ["driverId"])
+    per_driver = first_per_key(df.drop("statusId"), [*per, "raceId", "driverId"], ["resultId"])
+    return first_per_key(per_driver, [*per, "resultId", "raceId"], ["driverId"])
 
 
 def prepare_results(df: DataFrame, data_source: str, now: Column) -> DataFrame:
@@ -179,8 +189,7 @@ def prepare_results(df: DataFrame, data_source: str, now: Column) -> DataFrame:
 
 
 def prepare_pit_stops(df: DataFrame, data_source: str, now: Column) -> DataFrame:
-    batch = one_row_per_key_or_fail(df, ["raceId", "driverId", "stop"], "pit stops")
-    return _facts(batch, PIT_STOP_RENAMES, data_source, now)
+    return _facts(first_per_key(df, PIT_STOP_KEY, []), PIT_STOP_RENAMES, data_source, now)
 
 
 def prepare_lap_times(df: DataFrame, data_source: str, now: Column) -> DataFrame:
@@ -229,6 +238,22 @@ def read_processed(spark: SparkSession, store: RacingStore, table: str) -> DataF
     return df.drop(BUCKET_COLUMN)
 
 
+def _without_conflicts(spark: SparkSession, store: RacingStore, feed: str, raw: DataFrame, key: list[str]) -> DataFrame:
+    """The least row of each key of a drop; different rows of a key go to a table of their own.
+
+    One grouped pass tells both kinds apart. Its result is stored, so neither the table
+    nor the merge that follows reads the delivered files again.
+    """
+    ranked = ranked_per_key(raw, key)
+    path = new_run_root(spark, f"batch-{feed}")
+    ranked.write.partitionBy("is_first").parquet(path)
+    batch = spark.read.schema(ranked.schema).parquet(path)
+    others = batch.filter("not is_first").drop("is_first")
+    if not others.isEmpty():
+        replace_partitions(others, store.set_aside(feed), [DROP_COLUMN])
+    return batch.filter("is_first").drop("is_first")
+
+
 def ingest_feed(
     spark: SparkSession,
     source: FeedSource,
@@ -241,6 +266,8 @@ def ingest_feed(
     """Load one feed of one drop into the processed layer."""
     now = F.current_timestamp() if now is None else now
     raw = read_feed(spark, source, feed, file_date)
+    if feed == "pit_stops":
+        raw = _without_conflicts(spark, store, feed, raw, PIT_STOP_KEY)
     rows = prepare_feed(feed, raw, file_date, data_source, now)
     path = store.processed(feed)
     if not FEEDS[feed].fact:

@@ -12,6 +12,14 @@ from tablework.sources.feeds import FeedSource, read_feed
 from tests.oracle import assert_matches, rows_of
 
 
+def with_other_tables(tables_dir, folder):
+    """Add the tables that a test's own folder lacks."""
+    os.makedirs(folder, exist_ok=True)
+    for name in set(os.listdir(tables_dir)) - set(os.listdir(folder)):
+        os.symlink(f"{tables_dir}/{name}", f"{folder}/{name}")
+    return folder
+
+
 def test_standings_loaded_drop_by_drop_equal_full_build(spark, sf01):
     for job, sql in [(R.driver_standings, Q.DRIVER_STANDINGS_SQL),
                      (R.driver_team_standings, Q.DRIVER_TEAM_STANDINGS_SQL),
@@ -215,11 +223,27 @@ def test_drop_report_replay_log_and_reconciliation_match_sql(spark, sf001, odd):
     assert_matches(R.reconcile_calculated_results(spark, odd), odd, Q.RECONCILE_CALCULATED_RESULTS_SQL)
 
 
-def test_conflicting_pit_stops_in_odd_rows_fail_the_load(spark, odd):
-    import pytest
+def test_conflicting_pit_stops_are_set_aside(spark, odd, scratch_dir):
+    source, store = FeedSource(odd), RacingStore(f"{scratch_dir}/wh")
+    delivered = {}
+    for r in spark.read.parquet(f"{odd}/pit_stops.parquet").collect():
+        rest = tuple((v is not None, v) for v in (r.lap, r.time, r.duration, r.milliseconds))
+        delivered.setdefault((r.file_date, r.raceId, r.driverId, r.stop), set()).add(rest)
+    for drop in sorted({key[0] for key in delivered}):
+        ingest_feed(spark, source, store, "pit_stops", drop, "x")
+
+    def found(rows):
+        return {((r.file_date, r.race_id, r.driver_id, r.stop), tuple((v is not None, v) for v in (r.lap, r.time, r.duration, r.milliseconds))) for r in rows}
 
-    with pytest.raises(Exception, match="two different pit stops share one key"):
-        R.ingest_pit_stops(spark, odd).count()
+    latest = {}
+    for key in sorted(delivered):
+        latest[key[1:]] = (key, min(delivered[key]))
+    assert found(read_processed(spark, store, "pit_stops").collect()) == set(latest.values())
+    aside = spark.read.parquet(store.set_aside("pit_stops")).withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"})
+    aside = aside.withColumn("file_date", F.col("file_date").cast("string")).collect()
+    others = {(key, row) for key, rows in delivered.items() for row in rows if row != min(rows)}
+    assert len(others) == len(aside) > 0 and found(aside) == others
+    assert_matches(R.pit_stop_summary(spark, odd), odd, Q.PIT_STOP_SUMMARY_SQL)
 
 
 def test_one_result_id_for_two_drivers_keeps_one_row(spark, sf001, scratch_dir):
@@ -233,5 +257,6 @@ def test_one_result_id_for_two_drivers_keeps_one_row(spark, sf001, scratch_dir):
     loaded = read_processed(spark, store, "results")
     cols = [c for c in loaded.columns if c not in ("ingestion_date", "data_source")]
     assert rows_of(loaded, cols) == rows_of(processed_results(read_feed(spark, source, "results")), cols)
-    last = results.filter(F.col("raceId") == race).agg(F.max("driverId")).first()[0]
-    assert [r["driver_id"] for r in loaded.filter(F.col("race_id") == race).collect()] == [last]
+    lowest_driver = results.filter(F.col("raceId") == race).agg(F.min("driverId")).first()[0]
+    assert [r["driver_id"] for r in loaded.filter(F.col("race_id") == race).collect()] == [lowest_driver]
+    assert_matches(R.driver_season_points(spark, with_other_tables(sf001, f"{scratch_dir}/tables")), f"{scratch_dir}/tables", Q.DRIVER_SEASON_POINTS_SQL)
