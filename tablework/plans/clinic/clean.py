@@ -16,7 +16,7 @@ callers may pass their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.parsing import parse_day_month_year
@@ -115,6 +115,11 @@ def sheet_date_text(sheet_col: str = "sheet"):
     return F.when(F.col(sheet_col) == VISIT_SHEET, F.col("Data_Atendimento")).otherwise(F.col("AGENDAMENTO"))
 
 
+def is_rejected() -> Column:
+    """Whether a sheet row can't become a visit or application: no person id or no readable date."""
+    return is_blank("CPF") | parse_day_month_year(sheet_date_text()).isNull()
+
+
 def rejected_rows(sheets: DataFrame) -> DataFrame:
     """Rows that cannot become a visit or application, with the reason.
 
@@ -122,15 +127,13 @@ def rejected_rows(sheets: DataFrame) -> DataFrame:
     date that is not a real day/month/year gives ``bad_date``.
     """
     date_text = sheet_date_text()
-    blank = is_blank("CPF")
-    bad_date = parse_day_month_year(date_text).isNull()
-    return sheets.filter(blank | bad_date).select(
+    return sheets.filter(is_rejected()).select(
         "file_name",
         "row_no",
         "sheet",
         "CPF",
         date_text.alias("date_text"),
-        F.when(blank, F.lit("blank_cpf")).otherwise(F.lit("bad_date")).alias("reason"),
+        F.when(is_blank("CPF"), F.lit("blank_cpf")).otherwise(F.lit("bad_date")).alias("reason"),
     )
 
 

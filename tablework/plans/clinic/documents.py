@@ -40,6 +40,8 @@ DOCUMENT_COLUMNS = [
     "_id", "Nome", "CPF", "Processo_Judicial", "Medicamento", "Origem", "Atendimento_Inicial",
     "Agendamento_Aplicacao",
 ]
+#: Storage column of documents that a stream maintains: the file that made the document.
+FIRST_FILE = "first_file"
 HEADER = ["Nome", "Processo_Judicial", "Medicamento", "Origem"]
 
 
@@ -87,6 +89,7 @@ def _conform_documents(docs: DataFrame) -> DataFrame:
         F.col("Agendamento_Aplicacao")
         .cast(ArrayType(StructType.fromDDL(APPLICATION_TYPE)))
         .alias("Agendamento_Aplicacao"),
+        *[F.col(c) for c in docs.columns if c == FIRST_FILE],
     )
 
 
@@ -108,7 +111,8 @@ def fold_rows(documents: DataFrame, visits: DataFrame | None, applications: Data
 
     ``visits`` has the clean visit columns (with Origem and Laudo),
     ``applications`` the clean application columns (with Origem); either may be
-    None. Returns every document, one row per CPF.
+    None. Returns every document, one row per CPF. If documents name the file that
+    made them (``first_file``), new ones do too.
     """
     docs = _conform_documents(documents)
     order = F.struct(F.col("file_name"), F.col("row_no"))
@@ -149,7 +153,8 @@ def fold_rows(documents: DataFrame, visits: DataFrame | None, applications: Data
         F.col("f.Origem").alias("Origem"),
         F.lit(None).cast(ArrayType(StructType.fromDDL(VISIT_TYPE))).alias("Atendimento_Inicial"),
         F.lit(None).cast(ArrayType(StructType.fromDDL(APPLICATION_TYPE))).alias("Agendamento_Aplicacao"),
-    )
+        F.col("f.o.file_name").alias(FIRST_FILE),
+    ).select(*docs.columns)
     all_docs = docs.unionByName(shells)
     out = all_docs.join(added_visits, "CPF", "left")
     if added_apps is not None:
@@ -162,6 +167,7 @@ def fold_rows(documents: DataFrame, visits: DataFrame | None, applications: Data
     return out.select(
         "_id", "Nome", "CPF", "Processo_Judicial", "Medicamento", "Origem",
         _grow("Atendimento_Inicial", VISIT_TYPE), _grow("Agendamento_Aplicacao", APPLICATION_TYPE),
+        *docs.columns[len(DOCUMENT_COLUMNS):],
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablework.functions.parsing import parse_day_month_year, parse_number
 from tablework.plans.stock.loads import PRICE_PREFIX
 from tablework.plans.stock.stream import StockStore, stock_table
-from tablework.streaming.landing import ingest_landing, write_batch_partition
+from tablework.streaming.landing import archive_batch, ingest_landing, write_batch_partition
 
 LINES_DDL = "file_name STRING, line_no INT, line STRING"
 
@@ -66,10 +66,9 @@ def ingest_stock_sheets(spark: SparkSession, landing_dir: str, store: StockStore
     """Load every file that has landed since the last run; returns the stock table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cells = sheet_cells(batch)
+        cells = sheet_cells(archive_batch(batch, store.archive, batch_id))
         write_batch_partition(sheet_prices(cells), store.prices, batch_id)
         write_batch_partition(sheet_counts(cells), store.stock, batch_id)
-        write_batch_partition(batch, store.archive, batch_id)
 
     ingest_landing(spark, landing_dir, LINES_DDL, handle, store.checkpoint)
     return stock_table(spark, store)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablework.operators.tables import read_table
 from tablework.plans.stock import loads as L
-from tablework.streaming.landing import ingest_landing, write_batch_partition
+from tablework.streaming.landing import archive_batch, ingest_landing, write_batch_partition
 
 LANDING_DDL = (
     "file_name STRING, row_no INT, NOME STRING, TIPO STRING, QTD STRING, DATA STRING, valor_unidade STRING, "
@@ -47,13 +47,9 @@ class StockStore:
 
 def batch_handler(store: StockStore):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Two sinks read the same micro-batch: keep it for the second read.
-        batch.persist()
-        try:
-            write_batch_partition(L.load_prices(batch), store.prices, batch_id)
-            write_batch_partition(L.stock_rows(batch, with_file=True), store.stock, batch_id)
-        finally:
-            batch.unpersist()
+        rows = archive_batch(batch, store.archive, batch_id)
+        write_batch_partition(L.load_prices(rows), store.prices, batch_id)
+        write_batch_partition(L.stock_rows(rows, with_file=True), store.stock, batch_id)
 
     return handle
 
@@ -62,14 +58,10 @@ def ingest_stock_files(
     spark: SparkSession,
     landing_dir: str,
     store: StockStore,
-    archive: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Load every newly landed stock file; returns the stock table."""
-    ingest_landing(
-        spark, landing_dir, LANDING_DDL, batch_handler(store), store.checkpoint,
-        archive_dir=store.archive if archive else None, max_files_per_trigger=max_files_per_trigger,
-    )
+    ingest_landing(spark, landing_dir, LANDING_DDL, batch_handler(store), store.checkpoint, max_files_per_trigger)
     return stock_table(spark, store)
 
 

@@ -5,11 +5,9 @@ runs with ``trigger(availableNow=True)``: it processes every file present and
 stops, so a scheduler can start it whenever files may have landed. Progress
 (which files were taken, which micro-batch committed) lives in the checkpoint
 folder, so a restart resumes after the last committed micro-batch and a rerun
-with no new files does nothing. Processed files can be moved to an archive
-folder by the source itself; it archives a micro-batch's files once a later
-micro-batch commits, so the files of the newest batch stay in the landing
-folder until a run finds new files. They are never processed twice: the
-checkpoint records every file taken.
+with no new files does nothing. The landed files stay where they are; the rows of
+every micro-batch are written to an archive table first, and what the batch feeds
+is worked out from there, so each file is read once and archived before it counts.
 
 Micro-batches are handed to a function ``(batch_df, batch_id)``. Handlers must be
 idempotent per ``batch_id``, because a micro-batch interrupted before its commit
@@ -25,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablework.session import path_exists
+
 
 def ingest_landing(
     spark: SparkSession,
@@ -32,18 +32,21 @@ def ingest_landing(
     schema: StructType | str,
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
-    archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    name_column: str | None = None,
 ) -> int:
-    """Process every file landed since the last run; returns the micro-batches run."""
+    """Process every file landed since the last run; returns the micro-batches run.
+
+    ``name_column`` adds each row's file name under that name.
+    """
     reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     stream = reader.load(landing_dir)
+    if name_column:
+        stream = stream.withColumn(name_column, F.col("_metadata.file_name"))
     query = (
         stream.writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", checkpoint)
@@ -65,3 +68,12 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, column: str =
         .partitionBy(column)
         .parquet(path)
     )
+
+
+def archive_batch(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store one micro-batch's rows in the archive table and return them as stored."""
+    write_batch_partition(batch, path, batch_id)
+    spark, partition = batch.sparkSession, f"{path}/batch_id={batch_id}"
+    if not path_exists(spark, partition):  # files without rows
+        return spark.createDataFrame([], batch.schema)
+    return spark.read.schema(batch.schema).parquet(partition)

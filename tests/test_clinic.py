@@ -1,5 +1,6 @@
 import datetime
 import hashlib
+import csv
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from tablework.jobs import clinic as J
 from tablework.jobs import clinic_sql as Q
 from tablework.plans.clinic import clean as C
 from tablework.plans.clinic import documents as D
+from tablework.plans.clinic import stream
 from tablework.plans.clinic.stream import ClinicStore, ingest_clinic_files
 from tests.oracle import assert_matches
 
@@ -153,15 +155,58 @@ def test_stream_starts_without_patients(spark, sf001, scratch_dir):
     none = spark.read.parquet(f"{sf001}/patients.parquet").limit(0)
     os.makedirs(f"{scratch_dir}/landing")
     store = ClinicStore(f"{scratch_dir}/store")
-    assert ingest_clinic_files(spark, f"{scratch_dir}/landing", store, none, archive=False).count() == 0
+    assert ingest_clinic_files(spark, f"{scratch_dir}/landing", store, none).count() == 0
     sheets.write.mode("append").parquet(f"{scratch_dir}/landing")
-    got = ingest_clinic_files(spark, f"{scratch_dir}/landing", store, none, archive=False)
+    got = ingest_clinic_files(spark, f"{scratch_dir}/landing", store, none)
     visits = C.accepted(C.clean_visits(sheets.filter(F.col("sheet") == C.VISIT_SHEET), C.DEFAULT_ORIGIN, " "), "Data_Atendimento")
     applications = C.accepted(C.clean_applications(sheets.filter(F.col("sheet") == C.APPLICATION_SHEET)), "AGENDAMENTO")
     want = {r["CPF"] for r in visits.select("CPF").union(applications.select("CPF")).distinct().collect()}
     assert want and sorted(r["CPF"] for r in got.collect()) == sorted(want)
 
 
+def _sheet_row(name, cpf, day, note, kind="atendimento"):
+    return {"sheet": kind, "Nome": name, "CPF": cpf, "Data_Atendimento": day if kind == "atendimento" else "", "AGENDAMENTO": day,
+            "Medicamento": "BEVACIZUMABE", "Processo_Judicial": "", "INDICACAO": "SIM OD", "OBS": note}
+
+
+def _write_sheet(folder, name, rows):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
+        out = csv.DictWriter(fh, list(rows[0]), lineterminator="\n")
+        out.writeheader()
+        out.writerows(rows)
+
+
+def test_csv_sheets_with_line_breaks_load_once(spark, sf001, scratch_dir, monkeypatch):
+    # made-up sheets: cells with line breaks, quotes, commas and spaces at their ends
+    notes = ['first\nsecond, "third"\r\nfourth', " padded ", 'back\\slash "', "\n"]
+    landing, store = f"{scratch_dir}/landing", ClinicStore(f"{scratch_dir}/store")
+    none = spark.read.parquet(f"{sf001}/patients.parquet").limit(0)
+    _write_sheet(landing, "b.csv", [_sheet_row("Bia", "2", "01/02/2024", notes[0]), _sheet_row("Late Ana", "1", "02/02/2024", notes[1])])
+    _write_sheet(landing, "a.csv", [_sheet_row("Ana", "1", "01/01/2024", notes[2]), _sheet_row("", "", "03/01/2024", "no id"),
+                                    _sheet_row("Caio", "3", "3/1/2024", notes[3], "aplicacao")])
+    merge = stream.merge_partitions
+
+    def stopped(*args, **kwargs):
+        merge(*args, **kwargs)
+        raise RuntimeError("stopped after the documents were written")
+
+    monkeypatch.setattr(stream, "merge_partitions", stopped)
+    with pytest.raises(Exception, match="stopped after the documents"):
+        stream.ingest_clinic_csv(spark, landing, store, none)
+    monkeypatch.setattr(stream, "merge_partitions", merge)
+    report = {("a.csv", 3, 1, 2), ("b.csv", 2, 0, 1)}
+    for _ in range(2):
+        assert {tuple(r) for r in stream.ingest_clinic_csv(spark, landing, store, none).collect()} == report
+    docs = {r.CPF: r for r in stream.read_documents(spark, store, none.schema).collect()}
+    assert {cpf: r.Nome for cpf, r in docs.items()} == {"1": "Ana", "2": "Bia", "3": "Caio"}
+    assert {v.OBS for cpf in "12" for v in docs[cpf].Atendimento_Inicial} == set(notes[:3])
+    assert [a.OBS for a in docs["3"].Agendamento_Aplicacao] == notes[3:]
+    assert {r.file_name for r in spark.read.parquet(store.archive).collect()} == {"a.csv", "b.csv"}
+    _write_sheet(landing, "c.csv", [_sheet_row("Davi", "4", "31/02/2024", "no such day"), _sheet_row("Eva", "5", "01/03/2024", "")])
+    assert {tuple(r) for r in stream.ingest_clinic_csv(spark, landing, store, none).collect()} == {*report, ("c.csv", 2, 1, 1)}
+
+
 def test_merge_persons_joins_differently_written_ids(spark):
     # Made-up documents for the test: one person under three spellings, two stored; one id without digits.
     visit = "struct<Medicamento:string>"
