@@ -4,9 +4,12 @@ Every table has two builds that give the same rows:
 
 * a *full build*, one declarative plan over the processed tables, and
 * an *incremental load* for one drop that touches only the seasons the drop
-  carries: race results are upserted on the processed results' key, standings
-  are recomputed from all rows of the touched seasons and replace those
-  seasons, and scored finishes get an audited upsert on (driver_id, race_id).
+  carries: race results are upserted on the processed results' key, and scored
+  finishes get an audited upsert on (driver_id, race_id). Standings follow from
+  differences: for each result that a drop changes, its new row adds to the totals
+  of its group and its old row takes away from them. A drop's differences are kept as
+  one small partition, so the standings of a season are sums over these and never
+  read its results again, and loading a drop twice counts it once.
 
 Race results are keyed by the result they come from (``result_id``, kept as a
 storage column and dropped on read) rather than by driver name: two namesakes
@@ -26,8 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.operators.changes import upsert_all, upsert_audited
-from tablework.operators.tables import merge_partitions, prune_partitions, read_table, touched_partitions, write_new
+from tablework.operators.tables import merge_partitions, read_table, replace_partitions
 from tablework.plans.racing.ingest import RacingStore, read_processed
+from tablework.session import path_exists
 
 SEASON = "race_year"
 
@@ -76,20 +80,22 @@ def join_results(
     return joined.withColumn("created_date", now).select(*RACE_RESULT_COLUMNS, *keep)
 
 
+def ranked(groups: DataFrame) -> DataFrame:
+    """Add ``rank``: the order of a season's groups by points, then wins; ties share a rank with a gap after them.
+
+    The window runs over aggregated groups, never over raw rows.
+    """
+    return groups.withColumn("rank", F.rank().over(Window.partitionBy(SEASON).orderBy(F.desc("total_points"), F.desc("wins"))))
+
+
 def standings(race_results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Points, wins and rank per group of a season.
 
-    ``total_points`` sums points (NULL adds nothing; all NULL gives NULL),
-    ``wins`` counts first places, and ``rank`` orders the groups of a season by
-    points then wins, ties sharing a rank with a gap after them. The window runs
-    over the aggregated groups, never over raw rows.
+    ``total_points`` sums points (NULL adds nothing; all NULL gives NULL) and ``wins``
+    counts first places.
     """
-    agg = race_results.groupBy(*keys).agg(
-        F.sum("points").alias("total_points"),
-        F.count_if(F.col("position") == 1).alias("wins"),
-    )
-    w = Window.partitionBy(SEASON).orderBy(F.desc("total_points"), F.desc("wins"))
-    return agg.withColumn("rank", F.rank().over(w))
+    totals = race_results.groupBy(*keys).agg(F.sum("points").alias("total_points"), F.count_if(F.col("position") == 1).alias("wins"))
+    return ranked(totals)
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:
@@ -148,14 +154,26 @@ RESULT_KEY = ["result_id", "race_id"]
 PRESENT = "present"
 
 
-def load_race_results(
-    spark: SparkSession, store: RacingStore, file_date: str | None, now: Column | None = None
-) -> None:
-    """Upsert one drop's joined results on the result key; None rebuilds all."""
+#: Presentation table of what each drop added to the totals of a season's drivers and teams.
+DIFFERENCES = "season_differences"
+
+
+def season_differences(new: DataFrame, old: DataFrame) -> DataFrame:
+    """What changed race results add to each group's points, scored results, wins and results."""
+    columns = [*DRIVER_TEAM_KEYS, F.col("points").cast("double").alias("points"), "position"]
+    rows = new.select(*columns, F.lit(1).alias("sign")).unionByName(old.select(*columns, F.lit(-1).alias("sign")))
+    return rows.groupBy(*DRIVER_TEAM_KEYS).agg(
+        F.sum(F.col("sign") * F.col("points")).alias("points"),
+        F.sum(F.when(F.col("points").isNotNull(), F.col("sign")).otherwise(0)).alias("scored"),
+        F.sum(F.when(F.col("position") == 1, F.col("sign")).otherwise(0)).alias("wins"),
+        F.sum("sign").alias("results"),
+    )
+
+
+def load_race_results(spark: SparkSession, store: RacingStore, file_date: str, now: Column | None = None) -> None:
+    """Upsert one drop's joined results on the result key, and keep what it changes in the seasons' totals."""
     now = F.current_timestamp() if now is None else now
-    results = read_processed(spark, store, "results")
-    if file_date is not None:
-        results = results.filter(F.col("file_date") == F.lit(file_date))
+    results = read_processed(spark, store, "results").filter(F.col("file_date") == F.lit(file_date))
     rows = join_results(
         results,
         read_processed(spark, store, "races"),
@@ -170,34 +188,33 @@ def load_race_results(
     carried = results.join(read_processed(spark, store, "races").select("race_id", SEASON), "race_id").select(*RESULT_KEY, SEASON, "file_date")
     batch = carried.join(rows.drop("file_date").withColumn(PRESENT, F.lit(True)), [*RESULT_KEY, SEASON], "left")
     batch = batch.withColumn(PRESENT, F.coalesce(PRESENT, F.lit(False)))
-    path = store.presentation("race_results")
-    if file_date is None:
-        write_new(batch, path, [SEASON], sort_by=["file_date"])
-        return
-    merge_partitions(
-        spark, batch, path, [SEASON], lambda held, new: new if held is None else upsert_all(held, new, RESULT_KEY), ["file_date"]
-    )
+    differences = f"{store.presentation(DIFFERENCES)}/file_date={file_date}"
+
+    def merge(held: DataFrame | None, new: DataFrame) -> DataFrame:
+        # written before the old rows go; a drop that is loaded again has its differences already
+        if not path_exists(spark, f"{differences}/_SUCCESS"):
+            old = new.limit(0) if held is None else held.join(new.select(*RESULT_KEY), RESULT_KEY, "left_semi")
+            season_differences(new.filter(PRESENT), old.filter(PRESENT)).write.mode("overwrite").parquet(differences)
+        return new if held is None else upsert_all(held, new, RESULT_KEY)
+
+    merge_partitions(spark, batch, store.presentation("race_results"), [SEASON], merge, ["file_date"])
 
 
-def load_standings(spark: SparkSession, store: RacingStore, table: str, file_date: str | None) -> None:
-    """Recompute the standings of the seasons a drop touches and replace those seasons.
+def load_standings(spark: SparkSession, store: RacingStore, table: str, file_date: str) -> None:
+    """Replace the standings of the seasons that a drop touches, from the differences of all drops.
 
     ``table`` is ``driver_standings``, ``driver_team_standings`` or
     ``constructor_standings``.
     """
     keys = {"driver_standings": DRIVER_KEYS, "driver_team_standings": DRIVER_TEAM_KEYS,
             "constructor_standings": TEAM_KEYS}[table]
-    stored = read_table(spark, store.presentation("race_results"))
-    touched = stored if file_date is None else stored.filter(F.col("file_date") == F.lit(file_date))
-    seasons = touched_partitions(touched, [SEASON])
-    ranked = standings(prune_partitions(stored, [SEASON], seasons).filter(PRESENT), keys).withColumn(PRESENT, F.lit(True))
+    differences = spark.read.parquet(store.presentation(DIFFERENCES))
+    touched = differences.filter(F.col("file_date") == F.lit(file_date)).select(SEASON).distinct()
+    sums = differences.join(touched, SEASON, "left_semi").groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("points", "scored", "wins", "results")])
+    totals = sums.filter("results > 0").select(*keys, F.when(F.col("scored") > 0, F.col("points")).alias("total_points"), "wins")
     # a season that lost its last result keeps one row that isn't present
-    rows = touched.select(SEASON).distinct().join(ranked, SEASON, "left").withColumn(PRESENT, F.coalesce(PRESENT, F.lit(False)))
-    path = store.presentation(table)
-    if file_date is None:
-        write_new(rows, path, [SEASON])
-        return
-    merge_partitions(spark, touched, path, [SEASON], lambda _held, _new: rows, values=seasons)
+    rows = touched.join(ranked(totals).withColumn(PRESENT, F.lit(True)), SEASON, "left").withColumn(PRESENT, F.coalesce(PRESENT, F.lit(False)))
+    replace_partitions(rows, store.presentation(table), [SEASON])
 
 
 def load_calculated(spark: SparkSession, store: RacingStore, file_date: str, now: Column) -> None:
