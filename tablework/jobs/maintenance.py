@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablework.jobs.common import feeds, run_root
 from tablework.operators.changes import delete_where, update_where
-from tablework.operators.versioned import VersionedTable, adopt_parquet as adopt
+from tablework.operators.history import RowHistory, adopt_parquet as adopt
 from tablework.plans.racing.builds import processed_results
 from tablework.plans.versioning import rewrite
 from tablework.sources.feeds import read_feed
@@ -25,7 +25,7 @@ def adopt_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.as_of_version(0)
 
 
-def _results_table(spark: SparkSession, tables_dir: str) -> VersionedTable:
+def _results_table(spark: SparkSession, tables_dir: str) -> RowHistory:
     results = processed_results(read_feed(spark, feeds(tables_dir), "results")).select(*RESULT_COLUMNS)
     return adopt(spark, results, f"{run_root(spark, 'results-versions')}/results", datetime.now())
 

@@ -325,3 +325,10 @@ compared AS (
 SELECT upto AS file_date, compared.* EXCLUDE (i) FROM compared JOIN drops USING (i)
 WHERE i > 1 AND (points_before IS DISTINCT FROM points_after OR wins_before IS DISTINCT FROM wins_after
                  OR rank_before IS DISTINCT FROM rank_after)"""
+
+SEASON_TABLES_SQL = "WITH " + RACE_RESULTS_CTE + """,
+n AS (SELECT count(*) AS everything, count(*) FILTER (WHERE race_year = (SELECT max(race_year) FROM rr)) AS season FROM rr)
+SELECT 'race_results_python' AS table_name, 'managed' AS kind, everything AS rows, true AS listed, everything AS rows_left FROM n
+UNION ALL SELECT 'race_results_ext_py', 'external', everything, true, everything FROM n
+UNION ALL SELECT 'race_results_sql', 'managed', season, false, 0 FROM n
+UNION ALL SELECT 'race_results_ext_sql', 'external', season, false, season FROM n"""

@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.operators.changes import delete_where, insert_missing, upsert_audited
-from tablework.operators.versioned import VersionedTable
+from tablework.operators.history import RowHistory
 
 
-def create_empty(table: VersionedTable, schema_ddl: str, saved_at: datetime) -> int:
+def create_empty(table: RowHistory, schema_ddl: str, saved_at: datetime) -> int:
     """Version 0: the empty table."""
     return table.save(table.spark.createDataFrame([], schema_ddl), "CREATE", saved_at)
 
 
 def merge_batch(
-    table: VersionedTable,
+    table: RowHistory,
     batch: DataFrame,
     keys: Sequence[str],
     update_cols: Sequence[str],
@@ -33,16 +33,16 @@ def merge_batch(
     return table.save(merged, "MERGE", saved_at)
 
 
-def delete_rows(table: VersionedTable, cond: Column, saved_at: datetime) -> int:
+def delete_rows(table: RowHistory, cond: Column, saved_at: datetime) -> int:
     return table.save(delete_where(table.current(), cond), "DELETE", saved_at)
 
 
-def restore_missing(table: VersionedTable, from_version: int, keys: Sequence[str], saved_at: datetime) -> int:
+def restore_missing(table: RowHistory, from_version: int, keys: Sequence[str], saved_at: datetime) -> int:
     """Insert back, unchanged, the rows of an earlier version whose key is now missing."""
     restored = insert_missing(table.current(), table.as_of_version(from_version), keys)
     return table.save(restored, "MERGE", saved_at)
 
 
-def rewrite(table: VersionedTable, rows: DataFrame, operation: str, saved_at: datetime) -> int:
+def rewrite(table: RowHistory, rows: DataFrame, operation: str, saved_at: datetime) -> int:
     """Save a table-level rewrite (update or delete) as a new version."""
     return table.save(rows, operation, saved_at)

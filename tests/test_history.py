@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tablework.operators.versioned import VersionedTable, adopt_parquet
+from tablework.operators.history import RowHistory, adopt_parquet
 from tablework.plans import versioning as V
 
 DDL = "driverId BIGINT, dob DATE, forename STRING, surname STRING, createdDate TIMESTAMP, updatedDate TIMESTAMP"
@@ -21,7 +21,7 @@ def _batch(spark, ids, upper):
 
 
 def test_three_day_merge_delete_restore_history_and_expiry(spark, scratch_dir):
-    table = VersionedTable(spark, f"{scratch_dir}/drivers")
+    table = RowHistory(spark, f"{scratch_dir}/drivers")
     V.create_empty(table, DDL, t(0))
     V.merge_batch(table, _batch(spark, range(1, 11), False), ["driverId"], ["dob", "forename", "surname"], t(1))
     V.merge_batch(table, _batch(spark, range(6, 16), True), ["driverId"], ["dob", "forename", "surname"], t(2))
@@ -56,3 +56,18 @@ def test_adopt_keeps_rows_and_repeats(spark, scratch_dir):
     assert [r["operation"] for r in table.history().collect()] == ["CONVERT"]
     assert sorted(map(tuple, table.as_of_version(0).collect()), key=repr) == sorted(
         [(1, "a"), (1, "a"), (2, None)], key=repr)
+
+
+def test_shared_rows_are_stored_once_and_an_empty_state_is_a_state(spark, scratch_dir):
+    table = RowHistory(spark, f"{scratch_dir}/t")
+    first = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "id int, v string")
+    changed = spark.createDataFrame([(3, "c"), (1, "a"), (2, None), (4, "d")], "id bigint, v string")
+    for rows in (first, changed, changed.limit(0), changed):
+        table.save(rows, "WRITE", t(table.latest_version() or 0))
+    states = [sorted(map(tuple, table.as_of_version(v).collect()), key=repr) for v in range(4)]
+    want = sorted(map(tuple, changed.collect()), key=repr)
+    assert states == [sorted(map(tuple, first.collect()), key=repr), want, [], want]
+    assert table.as_of_version(2).dtypes == first.dtypes
+    assert [r["rows"] for r in table.history().orderBy("version").collect()] == [4, 4, 0, 4]
+    # three rows stand in both first versions
+    assert spark.read.parquet(f"{scratch_dir}/t/rows").filter("valid_from <= 1").count() == 5

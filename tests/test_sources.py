@@ -5,10 +5,13 @@ from pathlib import Path
 import pytest
 
 from tablework.functions.parsing import parse_number
+from tablework.jobs.catalog import season_tables
+from tablework.jobs.racing_sql import SEASON_TABLES_SQL
 from tablework.plans.stock import loads as L
 from tablework.sources import sinks
 from tablework.sources.documents import conform_documents, read_documents
 from tablework.sources.landing import file_headers, list_landing_files, route_landing_files, scan_csv_by_header
+from tests.oracle import assert_matches
 
 
 def _write(path, text):
@@ -137,3 +140,7 @@ def test_more_pairs_than_columns_fail(spark):
 def test_a_number_ends_with_its_cell(spark):
     cells = spark.createDataFrame([("12",), (" 12 ",), ("12\n",)], "c string")
     assert [r[0] for r in cells.select(parse_number("c")).collect()] == [12.0, 12.0, None]
+
+
+def test_season_tables_are_kept_and_retired(spark, sf001):
+    assert_matches(season_tables(spark, sf001), sf001, SEASON_TABLES_SQL)
