@@ -41,6 +41,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores if the table has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def utf8(column: Column | str) -> Column:
     """A text column as UTF-8 bytes, NULL as empty."""
     column = F.col(column) if isinstance(column, str) else column

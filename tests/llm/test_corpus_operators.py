@@ -63,6 +63,26 @@ def test_mixing_takes_rows_without_an_id_or_with_a_repeated_one(spark):
     assert Counter(map(tuple, got)) == Counter(rows)
 
 
+def test_stages_drop_rows_and_not_ids(spark, scratch_dir):
+    # ids that repeat or are missing, and columns named like those that the stages add
+    schema = "doc_id long, text string, source string, row string, copies int, times int"
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, t, "s", "x", 1, 2) for i, t in [(1, "same text"), (2, "same text"), (2, "different"), (2, "different"), (None, words), (None, "none"), (3, words + " more")]]
+    docs = spark.createDataFrame(rows, schema)
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert exact.columns == docs.columns
+    assert sorted(r.text for r in exact.collect()) == sorted(["same text", "different", words, "none", words + " more"])
+    near = corpus_pipeline.drop_near_copies(spark, exact, "").collect()
+    assert len(near) == 4 and {"same text", "different", "none"} < {r.text for r in near}
+    assert Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == Counter(r[1] for r in rows)
+    # made-up insults; the labelled texts and others without an id
+    texts = [f"hello number{i} friend" + " grumbler" * (i % 4 == 0) for i in range(200)]
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    mixed = spark.createDataFrame([(i if i < 100 else None, t, "s", "x", 1, 2) for i, t in enumerate(texts)], schema)
+    left = corpus_pipeline.drop_toxic(spark, mixed, scratch_dir).collect()
+    assert sorted(r.text for r in left) == sorted(t for t in texts if "grumbler" not in t)
+
+
 def test_near_copies_match_all_pairs(spark):
     words = [f"w{i}" for i in range(60)]
     edited = [" ".join(w if i != at else "new" for i, w in enumerate(words)) for at in (0, 5, 20, 58)]
