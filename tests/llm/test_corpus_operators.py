@@ -69,7 +69,10 @@ def test_stages_drop_rows_and_not_ids(spark, scratch_dir):
     words = " ".join(f"w{i}" for i in range(60))
     rows = [(i, t, "s", "x", 1, 2) for i, t in [(1, "same text"), (2, "same text"), (2, "different"), (2, "different"), (None, words), (None, "none"), (3, words + " more")]]
     docs = spark.createDataFrame(rows, schema)
+    docs.repartition(3).write.parquet(f"{scratch_dir}/docs")
+    from_files = corpus_pipeline.drop_exact_copies(spark, spark.read.parquet(f"{scratch_dir}/docs"), "")
     exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(r.text for r in from_files.collect()) == sorted(r.text for r in exact.collect())
     assert exact.columns == docs.columns
     assert sorted(r.text for r in exact.collect()) == sorted(["same text", "different", words, "none", words + " more"])
     near = corpus_pipeline.drop_near_copies(spark, exact, "").collect()
