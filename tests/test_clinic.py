@@ -10,7 +10,7 @@ from tablework.jobs import clinic as J
 from tablework.jobs import clinic_sql as Q
 from tablework.plans.clinic import clean as C
 from tablework.plans.clinic import documents as D
-from tablework.plans.clinic import stream
+from tablework.plans.clinic import monthly, reports, stream
 from tablework.plans.clinic.stream import ClinicStore, ingest_clinic_files
 from tests.oracle import assert_matches
 
@@ -207,6 +207,21 @@ def test_csv_sheets_with_line_breaks_load_once(spark, sf001, scratch_dir, monkey
     assert {tuple(r) for r in stream.ingest_clinic_csv(spark, landing, store, none).collect()} == {*report, ("c.csv", 2, 1, 1)}
 
 
+def test_monthly_report_follows_the_landed_sheets(spark, sf001, scratch_dir):
+    sheets, documents = spark.read.parquet(f"{sf001}/clinic_sheets.parquet"), spark.read.parquet(f"{sf001}/patients.parquet")
+    store, landing = ClinicStore(f"{scratch_dir}/store"), f"{scratch_dir}/landing"
+    middle = sorted(r[0] for r in sheets.select("file_name").distinct().collect())[40]
+    for part in (sheets.filter(F.col("file_name") < middle), sheets.filter(F.col("file_name") >= middle), sheets.limit(0)):
+        part.write.mode("append").parquet(landing)
+        report = monthly.keep_monthly_report(spark, landing, store, documents)
+        held = stream.read_documents(spark, store, documents.schema)
+        want = {}
+        for i, count in enumerate((reports.monthly_indicated, reports.monthly_treated, reports.monthly_not_indicated, reports.monthly_no_show)):
+            for r in count(held).collect():
+                want.setdefault(r["Meses"], [0] * 4)[i] = r[0]
+        assert {r["Meses"]: list(r)[1:] for r in report.collect()} == want and len(want) > 12
+
+
 def test_merge_persons_joins_differently_written_ids(spark):
     # Made-up documents for the test: one person under three spellings, two stored; one id without digits.
     visit = "struct<Medicamento:string>"
