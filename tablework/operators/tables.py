@@ -134,14 +134,19 @@ def upsert_into(
     )
 
 
-def overwrite_touched_partitions(batch: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_touched_partitions(batch: DataFrame, path: str, partition_by: Sequence[str], rows_per_task: int = 1_000_000) -> None:
     """Replace every partition the batch has rows for; keep the others.
 
     For a partition column with very many values (one folder per race): rows are
     dealt over as many tasks as shuffles have, each value to one task. A rebalance
-    would merge them into a few tasks that write thousands of files in turn.
+    would merge them into a few tasks that write thousands of files in turn. A value
+    with more than ``rows_per_task`` rows is dealt over several tasks, by its size.
     """
     tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    batch.repartition(tasks, *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        *partition_by
-    ).parquet(path)
+    sizes = batch.groupBy(*partition_by).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).alias("__shares"))
+    # large values are few: at most one per rows_per_task rows of the batch
+    shared = batch.join(F.broadcast(sizes.filter("__shares > 1")), list(partition_by), "left")
+    share = F.coalesce(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in batch.columns]), F.col("__shares")), F.lit(0))
+    shared.repartition(tasks, *partition_by, share).select(*batch.columns).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(*partition_by).parquet(path)

@@ -7,6 +7,7 @@ import pytest
 from tablework.functions.parsing import parse_number
 from tablework.jobs.catalog import season_tables
 from tablework.jobs.racing_sql import SEASON_TABLES_SQL
+from tablework.operators.tables import overwrite_touched_partitions
 from tablework.plans.stock import loads as L
 from tablework.sources import sinks
 from tablework.sources.documents import conform_documents, read_documents
@@ -89,6 +90,16 @@ def test_path_partition_overwrite_keeps_other_partitions(spark, scratch_dir):
     assert sinks.move_column_last(df, "id").columns == ["part", "id"]
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch_dir):
+    path = f"{scratch_dir}/races"
+    rows = [(i, 7 if i % 2 else i) for i in range(400)]  # race 7 has half of all rows
+    overwrite_touched_partitions(spark.createDataFrame(rows, "result_id int, race_id int"), path, ["race_id"], rows_per_task=25)
+    assert len(list(Path(path, "race_id=7").glob("*.parquet"))) > 2 and len(list(Path(path, "race_id=8").glob("*.parquet"))) == 1
+    overwrite_touched_partitions(spark.createDataFrame([(1000, 7), (1001, None)], "result_id int, race_id int"), path, ["race_id"])
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("result_id", "race_id").collect() if r[1] in (7, None))
+    assert got == [(1000, 7), (1001, None)]
+
+
 def test_raw_tables_over_delivered_files(spark, scratch_dir):
     from tablework.plans.catalog import create_layers, register_raw_tables
     from tablework.sources.feeds import FeedSource
