@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -117,6 +118,30 @@ def test_near_copies_that_share_one_crowded_band_are_linked(spark):
     assert {tuple(r) for r in near_dedup.link_sets(nodes, docs, 5).collect()} == {(30, 30), (31, 30)}
 
 
+def test_a_varied_group_of_near_copies_loses_no_link(spark, monkeypatch):
+    """Copies with edits of their own: some pairs are just similar enough, and most are not."""
+    monkeypatch.setattr(near_dedup, "MEET_AT_ONCE", 7)
+    dice = random.Random(4)
+    words = [f"w{i}" for i in range(80)]
+    texts = [" ".join(f"e{dice.randrange(9)}" if dice.random() < dice.choice((0.01, 0.03, 0.06)) else w for w in words) for _ in range(150)]
+    sets = [{tuple(t.split()[i : i + 4]) for i in range(77)} for t in texts]
+    links = [(a, b) for a, b in itertools.combinations(range(150), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    lowest = list(range(150))
+    for _ in texts:
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    assert 10 < len(set(lowest)) < 140
+    got = near_dedup.find_near_copies(documents(spark, texts), width=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(lowest))
+
+    # the exact comparison alone, with every set a component of its own
+    rows = [(i, sorted(hash(shingle) for shingle in s)) for i, s in enumerate(sets)]
+    whole = spark.createDataFrame(rows, "node long, shingles array<long>")
+    alone = whole.select("node", F.size("shingles").cast("long").alias("n"), F.col("node").alias("component"), F.lit(0).alias("band"))
+    found = {tuple(r) for r in near_dedup._pairs_by_rare_shingles(alone, whole).collect()}
+    assert set(links) <= found and len(found) < 150 * 149 / 2
+
+
 def test_encoding_is_reversible_and_optimal(spark, model_file):
     got = piece_codec.decode_texts(piece_codec.encode_texts(documents(spark, ODD), model_file), model_file).collect()
     assert {r.doc_id: r.decoded for r in got} == {i: t or "" for i, t in enumerate(ODD)}
