@@ -18,12 +18,14 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm.common import documents, in_parts, spread, stored, utf8
-from tablework.llm.pieces import SPACE_MARK, Vocabulary, load_vocabulary
+from tablework.llm.lattice import PieceTree, build, in_chunks, piece_tree
+from tablework.llm.pieces import load_vocabulary
 
 #: Words, by frequency, that every executor holds in memory; no longer than FREQUENT_CHARS.
 FREQUENT_WORDS = 200_000
@@ -32,67 +34,12 @@ FREQUENT_CHARS = 64
 COUNTED_AT_ONCE = 200_000
 #: Pieces' worth of training text that the vocabulary's own scores count for.
 PRIOR_PIECES = 10_000.0
-#: Key of the end of a text among the pieces; its prior probability is one in a hundred words.
-END = "\n"
+#: Prior probability of a text's end among the pieces.
 END_PRIOR = 0.01
 #: Added to every count of the plain word model.
 SMOOTHING = 0.1
 LOG10 = math.log(10)
 
-Edges = list[list[tuple[int, float, str]]]
-
-
-def _add(a: float, b: float) -> float:
-    """log(exp(a) + exp(b))"""
-    if a < b:
-        a, b = b, a
-    return a if b == -math.inf else a + math.log1p(math.exp(b - a))
-
-
-def lattice(word: str, scores: dict[str, float], reach: dict[str, int]) -> Edges:
-    """Edges that end at each position: (start, log probability, piece).
-
-    ``reach`` is the length of the longest piece by its first two characters. A
-    character without a piece of its own is spelt by its bytes' pieces.
-    """
-    text = SPACE_MARK + word
-    edges: Edges = [[] for _ in range(len(text) + 1)]
-    for start in range(len(text)):
-        for end in range(start + 1, min(start + reach.get(text[start : start + 2], 1), len(text)) + 1):
-            score = scores.get(text[start:end])
-            if score is not None:
-                edges[end].append((start, score, text[start:end]))
-        if text[start] not in scores:
-            by_bytes = sum(scores[f"<{b}>"] for b in text[start].encode("utf-8", "replace"))
-            edges[start + 1].append((start, by_bytes, ""))
-    return edges
-
-
-def forward(edges: Edges) -> list[float]:
-    """Log probability of each prefix, summed over all its segmentations."""
-    alpha = [0.0]
-    for into in edges[1:]:
-        paths = [alpha[start] + score for start, score, _ in into]
-        best = max(paths, default=-math.inf)
-        alpha.append(best + math.log(sum([math.exp(path - best) for path in paths])) if len(paths) > 1 else best)
-    return alpha
-
-
-def expected_pieces(edges: Edges, alpha: list[float]) -> Iterator[tuple[str, float]]:
-    """Expected number of times that each piece is used in the word."""
-    beta = [-math.inf] * len(edges)
-    beta[-1] = 0.0
-    for end in range(len(edges) - 1, 0, -1):
-        for start, score, piece in edges[end]:
-            beta[start] = _add(beta[start], score + beta[end])
-            if piece:
-                yield piece, math.exp(alpha[start] + score + beta[end] - alpha[-1])
-
-
-def piece_scores(vocabulary: Vocabulary) -> dict[str, float]:
-    scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
-    return scores | {f"<{b}>": score for b, (_, score) in enumerate(vocabulary.byte_pieces)}
-
 
 def _flushed(counts: Counter, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(counts.keys(), schema[0].type), pa.array(counts.values(), schema[1].type)], schema=schema)
@@ -113,47 +60,48 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _flushed(counts, schema)
 
 
-def _count_pieces(scores: dict[str, float], reach: dict[str, int]) -> Callable:
+def _texts(words: pa.Array) -> list[str]:
+    return [word.decode("utf-8", "replace") for word in words.to_pylist()]
+
+
+def _count_pieces(tree: PieceTree) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected: Counter = Counter()
+        expected = np.zeros(len(tree.scores))
         for batch in batches:
-            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True):
-                edges = lattice(word.decode("utf-8", "replace"), scores, reach)
-                for piece, share in expected_pieces(edges, forward(edges)):
-                    expected[piece] += n * share
-        yield _flushed(expected, pa.schema([("piece", pa.string()), ("n", pa.float64())]))
+            words, times = _texts(batch["word"]), batch["n"].to_numpy()
+            for part in in_chunks(words):
+                expected += build(words[part], tree).expected_pieces(tree.scores, times[part])
+        used = np.flatnonzero(expected)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(expected[used])], names=["piece", "n"])
 
     return run
 
 
-def fit_pieces(words: DataFrame, texts: int, vocabulary: Vocabulary) -> dict[str, float]:
-    """The pieces' scores fitted to the training words, one row per piece being collected."""
-    prior = piece_scores(vocabulary)
-    run = _count_pieces(prior, vocabulary.reach)
-    found = (
-        spread(words.filter("n > 0")).mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
-    )
-    counts = {row.piece: row.n for row in found}
-    total = math.log(sum(counts.values()) + texts + PRIOR_PIECES)
-    fitted = {
-        piece: math.log(counts.get(piece, 0.0) + PRIOR_PIECES * (1 - END_PRIOR) * math.exp(score)) - total
-        for piece, score in prior.items()
-    }
-    return fitted | {END: math.log(texts + PRIOR_PIECES * END_PRIOR) - total}
+def fit_pieces(words: DataFrame, texts: int, tree: PieceTree) -> tuple[np.ndarray, float]:
+    """The pieces' scores fitted to the training words, and that of a text's end.
+
+    One row per piece is collected.
+    """
+    found = spread(words.filter("n > 0")).mapInArrow(_count_pieces(tree), "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+    counts = np.zeros(len(tree.scores))
+    for row in found.collect():
+        counts[row.piece] = row.n
+    total = math.log(counts.sum() + texts + PRIOR_PIECES)
+    fitted = np.log(counts + PRIOR_PIECES * (1 - END_PRIOR) * np.exp(tree.scores)) - total
+    return fitted, math.log(texts + PRIOR_PIECES * END_PRIOR) - total
 
 
-def _score_words(prior: dict[str, float], fitted: dict[str, float], reach: dict[str, int]) -> Callable:
+def _score_words(tree: PieceTree, fitted: np.ndarray) -> Callable:
     schema = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("fitted", pa.float64()), ("given", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: tuple[list, list] = ([], [])
-            for word in batch["word"].to_pylist():
-                edges = lattice(word.decode("utf-8", "replace"), fitted, reach)
-                found[0].append(forward(edges)[-1] / LOG10)
-                given = [[(start, prior[piece] if piece else score, piece) for start, score, piece in into] for into in edges]
-                found[1].append(forward(given)[-1] / LOG10)
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], *map(pa.array, found)], schema=schema)
+            words = _texts(batch["word"])
+            found = np.empty((2, len(words)))
+            for part in in_chunks(words):
+                lattices = build(words[part], tree)
+                found[:, part] = lattices.word_scores(fitted), lattices.word_scores(tree.scores)
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], *map(pa.array, found / LOG10)], schema=schema)
 
     return run
 
@@ -200,7 +148,7 @@ def text_scores(docs: DataFrame, held_out: Column, model_file: str, id_col: str
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score,
     given_score``.
     """
-    vocabulary = load_vocabulary(model_file)
+    tree = piece_tree(load_vocabulary(model_file))
     texts = docs.select(F.col(id_col).alias("doc"), utf8(text_col).alias("text"), held_out.alias("held_out"))
     counted = stored(
         texts.select("text", "held_out").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
@@ -214,10 +162,9 @@ def text_scores(docs: DataFrame, held_out: Column, model_file: str, id_col: str
     def base(n: Column) -> Column:
         return F.log10((n + SMOOTHING) / mass) if mass else F.lit(0.0)
 
-    prior = piece_scores(vocabulary)
-    fitted = fit_pieces(counted, ends, vocabulary)
+    fitted, fitted_end = fit_pieces(counted, ends, tree)
     scored = stored(
-        spread(counted).mapInArrow(_score_words(prior, fitted, vocabulary.reach), "word binary, n long, fitted double, given double").withColumn(
+        spread(counted).mapInArrow(_score_words(tree, fitted), "word binary, n long, fitted double, given double").withColumn(
             "base", base(F.col("n"))
         ),
         "word-scores",
@@ -240,7 +187,7 @@ def text_scores(docs: DataFrame, held_out: Column, model_file: str, id_col: str
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum(F.col("n_known") + F.when(F.col("w_n") > 0, F.col("times")).otherwise(0)) + int(ends > 0)).alias("n_known"),
         (summed("base") + end).alias("base_score"),
-        (summed("fitted") + fitted[END] / LOG10).alias("score"),
+        (summed("fitted") + fitted_end / LOG10).alias("score"),
         (summed("given") + math.log10(END_PRIOR)).alias("given_score"),
     )
     return sums.select(

@@ -8,12 +8,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablework.llm import exact_dedup, likelihood, line_dedup, mixing, near_dedup, piece_codec, private_data, quality_rules, toxicity, web_archive
-from tablework.llm.pieces import load_vocabulary
+from tablework.llm import exact_dedup, lattice, likelihood, line_dedup, mixing, near_dedup, piece_codec, private_data, quality_rules, toxicity, web_archive
+from tablework.llm.pieces import Vocabulary, load_vocabulary
 
 SPACE = r"[\x20\x09-\x0D]"
 DOCS = "doc_id long, text string, source string, text_sha256 string, slot int"
@@ -160,12 +161,36 @@ def test_encoding_is_reversible_and_optimal(spark, model_file):
     assert sum(scores[i] for i in ids) == pytest.approx(best("▁abc"), abs=1e-4)
 
 
-def test_lattice_sums_all_segmentations():
-    scores = {"▁": -1.0, "▁a": -2.0, "a": -1.5, "b": -1.0, "ab": -3.0, "▁ab": -4.0}
-    reach = {"▁a": 3, "ab": 2}
-    found = likelihood.forward(likelihood.lattice("ab", scores, reach))[-1]
-    paths = [-1 - 1.5 - 1, -1 - 3, -2 - 1, -4]
-    assert found == pytest.approx(math.log(sum(map(math.exp, paths))))
+def test_lattices_sum_all_cuts_of_random_words():
+    dice = random.Random(2)
+    pieces = {"▁": -1.0, "▁a": -2.0, "a": -1.5, "b": -1.0, "ab": -3.0, "▁ab": -4.0, "bab": -2.5, "▁b": -3.5}
+    byte_scores = [-6.0 - b / 100 for b in range(256)]
+    vocabulary = Vocabulary({p: (i, s) for i, (p, s) in enumerate(pieces.items())}, [(0, s) for s in byte_scores], 3, {})
+    words = ["ab", "é🎉", *("".join(dice.choice("aabbé🎉") for _ in range(dice.randrange(1, 9))) for _ in range(60))]
+    tree = lattice.piece_tree(vocabulary)
+
+    def cuts(text):
+        """Every cut of the text, as the numbers of its pieces."""
+        if not text:
+            yield []
+        for end in range(1, len(text) + 1):
+            if text[:end] in pieces:
+                yield from ([list(pieces).index(text[:end]), *rest] for rest in cuts(text[end:]))
+            elif end == 1:
+                yield from ([*(len(pieces) + b for b in text[0].encode()), *rest] for rest in cuts(text[1:]))
+
+    times = [dice.randrange(5) for _ in words]
+    scores, used = [], [0.0] * len(tree.scores)
+    for word, n in zip(words, times, strict=True):
+        ways = [(cut, math.exp(sum(tree.scores[p] for p in cut))) for cut in cuts("▁" + word)]
+        total = sum(chance for _, chance in ways)
+        scores.append(math.log(total))
+        for cut, chance in ways:
+            for piece in cut:
+                used[piece] += n * chance / total
+    lattices = lattice.build(words, tree)
+    assert lattices.word_scores(tree.scores).tolist() == pytest.approx(scores)
+    assert lattices.expected_pieces(tree.scores, np.array(times)).tolist() == pytest.approx(used)
 
 
 def test_word_model_of_the_likelihood(spark, model_file):
