@@ -37,11 +37,12 @@ RECORD = [
 SCHEMA = """warc_type string, record_id string, refers_to string, target_uri string, date string, content_type string,
 source_headers map<string,string>, source_digest string, block_digest string, content_length long, block binary"""
 
-#: Elements whose content isn't text, and those that end a line.
+#: Elements whose content isn't text, and those that end a line. A tag that isn't closed
+#: reaches to the end of the page, as in browsers, so no part of a page is read twice.
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*>", re.I)
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
+BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*(?:>|\Z)", re.I)
+TAG = re.compile(r"<[/!?a-zA-Z][^>]*(?:>|\Z)")
+TITLE = re.compile(r"<title[^>]*(?:>(.*?)(</title|\Z)|\Z)", re.I | re.S)
 CHARSET = re.compile(r"charset=[\"']?([\w.-]+)", re.I)
 
 
@@ -91,7 +92,7 @@ def derived_records(record_id: str | None, target_uri: str | None, date: str | N
     status = (head or "").partition("\n")[0].split()
     about = {
         "status": status[1] if len(status) > 1 else None,
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
+        "title": " ".join(html.unescape(title[1]).split()) if title and title[2] else None,
         "payload-length": len(payload),
         "text-length": len(text),
     }
@@ -123,7 +124,10 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def archive_bytes(record: dict) -> bytes:
-    """One derived record in the archive's file format, ready to be appended to a file."""
+    """One derived record in the archive's file format, ready to be appended to a file.
+
+    The source's payload digest and header fields stand in fields of their own.
+    """
     names = {
         "WARC-Type": "warc_type",
         "WARC-Record-ID": "record_id",
@@ -131,8 +135,10 @@ def archive_bytes(record: dict) -> bytes:
         "WARC-Target-URI": "target_uri",
         "WARC-Date": "date",
         "WARC-Block-Digest": "block_digest",
+        "WARC-Source-Payload-Digest": "source_digest",
         "Content-Type": "content_type",
         "Content-Length": "content_length",
     }
     head = "".join(f"{name}: {record[key]}\r\n" for name, key in names.items() if record[key] is not None)
+    head += "".join(f"WARC-Source-Header: {name}: {value}\r\n" for name, value in dict(record["source_headers"] or {}).items())
     return f"WARC/1.1\r\n{head}\r\n".encode() + record["block"] + b"\r\n\r\n"

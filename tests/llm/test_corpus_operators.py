@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -292,3 +293,18 @@ def test_derived_archive_records(spark):
     assert bytes(text.block).decode() == "T & t\ncafé\ntwo"
     assert (text.refers_to, text.source_headers["x-a"], text.source_digest) == ("<id:1>", "1, 2", web_archive.digest(page))
     assert web_archive.archive_bytes(text.asDict()).startswith(b"WARC/1.1\r\nWARC-Type: conversion\r\n")
+    written = web_archive.archive_bytes(text.asDict()).decode()
+    assert f"WARC-Source-Payload-Digest: {text.source_digest}\r\n" in written and "WARC-Source-Header: x-a: 1, 2\r\n" in written
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<p ", "<title", "<title>", "<!--", "<script>", "</"])
+def test_pages_of_unclosed_tags_take_linear_time(opening):
+    page = b"<p>seen</p>" + opening.encode() * (1_000_000 // len(opening))
+    start = time.process_time()
+    _, conversion = web_archive.derived_records("<id:1>", None, None, None, page)
+    assert time.process_time() - start < 1
+    assert conversion[-1].startswith(b"seen")
+
+
+def test_a_tag_may_hold_a_less_than_sign_in_a_value():
+    assert web_archive.plain_text('<p>one <a title="x<y">two</a> 1 < 2</p>three <b') == "one two 1 < 2\nthree"
