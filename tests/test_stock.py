@@ -1,3 +1,6 @@
+from collections import Counter
+from datetime import date
+
 import pytest
 
 from tablework.jobs import stock as J
@@ -78,6 +81,22 @@ def test_duplicate_price_counts_twice(spark):
     assert sorted(str(r["DATA"]) for r in prices.collect()) == ["2024-02-01", "2024-02-01", "None"]
 
 
+def test_item_history_sorts_before_it_pairs_counts_with_prices(spark, monkeypatch):
+    monkeypatch.setattr(Rp, "ROWS_TOGETHER", 3)
+    days = [None, date(2024, 1, 2), date(2024, 1, 1), date(2024, 1, 3)]
+    counts = [("A", float(i), day, "oral" if i % 2 else None) for day in days for i in range(8)]
+    priced = [("A", day, None if i == 4 else float(i)) for day in days[:3] for i in range(7)]
+    stock = spark.createDataFrame(counts, "NOME string, QTD double, DATA date, TIPO string")
+    prices = spark.createDataFrame(priced, "NOME string, DATA date, valor_unidade double")
+    history = Rp.stock_item_history(stock, prices, "A")
+    got = [tuple(r) for r in history.collect()]
+    pairs = [(*c, p or 0.0) for c in counts for p in ([x[2] for x in priced if x[1] == c[2]] if c[2] else []) or [0.0]]
+    assert Counter(got) == Counter(pairs)
+    assert [r[2] for r in got] == sorted((r[2] for r in got), key=lambda d: d or date.min)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_stock_run_out_counts_falls_as_use(spark):
     # Made-up counts for the test: A falls by 4, is refilled and falls by 6 within ten days; B is counted once.
     rows = [("A", 10.0, "2024-01-01"), ("A", 6.0, "2024-01-03"), ("A", 20.0, "2024-01-05"), ("A", 10.0, "2024-01-11"),
