@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablework.jobs import racing as R
 from tablework.jobs import racing_sql as Q
 from tablework.plans.racing.builds import RacingLayers, processed_results
-from tablework.plans.racing.ingest import RacingStore, ingest_drop, ingest_feed, read_processed
+from tablework.plans.racing.ingest import RacingStore, ingest_drop, ingest_feed, read_processed, results_batch
 from tablework.plans.racing.presentation import CALCULATED_COLUMNS
 from tablework.sources.feeds import FeedSource, read_feed
 from tests.oracle import assert_matches, rows_of
@@ -260,3 +260,8 @@ def test_one_result_id_for_two_drivers_keeps_one_row(spark, sf001, scratch_dir):
     lowest_driver = results.filter(F.col("raceId") == race).agg(F.min("driverId")).first()[0]
     assert [r["driver_id"] for r in loaded.filter(F.col("race_id") == race).collect()] == [lowest_driver]
     assert_matches(R.driver_season_points(spark, with_other_tables(sf001, f"{scratch_dir}/tables")), f"{scratch_dir}/tables", Q.DRIVER_SEASON_POINTS_SQL)
+
+
+def test_a_batch_of_results_is_dealt_out_once(spark, odd):
+    batch = results_batch(read_feed(spark, FeedSource(odd), "results"))
+    assert batch._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
