@@ -7,6 +7,7 @@ from tablework.jobs import stock as J
 from tablework.jobs import stock_sql as Q
 from tablework.plans.stock import loads as L
 from tablework.plans.stock import reports as Rp
+from tablework.streaming.landing import LISTING_TASKS, ingest_landing
 from tests.oracle import assert_matches
 
 CASES = [
@@ -117,3 +118,16 @@ def test_stock_sheets_find_cells_by_their_own_header(spark):
     got = sorted((r["NOME"], r["QTD"], str(r["DATA"]), r["TIPO"]) for r in sheet_counts(cells).collect())
     assert got == [('A, "x"', -2.0, "2024-02-01", "oral"), ('A, "x"', 5.0, "None", "oral"), ("B", 1.5, "2024-02-03", None), ("C", None, "None", None)]
     assert [(r["NOME"], str(r["DATA"]), r["valor_unidade"]) for r in sheet_prices(cells).collect()] == [("B", "2024-02-03", 2.5)]
+
+
+def test_landed_files_are_listed_by_few_tasks(spark, scratch_dir):
+    lines = spark.createDataFrame([(f"saldo_{i}.csv", 1, "NOME,QTD,DATA") for i in range(40)], "file_name string, line_no int, line string")
+    lines.repartition(1).write.partitionBy("file_name").parquet(f"{scratch_dir}/landing")
+    before, seen = spark.conf.get(LISTING_TASKS), []
+
+    def handle(batch, batch_id):
+        seen.append((int(batch.sparkSession.conf.get(LISTING_TASKS)), batch.count()))
+
+    ingest_landing(spark, f"{scratch_dir}/landing", lines.schema, handle, f"{scratch_dir}/progress")
+    assert seen == [(4 * spark.sparkContext.defaultParallelism, 40)]
+    assert spark.conf.get(LISTING_TASKS) == before
