@@ -102,7 +102,8 @@ def _added(elements: DataFrame, existing: DataFrame, name: str) -> DataFrame:
     new = elements.dropDuplicates(["CPF", "e"])
     touched = existing.join(new.select("CPF").distinct(), "CPF", "left_semi")
     have = touched.select("CPF", F.explode(name).alias("e")).dropDuplicates(["CPF", "e"])
-    fresh = new.join(have, (new["CPF"] == have["CPF"]) & new["e"].eqNullSafe(have["e"]), "left_anti")
+    # merged, as Spark takes exploded elements for as few as the documents they come from
+    fresh = new.join(have.hint("merge"), (new["CPF"] == have["CPF"]) & new["e"].eqNullSafe(have["e"]), "left_anti")
     return fresh.groupBy("CPF").agg(F.collect_list("e").alias(f"add_{name}"))
 
 

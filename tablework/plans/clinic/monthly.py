@@ -26,6 +26,8 @@ from tablework.streaming.landing import archive_batch, ingest_landing, write_bat
 
 #: Hash ranges within which new patients are numbered.
 RANGES = 1024
+#: What tells bitmaps apart.
+BITMAP = ["Meses", "figure", "bucket"]
 #: The batch that stands for the documents held before the first file.
 SEED_BATCH = -1
 #: Figure, source of its elements and how their outcome begins.
@@ -73,13 +75,23 @@ def number_patients(spark: SparkSession, store: ClinicStore, patients: DataFrame
     return _patient_numbers(spark, path).select("CPF", "number")
 
 
+def patient_bitmaps(found: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The patients of each month and figure as bitmaps: ``Meses, figure, bucket, patients``."""
+    # Both sides grow with the patients. Spark takes exploded documents for as small as their
+    # files, and would else send all of them to every task.
+    numbered = found.join(numbers.hint("merge"), "CPF")
+    # Numbers are dealt out by bitmap before any bitmap is made. Else every task would make nearly
+    # all of them, and those that join them would sort as many copies of each, 4 KB apiece.
+    places = numbered.select(
+        "Meses", "figure", F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number").alias("place")
+    )
+    return places.repartition(*BITMAP).groupBy(*BITMAP).agg(F.bitmap_construct_agg("place").alias("patients"))
+
+
 def update_report(spark: SparkSession, store: ClinicStore, touched: DataFrame, batch_id: int) -> None:
     """Add the figures of a batch's documents to the stored bitmaps."""
     found = figure_patients(touched)
-    numbers = number_patients(spark, store, found, batch_id)
-    bits = found.join(numbers, "CPF").groupBy("Meses", "figure", F.bitmap_bucket_number("number").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("patients")
-    )
+    bits = patient_bitmaps(found, number_patients(spark, store, found, batch_id))
     write_batch_partition(bits, f"{store.root}/monthly_patients", batch_id)
 
 
@@ -89,7 +101,9 @@ def monthly_report(spark: SparkSession, store: ClinicStore) -> DataFrame:
     names = [figure for figure, _, _ in FIGURES]
     if bits is None:
         return spark.createDataFrame([], "Meses string, " + ", ".join(f"{n} long" for n in names))
-    buckets = bits.groupBy("Meses", "figure", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("patients")).alias("n"))
+    # bitmaps take little room in a shuffle but 4 KB each in a task, so Spark would give a task too many
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bits.repartition(tasks, *BITMAP).groupBy(*BITMAP).agg(F.bitmap_count(F.bitmap_or_agg("patients")).alias("n"))
     counts = [F.coalesce(F.sum(F.when(F.col("figure") == name, F.col("n"))), F.lit(0)).alias(name) for name in names]
     return buckets.groupBy("Meses").agg(*counts)
 
@@ -116,7 +130,7 @@ def keep_monthly_report(
         rows = archive_batch(batch, store.archive, batch_id)
         fold_batch(spark, store, documents, rows, batch_id, origin, report)
         held = read_documents(spark, store, documents.select(*DOCUMENT_COLUMNS).schema)
-        update_report(spark, store, held.join(rows.select("CPF").distinct(), "CPF", "left_semi"), batch_id)
+        update_report(spark, store, held.join(rows.select("CPF").distinct().hint("merge"), "CPF", "left_semi"), batch_id)
 
     ingest_landing(spark, landing_dir, SHEET_DDL, handle, store.checkpoint, max_files_per_trigger)
     return monthly_report(spark, store)

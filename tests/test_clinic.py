@@ -247,3 +247,15 @@ def test_merged_patients_keep_every_person_and_element(spark, sf001):
         want = folded.select(D.person_id().alias("CPF"), F.explode(name).alias("e")).distinct()
         got = merged.select("CPF", F.explode(name).alias("e"))
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_patients_are_dealt_out_by_bitmap_before_bitmaps_are_made(spark, capsys):
+    found = spark.createDataFrame([("a", "2024-01", "treated"), ("b", "2024-01", "treated"), ("b", "2024-02", "treated")], "CPF string, Meses string, figure string")
+    numbers = spark.createDataFrame([("a", 1), ("b", 40_000)], "CPF string, number long")
+    bits = monthly.patient_bitmaps(found, numbers)
+    capsys.readouterr()
+    bits.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("partial_bitmap_construct_agg") < plan.index("Exchange") and "BroadcastHashJoin" not in plan
+    counts = bits.select("Meses", "bucket", F.bitmap_count("patients")).collect()
+    assert sorted(map(tuple, counts)) == [("2024-01", 1, 1), ("2024-01", 2, 1), ("2024-02", 2, 1)]
