@@ -10,7 +10,9 @@ from tablework.operators.changes import (
     update_where,
     upsert_all,
     upsert_audited,
+    upsert_latest,
 )
+from tablework.operators.tables import merge_partitions
 
 TARGET = "id INT, v STRING, created TIMESTAMP, updated TIMESTAMP"
 
@@ -73,3 +75,35 @@ def test_scaled_session_restores_settings(spark):
         assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 819200
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert scale_settings(0)["spark.sql.shuffle.partitions"] == "200"
+
+
+def _explained(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_small_batches_are_merged_without_shuffling_the_held_rows(spark, scratch_dir, capsys):
+    held = spark.createDataFrame([(1, "2021-01-01", "a", None), (2, "2021-03-01", "b", None)], "id int, day string, created string, updated string")
+    batch = spark.createDataFrame([(1, "2021-02-01"), (2, "2021-02-01"), (3, "2021-02-01")], "id int, day string")
+    plans = []
+
+    def merge(cur, new):
+        if cur is None:
+            return new
+        audited = upsert_audited(cur, new, ["id"], ["day"], F.lit("now"), "created", "updated")
+        latest = upsert_latest(cur, new, ["id"], "day")
+        plans.extend(_explained(df, capsys) for df in (audited, latest))
+        return latest
+
+    path = f"{scratch_dir}/table"
+    merge_partitions(spark, held.withColumn("part", F.lit(0)), path, ["part"], merge)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merge_partitions(spark, batch.withColumn("part", F.lit(0)), path, ["part"], merge)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert all("BroadcastHashJoin" in plan and "FullOuter" not in plan for plan in plans) and len(plans) == 2
+    # the older row for 2 doesn't undo the newer one
+    assert sorted((r["id"], r["day"]) for r in spark.read.parquet(path).collect()) == [(1, "2021-02-01"), (2, "2021-03-01"), (3, "2021-02-01")]
