@@ -12,7 +12,7 @@ from tablework.operators.changes import (
     upsert_audited,
     upsert_latest,
 )
-from tablework.operators.tables import merge_partitions
+from tablework.operators.tables import FILES_PER_PARTITION, merge_partitions
 
 TARGET = "id INT, v STRING, created TIMESTAMP, updated TIMESTAMP"
 
@@ -107,3 +107,28 @@ def test_small_batches_are_merged_without_shuffling_the_held_rows(spark, scratch
     assert all("BroadcastHashJoin" in plan and "FullOuter" not in plan for plan in plans) and len(plans) == 2
     # the older row for 2 doesn't undo the newer one
     assert sorted((r["id"], r["day"]) for r in spark.read.parquet(path).collect()) == [(1, "2021-02-01"), (2, "2021-03-01"), (3, "2021-02-01")]
+
+
+def test_a_merge_in_place_adds_the_batch_without_moving_held_rows(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+
+    def merge(cur, new):
+        return new if cur is None else upsert_latest(cur, new, ["id"], "day")
+
+    def load(ids, day):
+        batch = spark.createDataFrame([(i, day, i % 2) for i in ids], "id int, day string, part int")
+        merge_partitions(spark, batch, path, ["part"], merge, in_place=True)
+
+    # part 0 starts as two files; a merge that gathers its rows would leave one
+    halves = spark.createDataFrame([(i, "2021-01-01", 0) for i in range(0, 20, 2)], "id int, day string, part int")
+    halves.repartition(2).write.partitionBy("part").parquet(path)
+    load([0, 40], "2021-02-01")
+    files = spark.read.parquet(path).inputFiles()
+    assert len(files) == 3
+    # many small merges don't leave ever more files
+    for k in range(FILES_PER_PARTITION + 2):
+        load([100 + 2 * k], "2021-03-01")
+    assert len(spark.read.parquet(path).inputFiles()) <= FILES_PER_PARTITION + 1
+    got = {r["id"]: r["day"] for r in spark.read.parquet(path).collect()}
+    assert len(got) == spark.read.parquet(path).count() == 11 + FILES_PER_PARTITION + 2
+    assert got[0] == "2021-02-01" and got[2] == "2021-01-01"
