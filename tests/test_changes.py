@@ -132,3 +132,12 @@ def test_a_merge_in_place_adds_the_batch_without_moving_held_rows(spark, scratch
     got = {r["id"]: r["day"] for r in spark.read.parquet(path).collect()}
     assert len(got) == spark.read.parquet(path).count() == 11 + FILES_PER_PARTITION + 2
     assert got[0] == "2021-02-01" and got[2] == "2021-01-01"
+
+
+def test_a_gathered_batch_is_stored_as_it_lies(spark, scratch_dir):
+    rows = spark.createDataFrame([(i, 0) for i in range(20)], "id int, part int").repartition(2)
+    for name, gathered, files in (("loose", False, 1), ("gathered", True, 2)):
+        path = f"{scratch_dir}/{name}"
+        merge_partitions(spark, rows, path, ["part"], lambda cur, new: new, gathered=gathered)
+        table = spark.read.parquet(path)
+        assert len(table.inputFiles()) == files and table.count() == 20
