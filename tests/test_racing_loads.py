@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tablework.jobs import racing as R
 from tablework.jobs import racing_sql as Q
 from tablework.plans.racing.builds import RacingLayers, processed_results
-from tablework.plans.racing.ingest import RacingStore, ingest_drop, ingest_feed, read_processed, results_batch
+from tablework.plans.racing.ingest import (
+    BUCKET_COLUMN,
+    RacingStore,
+    ingest_drop,
+    ingest_feed,
+    read_processed,
+    results_batch,
+)
 from tablework.plans.racing.presentation import CALCULATED_COLUMNS
 from tablework.sources.feeds import FeedSource, read_feed
 from tests.oracle import assert_matches, rows_of
@@ -265,3 +272,20 @@ def test_one_result_id_for_two_drivers_keeps_one_row(spark, sf001, scratch_dir):
 def test_a_batch_of_results_is_dealt_out_once(spark, odd):
     batch = results_batch(read_feed(spark, FeedSource(odd), "results"))
     assert batch._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_results_with_a_bucket_are_dealt_out_once_and_lie_in_its_order(spark):
+    # two rows for every driver of a race, in four buckets of races
+    rows = [(2 * i + k, i // 3, i % 3, "1") for i in range(120) for k in range(2)]
+    delivered = spark.createDataFrame(rows, "resultId bigint, raceId bigint, driverId bigint, statusId string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        batch = results_batch(delivered.withColumn(BUCKET_COLUMN, F.col("raceId") % 4))
+        got = batch.withColumn("task", F.spark_partition_id()).collect()
+        tasks = batch.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted((r["resultId"], r["raceId"], r["driverId"]) for r in got) == [(2 * i, i // 3, i % 3) for i in range(120)]
+    # every task has one stretch of the buckets, so few tasks write to each
+    assert 1 < len({(r["task"], r[BUCKET_COLUMN]) for r in got}) <= tasks + 3
