@@ -7,7 +7,8 @@ from tablework.jobs import stock as J
 from tablework.jobs import stock_sql as Q
 from tablework.plans.stock import loads as L
 from tablework.plans.stock import reports as Rp
-from tablework.streaming.landing import LISTING_TASKS, ingest_landing
+from tablework.session import session_settings
+from tablework.streaming.landing import LISTING_TASKS, archive_batch, ingest_landing
 from tests.oracle import assert_matches
 
 CASES = [
@@ -131,3 +132,19 @@ def test_landed_files_are_listed_by_few_tasks(spark, scratch_dir):
     ingest_landing(spark, f"{scratch_dir}/landing", lines.schema, handle, f"{scratch_dir}/progress")
     assert seen == [(4 * spark.sparkContext.defaultParallelism, 40)]
     assert spark.conf.get(LISTING_TASKS) == before
+
+
+def test_small_landed_files_share_tasks_and_archive_files(spark, scratch_dir):
+    rows = [(f"saldo_{i}.csv", n, line) for i in range(40) for n, line in enumerate(["NOME,QTD,DATA", None if i else ""], 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    lines.repartition(1).write.partitionBy("file_name").parquet(f"{scratch_dir}/landing")
+    stored = []
+
+    def handle(batch, batch_id):
+        stored.append(archive_batch(batch, f"{scratch_dir}/archive", batch_id))
+
+    # so few bytes to a task that each file would by default have one of its own
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        ingest_landing(spark, f"{scratch_dir}/landing", lines.schema, handle, f"{scratch_dir}/progress")
+    assert len(stored) == 1 and len(stored[0].inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, stored[0].select(*lines.columns).collect()), key=str) == sorted(rows, key=str)
