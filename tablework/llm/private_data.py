op8_private_data: shuffle lines whole, not each term of each line

Symptom: Finding the terms that give an entity away shuffled more than the texts themselves take on disk.
Evidence: The words beside every address or number were shuffled one by one, with their document and again with their line, and then once more to be counted. Most addresses and numbers stand in fewer than three lines, where no term can count.
Fix: Only entities with three lines or more are looked at. Their lines are shuffled before they are cut into terms, so that terms are counted where they are cut and only counts are shuffled. Entities with many lines are broadcast, at most a thousand of them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 585 -> 479 s, shuffle 0.68 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.35 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 186 -> 173 MB; at 6 GB of input CPU 3319 -> 3005 s, shuffle 6.14 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 13.31 -> 13.55 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 0.6 GB of input CPU 335 -> 321 s, shuffle 0.54 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 115 -> 173 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm.common import SPACE, WORD, documents, stored
+from tablework.llm.common import SPACE, WORD, documents, join_groups, stored
 
 _LOCAL = "A-Za-z0-9._%+-"
 #: Patterns of each kind, in the order of their names in results. They match what the
@@ -125,6 +125,11 @@ def _bare(word: Column) -> Column:
     return F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
 
 
+def _with_terms(lines: DataFrame, *columns: str) -> DataFrame:
+    """The terms beside each entity, a row for each: the given columns, ``entity, term``."""
+    return lines.select(*columns, "entity", F.explode(_terms(F.col("context"))).alias("term")).filter("term != ''")
+
+
 def _term_spans(text: Column, ranks: Column) -> Column:
     """Spans of the words that ``ranks``, a map from terms to ranks, holds."""
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
@@ -152,18 +157,21 @@ def disclosing_terms(lines: DataFrame, docs: DataFrame, total: int) -> DataFrame
     Documents are what is counted, so a group of copies weighs on both sides alike;
     the least number of different lines keeps a single copied line from counting.
     """
-    together = lines.select(
-        "doc_id", "entity", F.xxhash64("context").alias("line"), F.explode(_terms(F.col("context"))).alias("term")
-    ).filter("term != ''")
-    lines_of = together.groupBy("entity", "term", "line").agg(F.lit(1).alias("one")).groupBy("entity", "term").count()
-    docs_of = together.groupBy("entity", "term", "doc_id").agg(F.lit(1).alias("one")).groupBy("entity", "term").agg(F.sum("one").alias("both"))
+    # few entities have as many lines as a term must share with them; only theirs are cut into terms
+    entities = stored(
+        lines.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"), F.count(F.lit(1)).alias("lines")).filter(F.col("lines") >= MIN_SEEN),
+        "private-entities",
+    )
+    often = join_groups(lines, entities, "entity", "lines", lines.count())
+    # lines are shuffled before they are cut, which takes far less than to shuffle each of their terms
+    lines_of = _with_terms(often.select("entity", "context").distinct()).groupBy("entity", "term").count()
+    docs_of = _with_terms(often.repartition("doc_id"), "doc_id").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
     pairs = lines_of.filter(F.col("count") >= MIN_SEEN).join(docs_of.filter(F.col("both") >= MIN_SEEN), ["entity", "term"])
-    entities = lines.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
     words = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     information = -F.log2(F.col("with_entity") / total)
     mutual = F.log2(F.col("both") * float(total) / (F.col("with_entity") * F.col("with_term")))
     return (
-        pairs.join(entities, "entity")
+        pairs.join(entities.select("entity", "with_entity"), "entity")
         .join(words, "term")
         .select("entity", "term", F.coalesce(F.try_divide(mutual, information), F.lit(0.0)).alias("disclosed"))
         .filter(F.col("disclosed") >= GENERALISE_FROM)

@@ -253,6 +253,17 @@ def test_terms_beside_rare_addresses_go_from_the_whole_text(spark):
     assert clean[0] == "ant write to  <email> soon\nso said " and clean[10] == "write to us soon\nso said all"
 
 
+def test_terms_count_once_per_document_and_line(spark):
+    # made up: a term beside one name in two lines of a document, in one without an id and in a copied line
+    lines = [(1, "name:x", "zed a"), (1, "name:x", "zed b"), (None, "name:x", "zed c"), (2, "name:x", "zed c"),
+             (1, "name:y", "zed d"), (2, "name:y", "zed e"), *[(i, "name:z", "zed f") for i in range(5)]]
+    docs = documents(spark, ["Zed!"] * 4 + ["other"] * 96)
+    found = private_data.disclosing_terms(spark.createDataFrame(lines, "doc_id long, entity string, context string"), docs, 100)
+    assert [(r.entity, r.term, round(r.disclosed, 6)) for r in found.collect()] == [("name:x", "zed", round(math.log(37.5, 50), 6))]
+    # what is shuffled is lines, or counts per term, not each term of each document or line
+    assert not re.search(r"hashpartitioning\(entity#\d+, term#\d+, [a-z]", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_shared_passages_go_once(spark):
     passage = "\n".join(f"shared line {i} of the passage" for i in range(12))
     texts = [f"own start {i}\n{passage}\nown end {i}" for i in range(3)] + [None, "", "single"]
