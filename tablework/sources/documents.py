@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -122,19 +122,26 @@ def _value_counts(kind: DataType, path: str) -> Iterator[tuple[str, str, Callabl
         yield path, label, lambda c: c.isNotNull().cast("int")
 
 
-def field_report(table: DataFrame) -> DataFrame:
-    """What each field holds: ``field, type, documents, field_values``; fields without values are left out.
+def field_report(table: DataFrame, path: str) -> DataFrame:
+    """Store a table and say what each field holds: ``field, type, documents, field_values``.
 
     Fields in objects have a path with dots; arrays add nothing to it. ``documents`` counts
     the rows with a value there, ``field_values`` all values, those in arrays included.
+    Fields without values are left out. Values are counted as the rows are written, so
+    the table isn't read again.
     """
     found = [(name, label, count(F.col(f"`{f.name}`"))) for f in table.schema for name, label, count in _value_counts(f.dataType, f.name)]
-    counts = table.select(*[n.alias(f"n{i}") for i, (_, _, n) in enumerate(found)])
+    counts = F.struct(*[n.alias(f"n{i}") for i, (_, _, n) in enumerate(found)])
     sums = [
-        F.struct(F.lit(name).alias("field"), F.lit(label).alias("type"), F.count_if(F.col(f"n{i}") > 0).alias("documents"), F.sum(f"n{i}").alias("field_values"))
+        F.struct(F.lit(name).alias("field"), F.lit(label).alias("type"), F.count_if(F.col(f"counts.n{i}") > 0).alias("documents"), F.sum(f"counts.n{i}").alias("field_values"))
         for i, (name, label, _) in enumerate(found)
     ]
-    return counts.agg(F.array(*sums).alias("fields")).select(F.inline("fields")).filter("documents > 0")
+    seen = Observation()
+    counted = table.select(F.struct("*").alias("document"), counts.alias("counts")).observe(seen, F.array(*sums).alias("fields"))
+    counted.select("document.*").write.mode("overwrite").parquet(path)
+    rows = F.array(*[F.struct(*map(F.lit, row)) for row in seen.get["fields"] if row["documents"]])
+    rows = rows.cast("array<struct<field:string,type:string,documents:bigint,field_values:bigint>>")
+    return table.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def load_exports(spark: SparkSession, path: str, table_path: str) -> DataFrame:
@@ -149,5 +156,4 @@ def load_exports(spark: SparkSession, path: str, table_path: str) -> DataFrame:
         raise ValueError(f"{path} holds no documents with fields")
     kind = _readable(kind)
     typed = docs.select(F.col("document").cast(kind).alias("document"))
-    typed.select(*[_unwrapped(F.col("document").getField(f.name), f.dataType).alias(f.name) for f in kind]).write.mode("overwrite").parquet(table_path)
-    return field_report(spark.read.parquet(table_path))
+    return field_report(typed.select(*[_unwrapped(F.col("document").getField(f.name), f.dataType).alias(f.name) for f in kind]), table_path)

@@ -34,6 +34,24 @@ def test_documents_with_different_fields_load_whole(spark, scratch_dir):
     assert rows["3"]["visits"] == [{"at": when, "rooms": [{"no": "x"}, {"no": "7"}]}, {"at": None, "rooms": [{"no": "8"}]}]
 
 
+def test_fields_are_counted_while_documents_are_stored(spark, scratch_dir):
+    # made-up documents: one comes twice, fields have the names of columns that are added meanwhile, and one has no values
+    documents = [{"document": "a", "counts": {"n0": 1}, "n0": None}, {"document": "a", "counts": {"n0": 1}, "n0": None}, {"fields": [2, None, 3]}, {}]
+    export(scratch_dir, documents)
+    report = load_exports(spark, f"{scratch_dir}/part.json", f"{scratch_dir}/table")
+    assert "FileScan" not in report._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in report.collect()} == {("document", "text", 2, 2), ("counts.n0", "number", 2, 2), ("fields", "number", 1, 2)}
+    table = spark.read.parquet(f"{scratch_dir}/table")
+    assert table.count() == 4 and set(table.columns) == {"document", "counts", "n0", "fields"}
+
+
+def test_documents_without_values_give_an_empty_report(spark, scratch_dir):
+    export(scratch_dir, [{"a": None}, {"a": None}])
+    report = load_exports(spark, f"{scratch_dir}/part.json", f"{scratch_dir}/table")
+    assert report.columns == ["field", "type", "documents", "field_values"] and report.collect() == []
+    assert spark.read.parquet(f"{scratch_dir}/table").count() == 2
+
+
 def test_a_broken_line_fails_the_load(spark, scratch_dir):
     export(scratch_dir, [{"_id": 1}])
     with open(f"{scratch_dir}/part.json", "a", encoding="utf-8") as fh:
