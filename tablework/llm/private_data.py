op8_private_data: don't shuffle texts to join a few disclosing terms

Symptom: All texts with personal data were shuffled to be joined with the few terms that are to be removed from them.
Evidence: Spark can't foresee how few documents have such terms, so it planned a join that shuffles both sides.
Fix: The terms of each document are stored before the join, so Spark knows their size and sends them to the texts where they are small; where they are large, it shuffles both sides as before. Texts are cut into terms only once it is known that they hold an entity with disclosing terms.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 585 -> 479 s, shuffle 0.68 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.35 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 186 -> 173 MB; at 6 GB of input CPU 3319 -> 3005 s, shuffle 6.14 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 13.31 -> 13.55 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 0.6 GB of input CPU 335 -> 321 s, shuffle 0.54 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 115 -> 173 MB.

@@ -194,16 +194,18 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lines = stored(_entity_lines(found.filter("text is not null")), "private-lines")
     terms = stored(disclosing_terms(lines, texts, found.count()), "private-terms")
     holding = found.filter("text is not null").select(
-        "doc_id", _terms(F.col("text")).alias("terms"), F.explode(F.array_distinct(F.flatten(F.transform("spans", _entities)))).alias("entity")
+        "doc_id", "text", F.explode(F.array_distinct(F.flatten(F.transform("spans", _entities)))).alias("entity")
     )
-    told = holding.join(terms.select("entity").distinct(), "entity", "left_semi").select("doc_id", "entity", F.explode("terms").alias("term"))
+    told = holding.join(terms.select("entity").distinct(), "entity", "left_semi").select("doc_id", "entity", F.explode(_terms(F.col("text"))).alias("term"))
     rank = F.when(F.max("disclosed") >= REMOVE_FROM, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
-    hidden = (
+    # stored, so that its size is known: as long as few documents are concerned, the texts aren't shuffled
+    hidden = stored(
         told.join(terms, ["entity", "term"])
         .groupBy("doc_id", "term")
         .agg(rank.alias("rank"))
         .groupBy(F.col("doc_id").alias("of"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "rank"))).alias("ranks"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "rank"))).alias("ranks")),
+        "private-hidden",
     )
     joined = found.join(hidden, F.col("doc_id").eqNullSafe(F.col("of")), "left").withColumn(
         "more", F.when(F.col("ranks").isNotNull(), _term_spans(F.col("text"), F.col("ranks")))

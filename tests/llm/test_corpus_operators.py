@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tablework.llm import exact_dedup, lattice, likelihood, line_dedup, mixing, near_dedup, piece_codec, private_data, quality_rules, toxicity, web_archive
 from tablework.llm.pieces import Vocabulary, load_vocabulary
+from tablework.session import session_settings
 
 SPACE = r"[\x20\x09-\x0D]"
 DOCS = "doc_id long, text string, source string, text_sha256 string, slot int"
@@ -264,6 +265,20 @@ def test_terms_count_once_per_document_and_line(spark):
     assert not re.search(r"hashpartitioning\(entity#\d+, term#\d+, [a-z]", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_few_disclosing_terms_go_to_the_texts(spark):
+    # made up: an address beside a nickname; texts that repeat an id or have none, and one without text
+    told = [f"{w} write to zed x@y.org {w}" for w in ("ant", "bee", "cow", "dog")]
+    docs = documents(spark, [*told, *["write to us soon"] * 40, None])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") > 1, F.greatest(F.lit(3), "doc_id")).when(F.col("doc_id") > 0, F.col("doc_id")))
+    # far more than these terms take, but less than Spark expects of them before they are found
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        found = private_data.find_private_data(docs)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.collect()
+    hidden = sorted((str(r.doc_id), len(r.base), [s.value for s in r.spans if s.rank >= len(private_data.PATTERNS)]) for r in rows if r.base)
+    assert len(rows) == 45 and hidden == [("1", 1, ["zed"]), ("3", 1, ["zed"]), ("3", 1, ["zed"]), ("None", 1, ["zed"])]
+
+
 def test_shared_passages_go_once(spark):
     passage = "\n".join(f"shared line {i} of the passage" for i in range(12))
     texts = [f"own start {i}\n{passage}\nown end {i}" for i in range(3)] + [None, "", "single"]
